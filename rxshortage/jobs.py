@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxshortage.plans import catalogue, combined, evaluation, features, reports
+from rxshortage import schemas
+from rxshortage.plans import (catalogue, combined, evaluation, explorer, features, files,
+                              insights, pages, reports)
 from rxshortage.plans import model as m
+from rxshortage.sources import csv_files
 from rxshortage.session import checkpoint_root, run_folder
 from rxshortage.sources.tables import Tables
 
@@ -260,3 +263,188 @@ def rolling_cutoff_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     materialize = materializer(spark)
     facts = materialize(_facts(Tables(spark, base_dir)))
     return evaluation.rolling_cutoff_backtest(spark, facts, materialize=materialize)
+
+
+# Risk explorer ---------------------------------------------------------------------------
+
+def _scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The written score table of a fresh training and scoring run."""
+    return risk_scores(spark, base_dir)
+
+
+def risk_explorer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The explorer's full result table with no filter set, sorted by risk."""
+    return explorer.risk_explorer(spark, _scores(spark, base_dir))
+
+
+def explorer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline figures of the explorer with no filter set."""
+    return explorer.explorer_summary(explorer.filter_scores(spark, _scores(spark, base_dir)))
+
+
+def explorer_top_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The explorer's fifteen highest-risk drugs with no filter set."""
+    return explorer.explorer_top_risk(explorer.filter_scores(spark, _scores(spark, base_dir)))
+
+
+def distinct_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """'All' and every therapeutic class of the scored drugs."""
+    return explorer.distinct_classes(_scores(spark, base_dir))
+
+
+def class_risk_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per class: scored drugs, mean rounded risk, high-risk count and top drug."""
+    return explorer.class_risk_profile(_scores(spark, base_dir))
+
+
+def answer_explorer_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answers every logged explorer request in one batch and writes the answers."""
+    t = Tables(spark, base_dir)
+    answers = explorer.answer_explorer_requests(t.requests, _scores(spark, base_dir))
+    folder = run_folder(spark, "explorer-answers")
+    answers.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def search_request_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How logged search texts behave: invalid, empty, no match or match."""
+    t = Tables(spark, base_dir)
+    return explorer.search_request_quality(t.requests, _scores(spark, base_dir))
+
+
+# Analyses ---------------------------------------------------------------------------------
+
+def _combined(t: Tables) -> DataFrame:
+    return combined.combined_dataset(t.reports, t.products, t.ingredients)
+
+
+def repeat_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of drugs with a shortage report that had more than one."""
+    return insights.repeat_rate(_combined(Tables(spark, base_dir)))
+
+
+def reports_by_manufacturer_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shortage reports per manufacturer-count band of the primary ingredient."""
+    return insights.reports_by_manufacturer_band(spark, _combined(Tables(spark, base_dir)))
+
+
+def seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dated shortage reports per calendar month."""
+    return insights.seasonality(spark, _facts(Tables(spark, base_dir)))
+
+
+def class_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class shares of shortage reports against shares of reported drugs."""
+    return insights.class_share(_combined(Tables(spark, base_dir)))
+
+
+def reports_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dated reports and drugs per start year and report type."""
+    return insights.reports_per_year(_facts(Tables(spark, base_dir)))
+
+
+def monthly_report_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gap-free monthly report and drug counts."""
+    return insights.monthly_report_series(_facts(Tables(spark, base_dir)))
+
+
+def reason_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dated reports per year, type and shortage reason."""
+    return insights.reason_breakdown(_facts(Tables(spark, base_dir)))
+
+
+def company_report_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reporting company: report counts by type, tier 3, drugs and share."""
+    return insights.company_report_counts(_combined(Tables(spark, base_dir)))
+
+
+def ingredient_shortage_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per primary ingredient: shortage reports, drugs and manufacturer count."""
+    t = Tables(spark, base_dir)
+    return insights.ingredient_shortage_exposure(
+        _combined(t), catalogue.manufacturer_counts(t.ingredients, t.products))
+
+
+def shortage_recurrence_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days between consecutive shortage starts of each drug."""
+    return insights.shortage_recurrence_gaps(_facts(Tables(spark, base_dir)), materializer(spark))
+
+
+def tier3_share_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per class, the share of flagged reports that are tier 3."""
+    return insights.tier3_share_by_class(_combined(Tables(spark, base_dir)))
+
+
+def label_rate_by_history_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recurrence after the cutoff by prior shortage count band."""
+    return insights.label_rate_by_history_band(spark, training_set(spark, base_dir))
+
+
+def label_rate_by_manufacturer_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recurrence after the cutoff by manufacturer-count band."""
+    return insights.label_rate_by_manufacturer_band(spark, training_set(spark, base_dir))
+
+
+def label_rate_by_class_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recurrence after the cutoff per class bucket."""
+    return insights.label_rate_by_class_bucket(training_set(spark, base_dir))
+
+
+# Landed pages --------------------------------------------------------------------------------
+
+def flatten_report_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every delivered record with its page and position, copies kept."""
+    return pages.flatten_report_pages(Tables(spark, base_dir).pages)
+
+
+def audit_report_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered records against the counters the server declared."""
+    return pages.audit_report_pages(Tables(spark, base_dir).pages)
+
+
+def ingest_report_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lands the refresh: writes the landed report table and the page audit."""
+    t = Tables(spark, base_dir)
+    folder = run_folder(spark, "landed-reports")
+    pages.ingest_report_pages(t.pages).write.mode("overwrite").parquet(f"{folder}/reports")
+    pages.audit_report_pages(t.pages).write.mode("overwrite").parquet(f"{folder}/audit")
+    return spark.read.parquet(f"{folder}/reports")
+
+
+def merge_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upserts the refresh into the export and writes the merged report table."""
+    t = Tables(spark, base_dir)
+    merged = pages.merge_report_refresh(pages.parsed_export(t.reports), pages.ingest_report_pages(t.pages))
+    folder = run_folder(spark, "merged-reports")
+    merged.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def report_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each refreshed report id classified new, revised or unchanged."""
+    t = Tables(spark, base_dir)
+    return pages.report_changes(pages.parsed_export(t.reports), pages.ingest_report_pages(t.pages))
+
+
+# Files and counts ------------------------------------------------------------------------------
+
+def reports_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the report export as headed CSV and reads it back by header name."""
+    t = Tables(spark, base_dir)
+    folder = run_folder(spark, "reports-csv")
+    csv_files.write_csv(t.reports, folder)
+    return csv_files.read_csv(spark, folder, schemas.SHORTAGE_REPORTS)
+
+
+def export_scores_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the sorted score table as headed CSV, the explorer's file, and reads it back."""
+    scores = _scores(spark, base_dir)
+    folder = run_folder(spark, "scores-csv")
+    csv_files.write_csv(scores.select(*m.SCORE_COLUMNS, "rank"), folder, sort_by=["rank"], drop=["rank"])
+    return csv_files.read_csv(spark, folder, m.SCORE_SCHEMA)
+
+
+def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of every input table and of the main outputs."""
+    t = Tables(spark, base_dir)
+    return files.table_row_counts(spark, t)

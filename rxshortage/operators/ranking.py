@@ -34,3 +34,27 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     rank = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1).cast("bigint")
     return (ranked.withColumn(name, rank).drop("_mid", "_part", "_local", "_offset")
             .orderBy(name))
+
+
+def previous_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                      carry: Sequence[str], materialize=None) -> DataFrame:
+    """Adds ``previous_<c>`` for each ``carry`` column: the value on the row before,
+    within the same ``group``, in ``order`` (which must be total within a group).
+
+    A per-group window would put a very frequent group on one task. Instead rows are
+    ranked over one global order (group, then order), which range partitioning
+    splits evenly even inside a hot group, and each row is joined to the row whose
+    rank is one lower: an equi-join on a unique key, free of skew.
+    """
+    ranked = global_rank(df, [F.asc(c) for c in [*group, *order]], "_pos", materialize)
+    prev = ranked.select((F.col("_pos") + 1).alias("_pos"),
+                         *[F.col(g).alias(f"_g_{g}") for g in group],
+                         *[F.col(c).alias(f"previous_{c}") for c in carry])
+    joined = ranked.join(prev, "_pos", "left")
+    same = None
+    for g in group:
+        cond = F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+        same = cond if same is None else same & cond
+    out = joined.select(*ranked.columns, *[
+        F.when(same, F.col(f"previous_{c}")).alias(f"previous_{c}") for c in carry])
+    return out.drop("_pos")

@@ -14,13 +14,13 @@ inlined into one column expression: no vector assembly and no Python on the hot
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from rxshortage.operators.ranking import global_rank
 
@@ -162,6 +162,11 @@ def score_drugs(features: DataFrame, model: RiskModel) -> DataFrame:
     return features.withColumn("risk_score", risk_score(model))
 
 
+SCORE_SCHEMA = StructType([
+    StructField("din", LongType()), StructField("brand_name", StringType()),
+    StructField("atc_description", StringType()), StructField("prior_shortage_count", LongType()),
+    StructField("manufacturer_count", DoubleType()), StructField("days_since_last_shortage", DoubleType()),
+    StructField("risk_score", DoubleType())])
 SCORE_COLUMNS = ["din", "brand_name", "atc_description", "prior_shortage_count",
                  "manufacturer_count", "days_since_last_shortage", "risk_score"]
 
@@ -203,7 +208,3 @@ def top_classes_frame(spark: SparkSession, model: RiskModel) -> DataFrame:
     """The model's top classes as the (rank, atc_description) frame the features use."""
     return spark.createDataFrame([(i + 1, c) for i, c in enumerate(model.top_classes)],
                                  "rank int, atc_description string")
-
-
-def sigmoid(x: float) -> float:
-    return 1.0 / (1.0 + math.exp(-x))
