@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxshortage import schemas
-from rxshortage.plans import (catalogue, combined, evaluation, explorer, features, files,
+from rxshortage.plans import (approx, catalogue, combined, evaluation, explorer, features, files,
                               insights, pages, reports)
 from rxshortage.plans import model as m
 from rxshortage.sources import csv_files
@@ -448,3 +448,40 @@ def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of every input table and of the main outputs."""
     t = Tables(spark, base_dir)
     return files.table_row_counts(spark, t)
+
+
+# Approximate aggregates --------------------------------------------------------------------------
+
+def approx_distinct_drugs_by_class_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reports and sketch-estimated distinct drugs per class and year."""
+    return approx.approx_distinct_drugs_by_class_year(_facts(Tables(spark, base_dir)))
+
+
+def approx_manufacturer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-estimated distinct manufacturers per ingredient name."""
+    t = Tables(spark, base_dir)
+    return approx.approx_manufacturer_counts(t.ingredients, t.products)
+
+
+def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate deciles of the drug risk scores."""
+    return approx.approx_score_quantiles(_scores(spark, base_dir))
+
+
+def approx_auc_binned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out ROC area from 10,000 score bins."""
+    materialize = materializer(spark)
+    facts = materialize(_facts(Tables(spark, base_dir)))
+    held = evaluation.holdout_scores(facts, features.DEFAULT_CUTOFF, materialize)
+    return approx.approx_auc_binned(held)
+
+
+def approx_top_ingredients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty primary ingredients with the most shortage reports."""
+    return approx.approx_top_ingredients(_combined(Tables(spark, base_dir)))
+
+
+def approx_feature_medians(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate medians of the two imputed features before filling."""
+    facts = _facts(Tables(spark, base_dir))
+    return approx.approx_feature_medians(features.raw_drug_features(facts, features.top_classes(facts)))

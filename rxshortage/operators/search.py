@@ -12,12 +12,17 @@ matching pairs leave the task.
 from __future__ import annotations
 
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+# Task code of this module travels with the job, so workers need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _compiles(text: str) -> bool:
     try:

@@ -90,14 +90,24 @@ def _feature_aggregates(keep: Column | None = None) -> list[Column]:
     ]
 
 
-def drug_features_at(facts: DataFrame, top: DataFrame, reference: Column) -> DataFrame:
-    """One feature row per drug over ``facts`` as of ``reference``, medians filled."""
+def raw_drug_features(facts: DataFrame, top: DataFrame, reference: Column | None = None) -> DataFrame:
+    """Per-drug features before missing values are filled.
+
+    ``reference`` defaults to the latest start date of ``facts``.
+    """
+    if reference is None:
+        reference = latest_report_date(facts).scalar()
     keyed = _with_bucket(facts.where(F.col("din").isNotNull()), top)
     grouped = keyed.groupBy("din").agg(*_feature_aggregates())
     with_days = grouped.withColumn(
         "days_since_last_shortage", elapsed_days(reference, F.col("most_recent_date")).cast("double"))
-    filled = fill_exact_median(with_days, ["manufacturer_count", "days_since_last_shortage"])
-    return filled.select(*FEATURE_COLUMNS)
+    return with_days.select(*FEATURE_COLUMNS)
+
+
+def drug_features_at(facts: DataFrame, top: DataFrame, reference: Column) -> DataFrame:
+    """One feature row per drug over ``facts`` as of ``reference``, medians filled."""
+    raw = raw_drug_features(facts, top, reference)
+    return fill_exact_median(raw, ["manufacturer_count", "days_since_last_shortage"])
 
 
 def drug_features(facts: DataFrame, top: DataFrame) -> DataFrame:

@@ -28,9 +28,10 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", app_name: str = "rxshortage",
-                  shuffle_partitions: int = 8, **extra: str) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g", **extra: str) -> SparkSession:
     """Create (or reuse) a session with the job settings and the web UI off."""
     builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
