@@ -16,6 +16,7 @@ from rxshortage.plans import (approx, catalogue, combined, evaluation, explorer,
                               insights, pages, reports)
 from rxshortage.plans import model as m
 from rxshortage.sources import csv_files
+from rxshortage.streaming import refresh
 from rxshortage.session import checkpoint_root, run_folder
 from rxshortage.sources.tables import Tables
 
@@ -485,3 +486,48 @@ def approx_feature_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate medians of the two imputed features before filling."""
     facts = _facts(Tables(spark, base_dir))
     return approx.approx_feature_medians(features.raw_drug_features(facts, features.top_classes(facts)))
+
+
+# Streams -------------------------------------------------------------------------------------
+
+def _table_path(base_dir: str, name: str) -> str:
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_report_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams landed pages into the report table, one current row per report id."""
+    Tables(spark, base_dir)
+    return refresh.stream_report_pages(spark, _table_path(base_dir, "report_pages"),
+                                       run_folder(spark, "stream-report-pages"))
+
+
+def stream_page_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keeps the download audit current while pages stream in."""
+    Tables(spark, base_dir)
+    return refresh.stream_page_audit(spark, _table_path(base_dir, "report_pages"),
+                                     run_folder(spark, "stream-page-audit"))
+
+
+def stream_monthly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report counts per start month and type, maintained as pages stream in."""
+    Tables(spark, base_dir)
+    return refresh.stream_monthly_counts(spark, _table_path(base_dir, "report_pages"),
+                                         run_folder(spark, "stream-monthly-counts"))
+
+
+def stream_first_report_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alert per drug at its first report, reading the export as a stream."""
+    Tables(spark, base_dir)
+    return refresh.stream_first_report_alerts(spark, _table_path(base_dir, "shortage_reports"),
+                                              run_folder(spark, "stream-first-alerts"))
+
+
+def stream_rescore_drugs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trains and saves the model, then keeps scores current as refresh pages stream in."""
+    t = Tables(spark, base_dir)
+    _, _, _, model, _ = _trained(spark, base_dir)
+    model_path = run_folder(spark, "risk-model")
+    m.save_model(model, model_path, spark)
+    return refresh.stream_rescore_drugs(
+        spark, _table_path(base_dir, "report_pages"), t.reports, t.products, t.ingredients,
+        model_path, run_folder(spark, "stream-rescore"))

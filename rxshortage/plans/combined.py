@@ -29,20 +29,31 @@ def parsed_reports(current: DataFrame) -> DataFrame:
             .withColumn("din", normalize_din("din")))
 
 
-def combined_dataset(reports: DataFrame, products: DataFrame, ingredients: DataFrame) -> DataFrame:
-    """Each current report with parsed cells and its catalogue class and ingredient.
-
-    The join is a left join on the normalised DIN against a table holding one row
-    per DIN, so it never adds or drops a report; a null DIN matches nothing. AQE
-    broadcasts the dimension when its runtime size allows and otherwise splits
-    partitions of very frequent DINs.
+def enrich_reports(labelled: DataFrame, products: DataFrame, ingredients: DataFrame) -> DataFrame:
+    """Adds catalogue class, primary ingredient and manufacturer count to reports.
+
+    ``labelled`` holds one row per report with ``report_type`` and
+    ``shortage_reason_label`` already extracted and the raw DIN text. The join is a
+    left join on the normalised DIN against a table holding one row per DIN, so it
+    never adds or drops a report; a null DIN matches nothing. AQE broadcasts the
+    dimension when its runtime size allows and otherwise splits partitions of very
+    frequent DINs.
     """
-    parsed = parsed_reports(current_reports(reports))
+    keyed = labelled.withColumn("din", normalize_din("din"))
     dim = drug_dimension(products, ingredients).withColumnRenamed("class_name", "drug_class")
-    out = parsed.join(dim.drop("drug_code"), "din", "left")
+    out = keyed.join(dim.drop("drug_code"), "din", "left")
     return out.select(*COMBINED_COLUMNS)
 
 
+def combined_dataset(reports: DataFrame, products: DataFrame, ingredients: DataFrame) -> DataFrame:
+    """Each current report with parsed cells and its catalogue class and ingredient."""
+    current = current_reports(reports)
+    labelled = (current
+                .withColumn("report_type", literal_field("type", "label"))
+                .withColumn("shortage_reason_label", literal_field("shortage_reason", "en_reason")))
+    return enrich_reports(labelled, products, ingredients)
+
+
 def combined_null_key_parity(reports: DataFrame, products: DataFrame,
                              ingredients: DataFrame) -> DataFrame:
     """The enriched table under the original tool's rule that missing DINs match.
