@@ -2,9 +2,33 @@
 
 Each query runs in DuckDB over the input tables registered as views under their
 own names (``shortage_reports``, ``report_pages``, ``drug_products``,
-``active_ingredients``, ``explorer_requests``) in a UTC session.
+``active_ingredients``, ``explorer_requests``). The SQL itself lives next to each
+job's code; this module only gathers it by job name.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from rxshortage.plans import catalogue, combined, features, reports
+
+ORACLE_SQL: dict[str, str] = {
+    "current_reports": reports.CURRENT_REPORTS_SQL,
+    "parse_report_literals": reports.PARSE_REPORT_LITERALS_SQL,
+    "normalize_dins": reports.NORMALIZE_DINS_SQL,
+    "report_start_dates": reports.REPORT_START_DATES_SQL,
+    "quarantine_bad_reports": reports.QUARANTINE_BAD_REPORTS_SQL,
+    "manufacturer_counts": catalogue.MANUFACTURER_COUNTS_SQL,
+    "primary_ingredients": catalogue.PRIMARY_INGREDIENTS_SQL,
+    "drug_dimension": catalogue.DRUG_DIMENSION_SQL,
+    "ingest_catalogue": catalogue.INGEST_CATALOGUE_SQL,
+    "orphan_ingredients": catalogue.ORPHAN_INGREDIENTS_SQL,
+    "duplicate_product_dins": catalogue.DUPLICATE_PRODUCT_DINS_SQL,
+    "combined_dataset": combined.COMBINED_DATASET_SQL,
+    "combined_dataset_null_key_parity": combined.COMBINED_NULL_KEY_PARITY_SQL,
+    "unmatched_report_dins": combined.UNMATCHED_REPORT_DINS_SQL,
+    "time_split": features.TIME_SPLIT_SQL,
+    "top_classes": features.TOP_CLASSES_SQL,
+    "latest_report_date": features.LATEST_REPORT_DATE_SQL,
+    "drug_history_at_cutoff": features.DRUG_HISTORY_AT_CUTOFF_SQL,
+    "drug_features": features.DRUG_FEATURES_SQL,
+    "training_set": features.TRAINING_SET_SQL,
+}

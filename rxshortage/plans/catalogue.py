@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxshortage.functions import normalize_din
 from rxshortage.operators.latest import first_by, first_non_null
+from rxshortage.plans import sql_common as _sql
 
 
 def manufacturer_counts(ingredients: DataFrame, products: DataFrame) -> DataFrame:
@@ -110,3 +111,27 @@ def duplicate_product_dins(products: DataFrame) -> DataFrame:
     out = keyed.join(shared, "din")
     return out.select("din", "drug_code", "src_seq", "company_name", "class_name",
                       (F.col("src_seq") == F.col("_first")).alias("kept"), "group_size")
+
+
+# Reference SQL (DuckDB) of the jobs above, used by the tests.
+MANUFACTURER_COUNTS_SQL = f"WITH {_sql.MAKERS_CTE} SELECT ingredient_name, manufacturer_count FROM makers"
+
+PRIMARY_INGREDIENTS_SQL = f"WITH {_sql.PRIMARY_CTE} SELECT drug_code, primary_ingredient FROM primary_ing"
+
+DRUG_DIMENSION_SQL = f"WITH {_sql.DIMENSION_CTE} SELECT * FROM dimension"
+
+INGEST_CATALOGUE_SQL = f"""SELECT p.drug_code, {_sql.din_key('p.drug_identification_number')} AS din,
+       p.drug_identification_number AS din_text, p.brand_name, p.company_name, p.class_name, p.src_seq,
+       coalesce(s.lines, 0) AS ingredient_lines, coalesce(s.named, 0) AS named_ingredients
+FROM drug_products p LEFT JOIN (
+  SELECT drug_code, count(*) AS lines, count(DISTINCT ingredient_name) AS named
+  FROM active_ingredients GROUP BY drug_code) s USING (drug_code)"""
+
+ORPHAN_INGREDIENTS_SQL = """SELECT src_seq, drug_code, active_ingredient_code, ingredient_name, strength,
+       strength_unit
+FROM active_ingredients WHERE drug_code NOT IN (SELECT drug_code FROM drug_products)"""
+
+DUPLICATE_PRODUCT_DINS_SQL = f"""SELECT din, drug_code, src_seq, company_name, class_name,
+       src_seq = min(src_seq) OVER (PARTITION BY din) AS kept, count(*) OVER (PARTITION BY din) AS group_size
+FROM (SELECT *, {_sql.din_key('drug_identification_number')} AS din FROM drug_products)
+WHERE din IS NOT NULL QUALIFY count(*) OVER (PARTITION BY din) > 1"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rxshortage.functions import literal_field, normalize_din, parse_instant
 from rxshortage.operators.latest import first_non_null
 from rxshortage.plans.catalogue import drug_dimension, null_din_product
+from rxshortage.plans import sql_common as _sql
 from rxshortage.plans.reports import current_reports
 
 COMBINED_COLUMNS = [
@@ -90,3 +91,28 @@ def unmatched_report_dins(combined: DataFrame, dimension: DataFrame) -> DataFram
         F.count_if(F.col("report_type") == "shortage").alias("shortages"),
         F.min("id").alias("first_id"),
         first_non_null("en_drug_brand_name", "id").alias("brand"))
+
+
+# Reference SQL (DuckDB) of the jobs above, used by the tests.
+COMBINED_DATASET_SQL = f"WITH {_sql.COMBINED_CTE} SELECT * EXCLUDE (start_date) FROM combined"
+
+COMBINED_NULL_KEY_PARITY_SQL = f"""WITH {_sql.COMBINED_CTE},
+blank AS (
+  SELECT b.k.class_name AS class_name, pi.primary_ingredient, mk.manufacturer_count FROM (
+    SELECT arg_min({{'drug_code': drug_code, 'class_name': class_name}}, src_seq) AS k
+    FROM drug_products WHERE {_sql.din_key('drug_identification_number')} IS NULL) b
+  LEFT JOIN primary_ing pi ON pi.drug_code = b.k.drug_code
+  LEFT JOIN makers mk ON mk.ingredient_name = pi.primary_ingredient
+  WHERE b.k IS NOT NULL)
+SELECT c.id, c.din, c.en_drug_brand_name, c.company_name, c.atc_number, c.atc_description, c.report_type,
+       c.status, c.shortage_reason_label, c.anticipated_start_date, c.actual_start_date, c.actual_end_date,
+       c.resolved, c.avoided, c.tier_3,
+       CASE WHEN c.din IS NULL THEN b.primary_ingredient ELSE c.primary_ingredient END,
+       CASE WHEN c.din IS NULL THEN b.manufacturer_count ELSE c.manufacturer_count END,
+       CASE WHEN c.din IS NULL THEN b.class_name ELSE c.drug_class END
+FROM combined c LEFT JOIN blank b ON TRUE"""
+
+UNMATCHED_REPORT_DINS_SQL = f"""WITH {_sql.COMBINED_CTE}
+SELECT din, count(*) AS reports, count(*) FILTER (WHERE report_type = 'shortage') AS shortages,
+       min(id) AS first_id, arg_min(en_drug_brand_name, id) FILTER (WHERE en_drug_brand_name IS NOT NULL) AS brand
+FROM combined WHERE din IS NOT NULL AND din NOT IN (SELECT din FROM dimension) GROUP BY din"""

@@ -154,3 +154,81 @@ def drug_history_at_cutoff(facts: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOF
         "din", "shortages_before", "discontinuations_before", "last_start",
         elapsed_days(c, F.col("last_start")).alias("days_before_cutoff"),
         F.coalesce(F.col("_future"), F.lit(False)).alias("recurred"))
+
+
+# Reference SQL (DuckDB) of the jobs above, used by the tests.
+from rxshortage.plans import sql_common as _sql
+
+TIME_SPLIT_SQL = f"""WITH {_sql.CURRENT_CTE}
+SELECT id, s AS start_date, CASE WHEN s IS NULL THEN 'undated' WHEN s < {_sql.CUTOFF} THEN 'history'
+                                  ELSE 'future' END AS side
+FROM (SELECT id, coalesce({_sql.instant('actual_start_date')}, {_sql.instant('anticipated_start_date')}) AS s
+      FROM current)"""
+
+_TOP_CTE = f"""top AS (
+  SELECT atc_description, count(*) AS reports FROM combined
+  WHERE start_date < {_sql.CUTOFF} AND atc_description IS NOT NULL
+  GROUP BY atc_description ORDER BY reports DESC, atc_description LIMIT 10)"""
+
+TOP_CLASSES_SQL = f"""WITH {_sql.COMBINED_CTE}, {_TOP_CTE}
+SELECT CAST(row_number() OVER (ORDER BY reports DESC, atc_description) AS INTEGER) AS rank,
+       atc_description, reports FROM top"""
+
+LATEST_REPORT_DATE_SQL = f"""WITH {_sql.CURRENT_CTE}
+SELECT max(coalesce({_sql.instant('actual_start_date')}, {_sql.instant('anticipated_start_date')}))
+       AS reference_date FROM current"""
+
+_DAYS = "CAST(floor((epoch_us({ref}) - epoch_us({ts})) / 86400000000.0) AS BIGINT)"
+
+DRUG_HISTORY_AT_CUTOFF_SQL = f"""WITH {_sql.COMBINED_CTE}
+SELECT din, shortages_before, discontinuations_before, last_start,
+       {_DAYS.format(ref=_sql.CUTOFF, ts='last_start')} AS days_before_cutoff, recurred
+FROM (SELECT din,
+        count(*) FILTER (WHERE start_date < {_sql.CUTOFF} AND report_type = 'shortage') AS shortages_before,
+        count(*) FILTER (WHERE start_date < {_sql.CUTOFF} AND report_type = 'discontinuance')
+          AS discontinuations_before,
+        max(start_date) FILTER (WHERE start_date < {_sql.CUTOFF}) AS last_start,
+        count(*) FILTER (WHERE start_date < {_sql.CUTOFF}) AS history,
+        coalesce(bool_or(start_date >= {_sql.CUTOFF}), false) AS recurred
+      FROM combined WHERE din IS NOT NULL GROUP BY din)
+WHERE history > 0"""
+
+
+def _features_sql(where: str, reference: str, extra: str = "") -> str:
+    """Per-drug feature rows over ``combined`` rows matching ``where``, before filling."""
+    def first(col: str) -> str:
+        return f"arg_min({col}, id) FILTER (WHERE {where} AND {col} IS NOT NULL)"
+    return f"""SELECT din,
+        count(*) FILTER (WHERE {where} AND report_type = 'shortage') AS prior_shortage_count,
+        count(*) FILTER (WHERE {where} AND report_type = 'discontinuance') AS prior_discontinuation_count,
+        count(*) FILTER (WHERE {where} AND tier_3) AS prior_tier3_count,
+        CAST({first('manufacturer_count')} AS DOUBLE) AS manufacturer_count,
+        max(start_date) FILTER (WHERE {where}) AS most_recent_date,
+        coalesce(avg(CAST(resolved AS DOUBLE)) FILTER (WHERE {where}), 0.0) AS resolved_rate,
+        arg_min(CASE WHEN atc_description IN (SELECT atc_description FROM top) THEN atc_description
+                     ELSE 'OTHER' END, id) FILTER (WHERE {where}) AS class_bucket,
+        {first('en_drug_brand_name')} AS brand_name,
+        {first('atc_description')} AS atc_description,
+        CAST({_DAYS.format(ref=reference, ts=f'max(start_date) FILTER (WHERE {where})')} AS DOUBLE)
+          AS days_since_last_shortage{extra}
+      FROM combined WHERE din IS NOT NULL GROUP BY din"""
+
+
+_FILLED = """SELECT din, prior_shortage_count, prior_discontinuation_count, prior_tier3_count,
+       coalesce(manufacturer_count, (SELECT median(manufacturer_count) FROM raw)) AS manufacturer_count,
+       most_recent_date, resolved_rate, class_bucket, brand_name, atc_description,
+       coalesce(days_since_last_shortage, (SELECT median(days_since_last_shortage) FROM raw))
+         AS days_since_last_shortage{label}
+FROM raw"""
+
+DRUG_FEATURES_SQL = f"""WITH {_sql.COMBINED_CTE}, {_TOP_CTE},
+reference AS (SELECT max(start_date) AS t FROM combined),
+raw AS ({_features_sql('TRUE', '(SELECT t FROM reference)')})
+{_FILLED.format(label='')}"""
+
+TRAINING_SET_SQL = f"""WITH {_sql.COMBINED_CTE}, {_TOP_CTE},
+raw AS (SELECT * FROM ({_features_sql(f'start_date < {_sql.CUTOFF}', _sql.CUTOFF,
+        f", count(*) FILTER (WHERE start_date < {_sql.CUTOFF}) AS history, "
+        f"CAST(coalesce(bool_or(start_date >= {_sql.CUTOFF}), false) AS INTEGER) AS label")})
+        WHERE history > 0)
+{_FILLED.format(label=', label')}"""

@@ -85,3 +85,37 @@ def clean_reports(reports: DataFrame) -> DataFrame:
     """Export rows without any quarantine reason, for the clean side of the split."""
     bad = quarantine_bad_reports(reports).select("id").distinct()
     return reports.join(bad, "id", "left_anti")
+
+
+# Reference SQL (DuckDB) of the jobs above, used by the tests.
+from rxshortage.plans import sql_common as _sql
+
+CURRENT_REPORTS_SQL = f"WITH {_sql.CURRENT_CTE} SELECT * FROM current"
+
+PARSE_REPORT_LITERALS_SQL = f"""WITH {_sql.CURRENT_CTE}
+SELECT id, {_sql.literal_label('type', 'label')} AS report_type,
+       {_sql.literal_label('shortage_reason', 'en_reason')} AS shortage_reason_label
+FROM current"""
+
+NORMALIZE_DINS_SQL = f"""SELECT din_text, {_sql.din_key('din_text')} AS din, count(*) AS occurrences
+FROM (SELECT din AS din_text FROM shortage_reports
+      UNION ALL SELECT drug_identification_number FROM drug_products)
+WHERE din_text IS NOT NULL GROUP BY din_text"""
+
+REPORT_START_DATES_SQL = f"""WITH {_sql.CURRENT_CTE}
+SELECT id, a AS actual_start, b AS anticipated_start, coalesce(a, b) AS start_date,
+       CASE WHEN a IS NOT NULL THEN 'actual' WHEN b IS NOT NULL THEN 'anticipated' END AS start_source
+FROM (SELECT id, {_sql.instant('actual_start_date')} AS a, {_sql.instant('anticipated_start_date')} AS b
+      FROM current)"""
+
+QUARANTINE_BAD_REPORTS_SQL = f"""SELECT id, din, type, actual_start_date, reasons FROM (
+  SELECT id, din, type, actual_start_date, list_filter([
+    CASE WHEN actual_start_date IS NOT NULL AND {_sql.instant('actual_start_date')} IS NULL THEN 'date' END,
+    CASE WHEN din IS NOT NULL AND {_sql.din_key('din')} IS NULL THEN 'din' END,
+    CASE WHEN count(*) OVER (PARTITION BY id) > 1 THEN 'dup' END,
+    CASE WHEN din IS NULL THEN 'no_din' END,
+    CASE WHEN type IS NULL THEN 'no_type' END,
+    CASE WHEN type IS NOT NULL AND {_sql.literal_label('type', 'label')} IS NULL THEN 'type' END,
+    CASE WHEN {_sql.instant('actual_start_date')} IS NULL
+          AND {_sql.instant('anticipated_start_date')} IS NULL THEN 'undated' END], lambda x: x IS NOT NULL) AS reasons
+  FROM shortage_reports) WHERE len(reasons) > 0"""
