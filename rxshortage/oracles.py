@@ -8,7 +8,9 @@ job's code; this module only gathers it by job name.
 
 from __future__ import annotations
 
-from rxshortage.plans import catalogue, combined, features, reports
+from rxshortage.plans import (approx, catalogue, combined, evaluation, features, files, insights,
+                              pages, reports)
+from rxshortage.streaming import refresh
 
 ORACLE_SQL: dict[str, str] = {
     "current_reports": reports.CURRENT_REPORTS_SQL,
@@ -31,4 +33,30 @@ ORACLE_SQL: dict[str, str] = {
     "drug_history_at_cutoff": features.DRUG_HISTORY_AT_CUTOFF_SQL,
     "drug_features": features.DRUG_FEATURES_SQL,
     "training_set": features.TRAINING_SET_SQL,
+    "repeat_rate": insights.REPEAT_RATE_SQL,
+    "reports_by_manufacturer_band": insights.REPORTS_BY_MANUFACTURER_BAND_SQL,
+    "seasonality": insights.SEASONALITY_SQL,
+    "class_share": insights.CLASS_SHARE_SQL,
+    "reports_per_year": insights.REPORTS_PER_YEAR_SQL,
+    "monthly_report_series": insights.MONTHLY_REPORT_SERIES_SQL,
+    "reason_breakdown": insights.REASON_BREAKDOWN_SQL,
+    "company_report_counts": insights.COMPANY_REPORT_COUNTS_SQL,
+    "ingredient_shortage_exposure": insights.INGREDIENT_SHORTAGE_EXPOSURE_SQL,
+    "shortage_recurrence_gaps": insights.SHORTAGE_RECURRENCE_GAPS_SQL,
+    "tier3_share_by_class": insights.TIER3_SHARE_BY_CLASS_SQL,
+    "label_rate_by_history_band": insights.LABEL_RATE_BY_HISTORY_BAND_SQL,
+    "label_rate_by_manufacturer_band": insights.LABEL_RATE_BY_MANUFACTURER_BAND_SQL,
+    "flatten_report_pages": pages.FLATTEN_REPORT_PAGES_SQL,
+    "audit_report_pages": pages.AUDIT_REPORT_PAGES_SQL,
+    "ingest_report_pages": pages.INGEST_REPORT_PAGES_SQL,
+    "report_changes": pages.REPORT_CHANGES_SQL,
+    "merge_report_refresh": pages.MERGE_REPORT_REFRESH_SQL,
+    "table_row_counts": files.TABLE_ROW_COUNTS_SQL,
+    "label_rate_by_class_bucket": insights.LABEL_RATE_BY_CLASS_BUCKET_SQL,
+    "holdout_split": evaluation.HOLDOUT_SPLIT_SQL,
+    "approx_top_ingredients": approx.APPROX_TOP_INGREDIENTS_SQL,
+    "stream_report_pages": pages.INGEST_REPORT_PAGES_SQL,
+    "stream_page_audit": pages.AUDIT_REPORT_PAGES_SQL,
+    "stream_monthly_counts": refresh.STREAM_MONTHLY_COUNTS_SQL,
+    "stream_first_report_alerts": refresh.STREAM_FIRST_REPORT_ALERTS_SQL,
 }

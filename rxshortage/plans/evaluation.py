@@ -138,3 +138,14 @@ def rolling_cutoff_backtest(spark: SparkSession, facts: DataFrame,
         results.append((cutoff, int(sizes.n), int(sizes.p), int(held_n), auc, recall, precision))
     return spark.createDataFrame(results, "cutoff timestamp, training_rows bigint, positives bigint, "
                                           "holdout_rows bigint, auc double, recall double, precision double")
+
+
+def _holdout_split_sql() -> str:
+    from rxshortage.plans.features import TRAINING_SET_SQL
+    return f"""SELECT din, label, CASE WHEN substr(md5(CAST(din AS VARCHAR)), 1, 2) < '{HOLDOUT_PREFIX}'
+                             THEN 'holdout' ELSE 'train' END AS split
+FROM ({TRAINING_SET_SQL})"""
+
+
+# Reference SQL (DuckDB) of the split, used by the tests.
+HOLDOUT_SPLIT_SQL = _holdout_split_sql()

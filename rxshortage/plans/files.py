@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxshortage.functions import normalize_din
+from rxshortage.plans import sql_common as _sql
 
 
 def table_row_counts(spark: SparkSession, t) -> DataFrame:
@@ -34,3 +35,14 @@ def table_row_counts(spark: SparkSession, t) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) of the job above, used by the tests.
+TABLE_ROW_COUNTS_SQL = f"""SELECT 'shortage_reports' AS table_name, count(*) AS row_count FROM shortage_reports
+UNION ALL SELECT 'report_pages', count(*) FROM report_pages
+UNION ALL SELECT 'drug_products', count(*) FROM drug_products
+UNION ALL SELECT 'active_ingredients', count(*) FROM active_ingredients
+UNION ALL SELECT 'explorer_requests', count(*) FROM explorer_requests
+UNION ALL SELECT 'page_records', CAST(coalesce(sum(coalesce(len(data), 0)), 0) AS BIGINT) FROM report_pages
+UNION ALL SELECT 'current_reports', count(DISTINCT id) FROM shortage_reports
+UNION ALL SELECT 'drug_scores', count(DISTINCT {_sql.din_key('din')}) FROM shortage_reports"""

@@ -165,9 +165,10 @@ def stream_first_report_alerts(spark: SparkSession, reports_path: str, folder: s
     pairs = keyed.dropDuplicates(["din_key", "id"]).select(F.col("din_key").alias("din"), "id")
     version = source()
     vts = parse_instant("updated_date")
-    best = version.groupBy("id").agg(F.min(F.struct(
-        vts.isNull().alias("_missing"), (-F.unix_micros(vts)).alias("_newest"),
-        F.struct(*[c for c in schemas.REPORT_COLUMNS if c != "id"]).alias("r"))).alias("b"))
+    # The same ordering as the batch job's latest version: newest instant, then values.
+    best = version.groupBy("id").agg(F.max(F.struct(
+        vts.isNotNull().alias("_has"), vts.alias("_ts"),
+        *[F.col(c) for c in schemas.REPORT_COLUMNS if c != "id"])).alias("b"))
     queries = [
         start_landing(alerts, f"{folder}/alerts", f"{folder}/checkpoint-alerts"),
         start_landing(pairs, f"{folder}/pairs", f"{folder}/checkpoint-pairs"),
@@ -181,9 +182,9 @@ def stream_first_report_alerts(spark: SparkSession, reports_path: str, folder: s
     versions = spark.read.parquet(f"{folder}/versions")
     current = versions.groupBy("id").agg(F.max_by("b", "batch_id").alias("b")).select(
         F.col("id").alias("first_id"),
-        literal_field(F.col("b.r.type"), "label").alias("first_type"),
-        F.coalesce(parse_instant(F.col("b.r.actual_start_date")),
-                   parse_instant(F.col("b.r.anticipated_start_date"))).alias("first_start"))
+        literal_field(F.col("b.type"), "label").alias("first_type"),
+        F.coalesce(parse_instant(F.col("b.actual_start_date")),
+                   parse_instant(F.col("b.anticipated_start_date"))).alias("first_start"))
     return per_din.join(current, "first_id", "left").select(
         "din", "first_id", "first_type", "first_start", F.col("reports").cast("bigint"))
 
@@ -215,3 +216,29 @@ def stream_rescore_drugs(spark: SparkSession, pages_path: str, reports: DataFram
     start_upserts(_latest_updates(stream), upserts, f"{folder}/checkpoint",
                   after_batch=rescore).awaitTermination()
     return spark.read.parquet(f"{folder}/scores")
+
+
+# Reference SQL (DuckDB) of the stream results once every input row has arrived.
+def _monthly_counts_sql() -> str:
+    from rxshortage.plans import pages as p
+    from rxshortage.plans import sql_common as _sql
+    landed = p._LANDED_CTE
+    start = f"coalesce({_sql.instant('actual_start_date')}, {_sql.instant('anticipated_start_date')})"
+    return f"""WITH {landed}
+SELECT CAST(date_trunc('month', {start}) AS DATE) AS month, report_type, count(*) AS reports
+FROM landed WHERE {start} IS NOT NULL GROUP BY 1, 2"""
+
+
+def _first_alerts_sql() -> str:
+    from rxshortage.plans import sql_common as _sql
+    start = f"coalesce({_sql.instant('c.actual_start_date')}, {_sql.instant('c.anticipated_start_date')})"
+    return f"""WITH {_sql.CURRENT_CTE},
+pairs AS (SELECT DISTINCT {_sql.din_key('din')} AS din, id FROM shortage_reports),
+per AS (SELECT din, min(id) AS first_id, count(*) AS reports FROM pairs WHERE din IS NOT NULL GROUP BY din)
+SELECT per.din, per.first_id, {_sql.literal_label('c.type', 'label')} AS first_type, {start} AS first_start,
+       per.reports
+FROM per LEFT JOIN current c ON c.id = per.first_id"""
+
+
+STREAM_MONTHLY_COUNTS_SQL = _monthly_counts_sql()
+STREAM_FIRST_REPORT_ALERTS_SQL = _first_alerts_sql()

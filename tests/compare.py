@@ -30,6 +30,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, (list, tuple)):
