@@ -35,7 +35,7 @@ def _compiles(text: str) -> bool:
 @F.pandas_udf(BooleanType())
 def pattern_is_valid(texts: pd.Series) -> pd.Series:
     """Whether each search text compiles as a regular expression."""
-    return texts.map(lambda t: None if t is None else _compiles(t))
+    return texts.map(lambda t: None if t is None else _compiles(t)).astype("boolean")
 
 
 def _match_cell(patterns: pd.DataFrame, brands: pd.DataFrame) -> pd.DataFrame:
@@ -50,7 +50,8 @@ def _match_cell(patterns: pd.DataFrame, brands: pd.DataFrame) -> pd.DataFrame:
             if rx.search(name) is not None:
                 rows_p.append(text)
                 rows_b.append(name)
-    return pd.DataFrame({"pattern": rows_p, "brand": rows_b})
+    return pd.DataFrame({"pattern": pd.Series(rows_p, dtype="string"),
+                         "brand": pd.Series(rows_b, dtype="string")})
 
 
 def match_brands(patterns: DataFrame, brands: DataFrame, brand_buckets: int = 16,
