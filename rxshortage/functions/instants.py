@@ -4,34 +4,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date, then optionally 'T' or a space, hh:mm, optional :ss and fraction, optional
-# offset ('Z' or +hh:mm / -hh:mm). Groups: 1 date, 2 hh:mm, 3 :ss, 4 fraction, 5 offset.
-_ISO_INSTANT = (r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2})?(?:\.(\d+))?"
-                r"(Z|[+-]\d{2}:\d{2})?)?$")
-_EDGE_BLANKS = r"^\s+|\s+$"
+# offset ('Z' or +hh:mm / -hh:mm).
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2})?(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?$"
+# Date and hh:mm not followed by seconds.
+_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?!:)"
 _MICROS_PER_DAY = 86_400_000_000
 
 
 def parse_instant(text: Column | str) -> Column:
     """Read a date or date-time text as a UTC timestamp; anything else is null.
 
-    Accepted: 'YYYY-MM-DD' (midnight UTC) or that date, 'T' or a space, 'hh:mm' or
-    'hh:mm:ss' with an optional fraction and an optional 'Z' or '+hh:mm' offset (no
-    offset means UTC). Impossible dates such as '2024-02-30', bare years, times
-    without a date and words give null. The text is rewritten to one canonical form
-    before the cast, so the result never depends on the session time zone.
+    Accepted, after trimming blanks: 'YYYY-MM-DD' (midnight UTC) or that date, 'T' or
+    a space, 'hh:mm' or 'hh:mm:ss' with an optional fraction and an optional 'Z' or
+    '+hh:mm' offset (no offset means UTC). Impossible dates such as '2024-02-30',
+    bare years, times without a date and words give null. One regular expression
+    checks the form; the text then gets explicit seconds and offset so that Spark's
+    own cast reads it, independent of the session time zone.
     """
     col = F.col(text) if isinstance(text, str) else text
-    t = F.regexp_replace(col, _EDGE_BLANKS, "")
-    def part(i):
-        return F.regexp_extract(t, _ISO_INSTANT, i)
-    fraction = F.substring(part(4), 1, 6)
-    canonical = F.concat(
-        part(1), F.lit("T"),
-        F.when(part(2) == "", F.lit("00:00")).otherwise(part(2)),
-        F.when(part(3) == "", F.lit(":00")).otherwise(part(3)),
-        F.when(fraction == "", F.lit("")).otherwise(F.concat(F.lit("."), fraction)),
-        F.when(part(5).isin("", "Z"), F.lit("+00:00")).otherwise(part(5)),
-    )
+    t = F.trim(col)
+    n = F.length(t)
+    with_seconds = (F.when(F.substring(t, 17, 1) == ":", t)
+                    .otherwise(F.regexp_replace(t, _NO_SECONDS, "$1T$2:00")))
+    has_offset = (F.substring(t, -1, 1) == "Z") | F.substring(t, -6, 1).isin("+", "-")
+    canonical = (F.when(n == 10, F.concat(t, F.lit("T00:00:00Z")))
+                 .when(has_offset, with_seconds)
+                 .otherwise(F.concat(with_seconds, F.lit("Z"))))
     return F.when(t.rlike(_ISO_INSTANT), canonical.try_cast("timestamp"))
 
 

@@ -34,12 +34,17 @@ def _json_token(tok: Column) -> Column:
     n = F.length(tok)
     inner = F.substring(tok, F.lit(2), n - 2)
     quoted = (n >= 2) & (F.substring(tok, -1, 1) == F.substring(tok, 1, 1))
-    return (F.when(tok.startswith("'") & quoted, _json_string(inner, "'"))
+    plain = ~inner.contains("\\") & ~inner.contains('"')
+    return (F.when(tok.startswith("'") & quoted & plain, F.concat(F.lit('"'), inner, F.lit('"')))
+            .when(tok.startswith("'") & quoted, _json_string(inner, "'"))
+            .when(tok.startswith('"') & quoted & ~inner.contains("\\"), tok)
             .when(tok.startswith('"') & quoted, _json_string(inner, '"'))
             .when(tok == "None", F.lit("null"))
             .when(tok == "True", F.lit("true"))
             .when(tok == "False", F.lit("false"))
-            .otherwise(F.regexp_replace(tok, r",(\s*[}\]])", "$1")))
+            .when(tok.contains("}") | tok.contains("]"),
+                  F.regexp_replace(tok, r",(\s*[}\]])", "$1"))
+            .otherwise(tok))
 
 
 def literal_as_json(cell: Column | str) -> Column:
@@ -50,10 +55,13 @@ def literal_as_json(cell: Column | str) -> Column:
 
 
 def literal_field(cell: Column | str, key: str) -> Column:
-    """The string stored under ``key`` of a dictionary cell, or null."""
-    parsed = F.try_parse_json(literal_as_json(cell))
-    path = "$." + key
-    value = F.try_variant_get(parsed, path, "variant")
-    is_dict = F.schema_of_variant(parsed).startswith("OBJECT")
-    is_text = F.schema_of_variant(value) == "STRING"
-    return F.when(is_dict & is_text, F.try_variant_get(parsed, path, "string"))
+    """The string stored under ``key`` of a dictionary cell, or null.
+
+    Only the one field is parsed, as a variant, so its JSON type can be checked: a
+    number, list, dictionary or null under the key gives null.
+    """
+    field = F.from_json(literal_as_json(cell), f"`{key}` variant")[key]
+    # Token rewriting runs outside generated code, where a repeated subexpression would
+    # be evaluated twice; binding the field once through a lambda avoids that.
+    return F.transform(F.array(field), lambda v: F.when(
+        F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string")))[0]

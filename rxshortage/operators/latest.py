@@ -18,9 +18,10 @@ def latest_per_key(df: DataFrame, key: str, version: Column,
     the map side, so a key repeated a billion times shuffles one row per task.
     """
     cols = list(columns) if columns is not None else [c for c in df.columns if c != key]
-    ranked = F.struct(version.isNotNull().alias("_has"), version.alias("_v"),
-                      *[F.col(c) for c in cols])
-    best = df.groupBy(key).agg(F.max(ranked).alias("_best"))
+    # The version is projected first, so it is computed once per row in generated code.
+    versioned = df.select(key, version.alias("_v"), *cols)
+    ranked = F.struct(F.col("_v").isNotNull().alias("_has"), F.col("_v"), *[F.col(c) for c in cols])
+    best = versioned.groupBy(key).agg(F.max(ranked).alias("_best"))
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in cols])
 
 

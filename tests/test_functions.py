@@ -37,6 +37,7 @@ CELLS = [
     "{'label': None}",
     "{'label': 'trailing',}",
     "['shortage']",
+    "[{'label': 'listed'}]",
     "{broken",
     "",
     "('a', 'b')",
