@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rxshortage import schemas
 from rxshortage.plans import (approx, catalogue, combined, evaluation, explorer, features, files,
-                              insights, pages, reports)
+                              insights, pages, parity, reports)
 from rxshortage.plans import model as m
 from rxshortage.sources import csv_files
 from rxshortage.streaming import refresh
@@ -531,3 +531,10 @@ def stream_rescore_drugs(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh.stream_rescore_drugs(
         spark, _table_path(base_dir, "report_pages"), t.reports, t.products, t.ingredients,
         model_path, run_folder(spark, "stream-rescore"))
+
+
+def reference_parity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The original tool's score file, reproduced with its data-handling quirks."""
+    t = Tables(spark, base_dir)
+    return parity.reference_parity_scores(t.reports, t.products, t.ingredients,
+                                          materialize=materializer(spark))

@@ -30,7 +30,8 @@ def parsed_reports(current: DataFrame) -> DataFrame:
             .withColumn("din", normalize_din("din")))
 
 
-def enrich_reports(labelled: DataFrame, products: DataFrame, ingredients: DataFrame) -> DataFrame:
+def enrich_reports(labelled: DataFrame, products: DataFrame, ingredients: DataFrame,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Adds catalogue class, primary ingredient and manufacturer count to reports.
 
     ``labelled`` holds one row per report with ``report_type`` and
@@ -38,12 +39,12 @@ def enrich_reports(labelled: DataFrame, products: DataFrame, ingredients: DataFr
     left join on the normalised DIN against a table holding one row per DIN, so it
     never adds or drops a report; a null DIN matches nothing. AQE broadcasts the
     dimension when its runtime size allows and otherwise splits partitions of very
-    frequent DINs.
+    frequent DINs. Columns named in ``keep`` are carried along.
     """
     keyed = labelled.withColumn("din", normalize_din("din"))
     dim = drug_dimension(products, ingredients).withColumnRenamed("class_name", "drug_class")
     out = keyed.join(dim.drop("drug_code"), "din", "left")
-    return out.select(*COMBINED_COLUMNS)
+    return out.select(*COMBINED_COLUMNS, *keep)
 
 
 def combined_dataset(reports: DataFrame, products: DataFrame, ingredients: DataFrame) -> DataFrame:
