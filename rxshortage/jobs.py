@@ -159,13 +159,16 @@ def latest_report_date(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drug_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scoring features of every drug as of the latest report date."""
-    facts = _facts(Tables(spark, base_dir))
-    return features.drug_features(facts, features.top_classes(facts))
+    materialize = materializer(spark)
+    facts = materialize(_facts(Tables(spark, base_dir)))
+    return features.drug_features(facts, features.top_classes(facts), materialize)
 
 
 def training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """History features before the cutoff with the recurrence label."""
-    return features.training_set(_facts(Tables(spark, base_dir)))
+    materialize = materializer(spark)
+    facts = materialize(_facts(Tables(spark, base_dir)))
+    return features.training_set(facts, materialize=materialize)
 
 
 def drug_history_at_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,7 +182,7 @@ def _training(spark: SparkSession, base_dir: str):
     materialize = materializer(spark)
     facts = materialize(_facts(Tables(spark, base_dir)))
     top = materialize(features.top_classes(facts))
-    training = materialize(features.training_set(facts, top=top))
+    training = materialize(features.training_set(facts, top=top, materialize=materialize))
     return facts, top, training, materialize
 
 
@@ -216,7 +219,7 @@ def train_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trains, scores every drug on all reports and writes the sorted score table."""
     facts, top, _, model, materialize = _trained(spark, base_dir)
-    scoring = features.drug_features(facts, top)
+    scoring = features.drug_features(facts, top, materialize)
     table = m.risk_scores(scoring, model, materialize)
     folder = run_folder(spark, "risk-scores")
     table.write.mode("overwrite").parquet(folder)
@@ -484,8 +487,10 @@ def approx_top_ingredients(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_feature_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate medians of the two imputed features before filling."""
-    facts = _facts(Tables(spark, base_dir))
-    return approx.approx_feature_medians(features.raw_drug_features(facts, features.top_classes(facts)))
+    materialize = materializer(spark)
+    facts = materialize(_facts(Tables(spark, base_dir)))
+    raw = features.raw_drug_features(facts, features.top_classes(facts), materialize)
+    return approx.approx_feature_medians(raw)
 
 
 # Streams -------------------------------------------------------------------------------------

@@ -14,10 +14,13 @@ def fill_exact_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The median is the middle value, or the mean of the two middle values, as a
     double; a column without any value stays null. Spark's exact ``median`` keeps a
     count per distinct value, so for whole-number features (counts, days) its state
-    is bounded by the number of distinct values, not rows. Each median is a scalar
-    subquery, evaluated once and inlined into the projection.
+    is bounded by the number of distinct values, not rows. All medians come from one
+    aggregate of ``df`` itself, a single row that is broadcast back; both sides
+    share ``df``'s plan, so its shuffles run once.
     """
-    medians = {c: df.agg(F.median(F.col(c).cast("double"))).scalar() for c in columns}
-    return df.select(*[
-        F.coalesce(F.col(c).cast("double"), medians[c]).alias(c) if c in medians else F.col(c)
+    medians = df.agg(*[F.median(F.col(c).cast("double")).alias(f"_median_{c}") for c in columns])
+    joined = (df.withColumn("_one", F.lit(1))
+              .join(F.broadcast(medians.withColumn("_one", F.lit(1))), "_one"))
+    return joined.select(*[
+        F.coalesce(F.col(c).cast("double"), F.col(f"_median_{c}")).alias(c) if c in columns else F.col(c)
         for c in df.columns])

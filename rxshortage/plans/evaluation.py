@@ -30,8 +30,6 @@ def holdout_split(training: DataFrame) -> DataFrame:
 
 def fit_on(training: DataFrame, top: DataFrame, materialize: Materialize | None = None) -> m.RiskModel:
     """Vocabulary, scaling, balanced weights and the fit, all from ``training``."""
-    if materialize is not None:
-        training = materialize(training)
     vocab = m.vocabulary(training)
     stats = m.feature_scaling_stats(training, vocab)
     if materialize is not None:
@@ -73,7 +71,9 @@ def feature_importance(coefficients: DataFrame) -> DataFrame:
 
 def _holdout_scored(facts: DataFrame, cutoff: dt.datetime, materialize: Materialize | None):
     top = top_classes(facts, cutoff)
-    training = training_set(facts, cutoff, top)
+    if materialize is not None:
+        top = materialize(top)
+    training = training_set(facts, cutoff, top, materialize)
     if materialize is not None:
         training = materialize(training)
     split = holdout_split(training).select("din", "split")

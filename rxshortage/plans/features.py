@@ -60,15 +60,15 @@ def latest_report_date(starts: DataFrame) -> DataFrame:
     return starts.agg(F.max("start_date").alias("reference_date"))
 
 
-def _with_bucket(facts: DataFrame, top: DataFrame) -> DataFrame:
-    """Adds ``class_bucket``: the report's class when it is a top class, else OTHER.
+def _bucket(grouped: DataFrame, top: DataFrame) -> DataFrame:
+    """Turns ``_first_class`` into ``class_bucket``: a top class, else OTHER (null too).
 
     ``top`` holds at most k rows, so broadcasting it is bounded by construction.
     """
     names = top.select(F.col("atc_description").alias("_top"))
-    out = facts.join(F.broadcast(names), F.col("atc_description") == F.col("_top"), "left")
+    out = grouped.join(F.broadcast(names), F.col("_first_class") == F.col("_top"), "left")
     bucket = F.when(F.col("_top").isNotNull(), F.col("_top")).otherwise(F.lit(OTHER_BUCKET))
-    return out.withColumn("class_bucket", bucket).drop("_top")
+    return out.withColumn("class_bucket", bucket).drop("_top", "_first_class")
 
 
 def _feature_aggregates(keep: Column | None = None) -> list[Column]:
@@ -84,40 +84,43 @@ def _feature_aggregates(keep: Column | None = None) -> list[Column]:
         first_non_null(F.col("manufacturer_count"), order).cast("double").alias("manufacturer_count"),
         F.max(only(F.col("start_date"))).alias("most_recent_date"),
         F.coalesce(F.avg(only(F.col("resolved").cast("double"))), F.lit(0.0)).alias("resolved_rate"),
-        first_by(F.col("class_bucket"), order).alias("class_bucket"),
+        first_by(F.col("atc_description"), order).alias("_first_class"),
         first_non_null(F.col("en_drug_brand_name"), order).alias("brand_name"),
         first_non_null(F.col("atc_description"), order).alias("atc_description"),
     ]
 
 
-def raw_drug_features(facts: DataFrame, top: DataFrame, reference: Column | None = None) -> DataFrame:
-    """Per-drug features before missing values are filled.
-
-    ``reference`` defaults to the latest start date of ``facts``.
-    """
-    if reference is None:
-        reference = latest_report_date(facts).scalar()
-    keyed = _with_bucket(facts.where(F.col("din").isNotNull()), top)
-    grouped = keyed.groupBy("din").agg(*_feature_aggregates())
-    with_days = grouped.withColumn(
+def _with_days(grouped: DataFrame, reference: Column) -> DataFrame:
+    return grouped.withColumn(
         "days_since_last_shortage", elapsed_days(reference, F.col("most_recent_date")).cast("double"))
-    return with_days.select(*FEATURE_COLUMNS)
 
 
-def drug_features_at(facts: DataFrame, top: DataFrame, reference: Column) -> DataFrame:
-    """One feature row per drug over ``facts`` as of ``reference``, medians filled."""
-    raw = raw_drug_features(facts, top, reference)
-    return fill_exact_median(raw, ["manufacturer_count", "days_since_last_shortage"])
+def raw_drug_features(facts: DataFrame, top: DataFrame, materialize=None) -> DataFrame:
+    """Per-drug features as of the latest start date of ``facts``, before filling.
 
+    One grouped pass over the reports: reports without a DIN form a group of their
+    own so that the latest start date, which they count towards, comes from the
+    same pass; that group is dropped afterwards. ``materialize`` (for example a
+    checkpoint) pins the per-drug table so the scalars derived from it do not
+    repeat the pass.
+    """
+    grouped = facts.groupBy("din").agg(*_feature_aggregates())
+    if materialize is not None:
+        grouped = materialize(grouped)
+    latest = grouped.agg(F.max("most_recent_date").alias("_now")).withColumn("_one", F.lit(1))
+    with_now = grouped.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one")
+    drugs = with_now.where(F.col("din").isNotNull())
+    return _bucket(_with_days(drugs, F.col("_now")), top).select(*FEATURE_COLUMNS)
 
-def drug_features(facts: DataFrame, top: DataFrame) -> DataFrame:
+
+def drug_features(facts: DataFrame, top: DataFrame, materialize=None) -> DataFrame:
     """Scoring features: every current report, dated or not, as of the latest start."""
-    reference = latest_report_date(facts).scalar()
-    return drug_features_at(facts, top, reference)
+    return fill_exact_median(raw_drug_features(facts, top, materialize),
+                             ["manufacturer_count", "days_since_last_shortage"])
 
 
 def training_set(facts: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF,
-                 top: DataFrame | None = None) -> DataFrame:
+                 top: DataFrame | None = None, materialize=None) -> DataFrame:
     """History features before the cutoff, labelled 1 when a later report exists.
 
     Features and the label come from one grouped pass over all reports: features
@@ -126,18 +129,17 @@ def training_set(facts: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF,
     """
     c = cutoff_literal(cutoff)
     top = top if top is not None else top_classes(facts, cutoff)
-    keyed = _with_bucket(facts.where(F.col("din").isNotNull()), top)
     history = F.col("start_date") < c
-    grouped = keyed.groupBy("din").agg(
+    grouped = facts.where(F.col("din").isNotNull()).groupBy("din").agg(
         *_feature_aggregates(history),
         F.count_if(history).alias("_history_reports"),
         F.max(F.col("start_date") >= c).alias("_future"))
-    kept = grouped.where(F.col("_history_reports") > 0)
-    with_days = kept.withColumn(
-        "days_since_last_shortage", elapsed_days(c, F.col("most_recent_date")).cast("double"))
-    filled = fill_exact_median(with_days, ["manufacturer_count", "days_since_last_shortage"])
+    kept = _bucket(_with_days(grouped.where(F.col("_history_reports") > 0), c), top)
     label = F.coalesce(F.col("_future"), F.lit(False)).cast("int").alias("label")
-    return filled.select(*FEATURE_COLUMNS, label)
+    rows = kept.select(*FEATURE_COLUMNS, label)
+    if materialize is not None:
+        rows = materialize(rows)
+    return fill_exact_median(rows, ["manufacturer_count", "days_since_last_shortage"])
 
 
 def drug_history_at_cutoff(facts: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
