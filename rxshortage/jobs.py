@@ -539,7 +539,7 @@ def stream_rescore_drugs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reference_parity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The original tool's score file, reproduced with its data-handling quirks."""
+    """The score file under the legacy data-handling rules, for comparison with older outputs."""
     t = Tables(spark, base_dir)
     return parity.reference_parity_scores(t.reports, t.products, t.ingredients,
                                           materialize=materializer(spark))

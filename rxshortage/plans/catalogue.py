@@ -60,7 +60,7 @@ def drug_dimension(products: DataFrame, ingredients: DataFrame) -> DataFrame:
 
 
 def null_din_product(products: DataFrame, ingredients: DataFrame) -> DataFrame:
-    """The product the original tool matches to reports without a DIN, enriched.
+    """The product the legacy join rule matches to reports without a DIN, enriched.
 
     Among products whose DIN does not normalise, the one with the smallest
     ``src_seq``; at most one row.

@@ -58,7 +58,7 @@ def combined_dataset(reports: DataFrame, products: DataFrame, ingredients: DataF
 
 def combined_null_key_parity(reports: DataFrame, products: DataFrame,
                              ingredients: DataFrame) -> DataFrame:
-    """The enriched table under the original tool's rule that missing DINs match.
+    """The enriched table under the legacy rule that missing DINs match each other.
 
     Reports whose DIN does not normalise take the attributes of the first product
     (by file order) whose DIN does not normalise either. That product is a single

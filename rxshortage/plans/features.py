@@ -11,7 +11,7 @@ from rxshortage.functions import elapsed_days
 from rxshortage.operators.impute import fill_exact_median
 from rxshortage.operators.latest import first_by, first_non_null
 
-# The time split of the original model: history before 1 January 2024 UTC.
+# The model's time split: history before 1 January 2024 UTC.
 DEFAULT_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 # Number of therapeutic classes kept as their own bucket.
 DEFAULT_TOP_K = 10

@@ -1,8 +1,8 @@
-"""The original tool's score file, reproduced with its data-handling quirks.
+"""The score file under the legacy data-handling rules.
 
-Where the risk jobs clean the data first, the original tool scored the export as
-downloaded. This job keeps those behaviours so its output can be compared with the
-tool's published files:
+Where the risk jobs clean the data first, the legacy scoring read the export as
+downloaded. This job keeps those rules so its output can be compared row for row
+with score files produced that way:
 
 * every export row counts, copies and older versions of a report included;
 * drugs are grouped by the DIN text as exported, so '01012345' and '1012345.0'
@@ -13,7 +13,7 @@ tool's published files:
   ('YYYY-MM-DDThh:mm:ss+hh:mm'); a date-only or other text counts as missing;
 * the label asks whether the same DIN text has any report at or after the cutoff.
 
-Scoring uses the training columns, as the tool's scoring step was written to do.
+Scoring uses the training columns (unseen classes encode as zeros).
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from rxshortage.plans.catalogue import null_din_product
 from rxshortage.plans.combined import enrich_reports
 from rxshortage.plans.features import DEFAULT_CUTOFF, drug_features, top_classes, training_set
 
-# The export's own date-time layout, the only one the original date reading accepted.
+# The export's own date-time layout, the only one the legacy date reading accepted.
 _EXPORT_LAYOUT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
 
 
@@ -39,7 +39,7 @@ def _export_instant(col: str) -> F.Column:
 
 
 def parity_facts(reports: DataFrame, products: DataFrame, ingredients: DataFrame) -> DataFrame:
-    """Every export row, enriched under the original join rule, keyed by DIN text."""
+    """Every export row, enriched under the legacy join rule, keyed by DIN text."""
     labelled = (reports
                 .withColumn("report_type", literal_field("type", "label"))
                 .withColumn("shortage_reason_label", literal_field("shortage_reason", "en_reason"))
@@ -59,7 +59,7 @@ def parity_facts(reports: DataFrame, products: DataFrame, ingredients: DataFrame
 
 def reference_parity_scores(reports: DataFrame, products: DataFrame, ingredients: DataFrame,
                             cutoff: dt.datetime = DEFAULT_CUTOFF, materialize=None) -> DataFrame:
-    """The score table as the original tool would have written it, highest risk first."""
+    """The score table as the legacy rules produce it, highest risk first."""
     facts = parity_facts(reports, products, ingredients)
     if materialize is not None:
         facts = materialize(facts)
