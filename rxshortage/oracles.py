@@ -9,7 +9,7 @@ job's code; this module only gathers it by job name.
 from __future__ import annotations
 
 from rxshortage.plans import (approx, catalogue, combined, evaluation, features, files, insights,
-                              pages, reports)
+                              model, pages, reports)
 from rxshortage.streaming import refresh
 
 ORACLE_SQL: dict[str, str] = {
@@ -54,6 +54,7 @@ ORACLE_SQL: dict[str, str] = {
     "table_row_counts": files.TABLE_ROW_COUNTS_SQL,
     "label_rate_by_class_bucket": insights.LABEL_RATE_BY_CLASS_BUCKET_SQL,
     "holdout_split": evaluation.HOLDOUT_SPLIT_SQL,
+    "feature_scaling_stats": model.FEATURE_SCALING_STATS_SQL,
     "approx_top_ingredients": approx.APPROX_TOP_INGREDIENTS_SQL,
     "stream_report_pages": pages.INGEST_REPORT_PAGES_SQL,
     "stream_page_audit": pages.AUDIT_REPORT_PAGES_SQL,

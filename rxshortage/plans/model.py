@@ -208,3 +208,22 @@ def top_classes_frame(spark: SparkSession, model: RiskModel) -> DataFrame:
     """The model's top classes as the (rank, atc_description) frame the features use."""
     return spark.createDataFrame([(i + 1, c) for i, c in enumerate(model.top_classes)],
                                  "rank int, atc_description string")
+
+
+def _scaling_stats_sql() -> str:
+    from rxshortage.plans.features import TRAINING_SET_SQL
+    numeric = "\nUNION ALL ".join(
+        f"SELECT {i} AS position, '{name}' AS feature, avg(coalesce(CAST({name} AS DOUBLE), 0)) AS mean, "
+        f"stddev_pop(coalesce(CAST({name} AS DOUBLE), 0)) AS sd FROM t"
+        for i, name in enumerate(NUMERIC_FEATURES))
+    return f"""WITH t AS ({TRAINING_SET_SQL}),
+shares AS (SELECT class_bucket, CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM t) AS p FROM t GROUP BY class_bucket),
+rows AS ({numeric}
+UNION ALL SELECT {len(NUMERIC_FEATURES) - 1} + row_number() OVER (ORDER BY class_bucket),
+                 '{CLASS_PREFIX}' || class_bucket, p, sqrt(p * (1 - p)) FROM shares)
+SELECT CAST(position AS INTEGER) AS position, feature, mean, CASE WHEN sd = 0 THEN 1.0 ELSE sd END AS scale
+FROM rows"""
+
+
+# Reference SQL (DuckDB) of the scaling statistics, used by the tests.
+FEATURE_SCALING_STATS_SQL = _scaling_stats_sql()
