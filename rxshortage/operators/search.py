@@ -3,10 +3,9 @@
 Searches are Python regular expressions (the explorer's own dialect), matched with
 ``re.search`` and ``re.IGNORECASE``; a pattern that does not compile is invalid.
 Patterns and brands are both data, so matching is a predicate join. It runs as a
-grid: brands are hashed into ``brand_buckets`` and patterns into
-``pattern_buckets``; each grid cell receives its share of both through one cogroup,
-so every (pattern, brand) pair is tested exactly once, on one task, and only
-matching pairs leave the task.
+grid: brands are hashed into brand buckets and patterns into pattern buckets; each
+grid cell receives its share of both through one cogroup, so every (pattern, brand)
+pair is tested exactly once, on one task, and only matching pairs leave the task.
 """
 
 from __future__ import annotations
@@ -54,20 +53,25 @@ def _match_cell(patterns: pd.DataFrame, brands: pd.DataFrame) -> pd.DataFrame:
                          "brand": pd.Series(rows_b, dtype="string")})
 
 
-def match_brands(patterns: DataFrame, brands: DataFrame, brand_buckets: int = 16,
-                 pattern_buckets: int = 4) -> DataFrame:
+def match_brands(patterns: DataFrame, brands: DataFrame, cell_side: int = 2000,
+                 brand_buckets: int | None = None, pattern_buckets: int | None = None) -> DataFrame:
     """(pattern, brand) for every distinct valid pattern and non-null brand that matches.
 
     ``patterns`` has a ``pattern`` column, ``brands`` a ``brand`` column; both are
-    reduced to distinct values first.
+    reduced to distinct values first. Unless given, the grid has about
+    ``count / cell_side`` buckets per side, so a cell tests at most about
+    ``cell_side`` squared pairs whatever the input size; each pattern is copied to
+    every brand bucket and each brand to every pattern bucket.
     """
     pats = patterns.select("pattern").where(F.col("pattern").isNotNull()
                                             & (F.col("pattern") != "")).distinct()
     names = brands.select("brand").where(F.col("brand").isNotNull()).distinct()
+    if brand_buckets is None:
+        brand_buckets = max(1, -(-names.count() // cell_side))
+    if pattern_buckets is None:
+        pattern_buckets = max(1, -(-pats.count() // cell_side))
     pats = pats.withColumn("_pb", F.pmod(F.xxhash64("pattern"), F.lit(pattern_buckets)))
     names = names.withColumn("_bb", F.pmod(F.xxhash64("brand"), F.lit(brand_buckets)))
-    # Each pattern goes to every brand bucket of its pattern row, each brand to every
-    # pattern bucket of its brand column: one grid cell per (pattern bucket, brand bucket).
     pats = pats.withColumn("_bb", F.explode(F.sequence(F.lit(0), F.lit(brand_buckets - 1))))
     names = names.withColumn("_pb", F.explode(F.sequence(F.lit(0), F.lit(pattern_buckets - 1))))
     cells_p = pats.select(F.col("_pb").cast("long").alias("_pb"), F.col("_bb").cast("long").alias("_bb"), "pattern")

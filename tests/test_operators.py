@@ -59,3 +59,25 @@ def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
         .select("d", "c", "b", "a", "id")
     write_csv(swapped, str(tmp_path / "swapped"))
     assert sorted(read_csv(spark, str(tmp_path / "swapped"), df.schema).collect()) == sorted(df.collect())
+
+
+def test_regex_grid_tests_every_pair_once(spark):
+    import re
+
+    from rxshortage.operators.search import match_brands
+    # Made-up brand names and searches, a few of them invalid patterns.
+    brands = [f"BRAND{i} {'ZO' if i % 3 else 'mo'}{i % 7}" for i in range(300)] + [None]
+    texts = ["zo1", "^BRAND1", "mo[0-3]$", "(", "[ab", "5 ", "d2", "*x", ""]
+    got = match_brands(spark.createDataFrame([(t,) for t in texts], "pattern string"),
+                       spark.createDataFrame([(b,) for b in brands], "brand string"),
+                       brand_buckets=7, pattern_buckets=3).collect()
+    want = set()
+    for t in texts:
+        try:
+            rx = re.compile(t, re.IGNORECASE) if t else None
+        except re.error:
+            continue
+        for b in set(brands):
+            if rx is not None and b is not None and rx.search(b):
+                want.add((t, b))
+    assert sorted((r.pattern, r.brand) for r in got) == sorted(want)
