@@ -9,7 +9,6 @@ under a fresh folder below the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rxshortage import schemas
 from rxshortage.plans import (approx, catalogue, combined, evaluation, explorer, features, files,

@@ -19,17 +19,6 @@ COMBINED_COLUMNS = [
 ]
 
 
-def parsed_reports(current: DataFrame) -> DataFrame:
-    """Current reports with parsed type, reason and the normalised DIN key.
-
-    Cells are parsed before the catalogue join, on the report's own task.
-    """
-    return (current
-            .withColumn("report_type", literal_field("type", "label"))
-            .withColumn("shortage_reason_label", literal_field("shortage_reason", "en_reason"))
-            .withColumn("din", normalize_din("din")))
-
-
 def enrich_reports(labelled: DataFrame, products: DataFrame, ingredients: DataFrame,
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Adds catalogue class, primary ingredient and manufacturer count to reports.

@@ -101,3 +101,38 @@ def test_format_percent(spark):
     df = spark.createDataFrame([(42.45, 3), (None, 0), (70.0, 1)], "v double, n long")
     got = [r.t for r in df.select(format_percent("v", "n").alias("t")).collect()]
     assert got == ["42.4%", "—", "70.0%"]
+
+
+def _random_literal(rnd, depth=0):
+    """A made-up Python value with awkward strings, nested up to two levels."""
+    alphabet = ["a", "Z", " ", "'", '"', "\\", "é", " ", ",", "}", "{", ":", "\n", "None", "0"]
+    kind = rnd.randrange(7 if depth < 2 else 5)
+    if kind == 0:
+        return "".join(rnd.choice(alphabet) for _ in range(rnd.randrange(12)))
+    if kind == 1:
+        return rnd.choice([None, True, False])
+    if kind == 2:
+        return rnd.randrange(-50, 50)
+    if kind == 3:
+        return rnd.choice(["shortage", "discontinuance", "Shortage", ""])
+    if kind == 4:
+        return rnd.random()
+    if kind == 5:
+        return [_random_literal(rnd, depth + 1) for _ in range(rnd.randrange(3))]
+    return {rnd.choice(["label", "en_reason", "x", "fr_label"]): _random_literal(rnd, depth + 1)
+            for _ in range(rnd.randrange(4))}
+
+
+def test_literal_field_matches_python_on_random_dicts(spark):
+    import random
+    rnd = random.Random(11)
+    cells = []
+    for _ in range(1500):
+        value = {k: _random_literal(rnd) for k in rnd.sample(["id", "label", "en_reason", "fr_label"], 3)}
+        cells.append(repr(value))
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    got = df.select("c", literal_field("c", "label").alias("label"),
+                    literal_field("c", "en_reason").alias("reason")).collect()
+    bad = [r.c for r in got
+           if r.label != _python_field(r.c, "label") or r.reason != _python_field(r.c, "en_reason")]
+    assert not bad, bad[:3]
