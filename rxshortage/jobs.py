@@ -8,6 +8,8 @@ under a fresh folder below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxshortage import schemas
@@ -21,11 +23,14 @@ from rxshortage.sources.tables import Tables
 
 
 def materializer(spark: SparkSession):
-    """Writes a frame to the shared checkpoint folder and cuts its lineage there."""
-    checkpoint_root(spark)
+    """Writes a frame as a Parquet table below the shared checkpoint folder and reads
+    it back, cutting its lineage. Later passes read only the columns they use."""
+    root = checkpoint_root(spark)
 
     def materialize(df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True)
+        path = f"{root}/tables/{uuid.uuid4().hex}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
     return materialize
 
 
