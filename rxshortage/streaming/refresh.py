@@ -26,8 +26,8 @@ from rxshortage.plans import model as m
 from rxshortage.plans.combined import enrich_reports, with_start_date
 from rxshortage.operators.ranking import global_rank
 from rxshortage.plans.features import drug_features
-from rxshortage.streaming.sinks import (read_landed, read_stream, read_upserts, start_landing,
-                                        start_upserts)
+from rxshortage.streaming.sinks import (is_dir, read_landed, read_stream, read_upserts,
+                                        start_landing, start_upserts)
 
 # Task code of this module travels with the job, so workers need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,19 +71,73 @@ def stream_report_pages(spark: SparkSession, pages_path: str, folder: str,
     return landed_reports(spark, f"{folder}/upserts")
 
 
+_ID = StructType([StructField("id", LongType())])
+
+
+def _page_partials(pages: DataFrame) -> DataFrame:
+    """Decomposable audit counters of a set of pages (sums, maxima, minima)."""
+    size = F.coalesce(F.array_size("data"), F.lit(0))
+    missing = (F.col("total").isNull() | F.col("limit").isNull()
+               | F.col("total_pages").isNull() | F.col("remaining").isNull())
+    return pages.agg(
+        F.count(F.lit(1)).alias("pages"), F.coalesce(F.sum(size), F.lit(0)).alias("records"),
+        F.max("total").alias("total"), F.max("total_pages").alias("total_pages"),
+        F.min("remaining").alias("remaining"), F.count_if(size == 0).alias("empty_pages"),
+        F.count_if(missing).alias("pages_missing_counters"))
+
+
+def _audit_from_partials(partials: DataFrame, distinct_ids: int) -> DataFrame:
+    one = partials.agg(
+        F.sum("pages").alias("pages"), F.sum("records").alias("records"),
+        F.coalesce(F.max("total"), F.lit(0)).alias("declared_total"),
+        F.coalesce(F.max("total_pages"), F.lit(1)).alias("declared_pages"),
+        F.coalesce(F.min("remaining"), F.lit(0)).alias("min_remaining"),
+        F.sum("empty_pages").alias("empty_pages"), F.sum("pages_missing_counters").alias("missing"))
+    ids = F.lit(distinct_ids).cast("bigint")
+    return one.select(
+        F.coalesce(F.col("pages"), F.lit(0)).cast("bigint").alias("pages"),
+        F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"), ids.alias("distinct_ids"),
+        F.col("declared_total").cast("bigint"), F.col("declared_pages").cast("bigint"),
+        F.col("min_remaining").cast("bigint"), (F.col("declared_total") - ids).cast("bigint").alias("shortfall"),
+        F.coalesce(F.col("empty_pages"), F.lit(0)).cast("bigint").alias("empty_pages"),
+        F.coalesce(F.col("missing"), F.lit(0)).cast("bigint").alias("pages_missing_counters"),
+        (F.coalesce(F.col("records"), F.lit(0)) - ids).cast("bigint").alias("repeated_records"))
+
+
 def stream_page_audit(spark: SparkSession, pages_path: str, folder: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lands each new page once and refreshes the download audit after every batch."""
-    stream = read_stream(spark, pages_path, schemas.REPORT_PAGES, max_files_per_trigger)
-    fresh = stream.dropDuplicates(["page_file"])
-    landed = f"{folder}/pages"
+    """Keeps the download audit current while pages land, at the cost of each batch.
+
+    Pages are de-duplicated by ``page_file`` in the state store. Each micro-batch
+    adds one row of decomposable counters (written per batch id, so replays
+    overwrite it); record ids are de-duplicated by a second stream into a file sink.
+    After every batch the audit is rebuilt from the counter rows and the ids landed
+    so far and written to ``<folder>/audit``; the returned audit is rebuilt once all
+    input has been read.
+    """
+    def fresh_pages() -> DataFrame:
+        stream = read_stream(spark, pages_path, schemas.REPORT_PAGES, max_files_per_trigger)
+        return stream.dropDuplicates(["page_file"])
+
+    ids = fresh_pages().select(F.explode("data.id").alias("id")).dropDuplicates(["id"])
+    partials = f"{folder}/partials"
 
-    def refresh_audit(batch_id: int) -> None:
-        all_pages = spark.read.schema(schemas.REPORT_PAGES).parquet(landed)
-        page_plans.audit_report_pages(all_pages).write.mode("overwrite").parquet(f"{folder}/audit")
+    def write_partials(batch: DataFrame, batch_id: int) -> None:
+        _page_partials(batch).write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}")
+        distinct_ids = read_landed(spark, f"{folder}/ids", _ID).count()
+        _audit_from_partials(spark.read.parquet(partials), distinct_ids) \
+            .write.mode("overwrite").parquet(f"{folder}/audit")
 
-    start_upserts(fresh, landed, f"{folder}/checkpoint", after_batch=refresh_audit).awaitTermination()
-    return spark.read.parquet(f"{folder}/audit")
+    queries = [
+        start_landing(ids, f"{folder}/ids", f"{folder}/checkpoint-ids"),
+        fresh_pages().writeStream.foreachBatch(write_partials)
+        .option("checkpointLocation", f"{folder}/checkpoint-pages").trigger(availableNow=True).start(),
+    ]
+    for q in queries:
+        q.awaitTermination()
+    counters = (spark.read.parquet(partials) if is_dir(spark, partials)
+                else _page_partials(spark.createDataFrame([], schemas.REPORT_PAGES)))
+    return _audit_from_partials(counters, read_landed(spark, f"{folder}/ids", _ID).count())
 
 
 _MONTH_STATE = StructType([

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from rxshortage.operators.latest import latest_per_key
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -33,7 +33,7 @@ def read_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder, or a single Parquet file, as a stream of rows."""
     source = path.rstrip("/")
-    if not _is_dir(spark, source):
+    if not is_dir(spark, source):
         # A one-character class turns the file name into a glob that matches only it.
         head, name = source.rsplit("/", 1)
         source = f"{head}/[{name[0]}]{name[1:]}"
@@ -60,7 +60,7 @@ def start_upserts(updates: DataFrame, path: str, checkpoint: str,
 
 def read_upserts(spark: SparkSession, path: str, key: str, schema: StructType) -> DataFrame:
     """The current table of an upsert sink: each key's row from its latest batch."""
-    if not _is_dir(spark, path):
+    if not is_dir(spark, path):
         return spark.createDataFrame([], schema)
     landed = spark.read.parquet(path)
     columns = [f.name for f in schema.fields if f.name != key]
@@ -81,6 +81,6 @@ def start_landing(rows: DataFrame, path: str, checkpoint: str,
 
 def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows committed to a file sink (an empty table before the first commit)."""
-    if not _is_dir(spark, f"{path}/_spark_metadata"):
+    if not is_dir(spark, f"{path}/_spark_metadata"):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
