@@ -245,19 +245,28 @@ def stream_first_report_alerts(spark: SparkSession, reports_path: str, folder: s
 
 def stream_rescore_drugs(spark: SparkSession, pages_path: str, reports: DataFrame,
                          products: DataFrame, ingredients: DataFrame, model_path: str,
-                         folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                         folder: str, max_files_per_trigger: int | None = None,
+                         rescore_every: int = 1) -> DataFrame:
     """Keeps every drug's score current as refresh pages land, with a saved model.
 
-    After each micro-batch the landed refresh is merged into the export (later
-    ``updated_date`` wins), features are rebuilt over the merged reports with the
-    model's top classes, and the score table is rewritten. Nothing is refitted.
+    After every ``rescore_every``-th micro-batch (and once all input is read) the
+    landed refresh is merged into the export (later ``updated_date`` wins), features
+    are rebuilt over the merged reports with the model's top classes, and the score
+    table is rewritten. Features depend on medians and the latest date over all
+    drugs, so a rescore covers every drug; ``rescore_every`` bounds how often that
+    full pass runs. Nothing is refitted.
     """
     model = m.load_model(spark, model_path)
     top = m.top_classes_frame(spark, model)
     export = page_plans.parsed_export(reports)
     upserts = f"{folder}/upserts"
 
-    def rescore(batch_id: int) -> None:
+    current = {"scored": False}
+
+    def rescore(batch_id: int | None) -> None:
+        if batch_id is not None and (batch_id + 1) % rescore_every:
+            current["scored"] = False
+            return
         merged = page_plans.merge_report_refresh(export, landed_reports(spark, upserts))
         facts = with_start_date(enrich_reports(merged.drop("updated_date", "source"),
                                                products, ingredients))
@@ -265,10 +274,13 @@ def stream_rescore_drugs(spark: SparkSession, pages_path: str, reports: DataFram
         ranked = global_rank(scored.select("din", "risk_score"),
                                [F.desc("risk_score"), F.asc("din")], "rank")
         ranked.write.mode("overwrite").parquet(f"{folder}/scores")
+        current["scored"] = True
 
     stream = read_stream(spark, pages_path, schemas.REPORT_PAGES, max_files_per_trigger)
     start_upserts(_latest_updates(stream), upserts, f"{folder}/checkpoint",
                   after_batch=rescore).awaitTermination()
+    if not current["scored"]:
+        rescore(None)
     return spark.read.parquet(f"{folder}/scores")
 
 
