@@ -74,3 +74,36 @@ def test_first_report_alerts_restart(spark, data_root, tmp_path):
     assert ok, msg
     alerts = spark.read.schema("din long, id long").parquet(f"{folder}/alerts")
     assert alerts.count() == alerts.select("din").distinct().count()
+
+
+def test_rescore_stream_equals_batch_scores_over_merged_reports(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from rxshortage import jobs
+    from rxshortage.plans import model as m
+    from rxshortage.plans.combined import enrich_reports, with_start_date
+    from rxshortage.plans.features import drug_features
+    from rxshortage.sources.tables import Tables
+
+    base = f"{data_root}/sf0.001"
+    t = Tables(spark, base)
+    _, _, _, model, _ = jobs._trained(spark, base)
+    model_path = str(tmp_path / "model")
+    m.save_model(model, model_path, spark)
+    table = pq.read_table(f"{base}/report_pages.parquet")
+    source = str(tmp_path / "src")
+    _split(table, source, table.num_rows)
+    streamed = refresh.stream_rescore_drugs(spark, source, t.reports, t.products, t.ingredients,
+                                            model_path, str(tmp_path / "out"), max_files_per_trigger=1,
+                                            rescore_every=2)
+    merged = page_plans.merge_report_refresh(page_plans.parsed_export(t.reports),
+                                             page_plans.ingest_report_pages(t.pages))
+    facts = with_start_date(enrich_reports(merged.drop("updated_date", "source"), t.products, t.ingredients))
+    loaded = m.load_model(spark, model_path)
+    batch = m.score_drugs(drug_features(facts, m.top_classes_frame(spark, loaded)), loaded)
+    want = {r.din: r.risk_score for r in batch.select("din", "risk_score").collect()}
+    got = {r.din: r.risk_score for r in streamed.collect()}
+    assert got == want
+    ranks = [r.din for r in streamed.orderBy("rank").collect()]
+    assert ranks == [d for d, _ in sorted(want.items(), key=lambda kv: (-kv[1], kv[0]))]
+    assert streamed.agg(F.max("rank")).first()[0] == len(want)
