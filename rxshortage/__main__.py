@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from rxshortage import jobs
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.job and args.base_dir and args.output) or args.job not in table:
         parser.error("give a known job, the input folder and an output path")
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session(args.master) if args.master else build_session()
     result = table[args.job](spark, args.base_dir)
     writer = result.write.mode("overwrite")

@@ -17,6 +17,7 @@ from rxshortage.plans import (approx, catalogue, combined, evaluation, explorer,
                               insights, pages, parity, reports)
 from rxshortage.plans import model as m
 from rxshortage.sources import csv_files
+from rxshortage.sources.writes import write_parquet
 from rxshortage.streaming import refresh
 from rxshortage.session import checkpoint_root, run_folder
 from rxshortage.sources.tables import Tables
@@ -71,8 +72,8 @@ def quarantine_bad_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     folder = run_folder(spark, "quarantine")
     bad = reports.quarantine_bad_reports(t.reports)
-    bad.write.mode("overwrite").parquet(f"{folder}/quarantined")
-    reports.clean_reports(t.reports).write.mode("overwrite").parquet(f"{folder}/clean")
+    write_parquet(bad, f"{folder}/quarantined", "quarantined reports")
+    write_parquet(reports.clean_reports(t.reports), f"{folder}/clean", "clean reports")
     return spark.read.parquet(f"{folder}/quarantined")
 
 
@@ -101,11 +102,11 @@ def ingest_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     folder = run_folder(spark, "catalogue")
     products = catalogue.ingest_catalogue(t.products, t.ingredients)
-    products.write.mode("overwrite").parquet(f"{folder}/products")
-    t.ingredients.join(t.products.select("drug_code"), "drug_code", "left_semi") \
-        .write.mode("overwrite").parquet(f"{folder}/ingredients")
-    catalogue.orphan_ingredients(t.ingredients, t.products) \
-        .write.mode("overwrite").parquet(f"{folder}/orphan_ingredients")
+    write_parquet(products, f"{folder}/products", "catalogue products")
+    write_parquet(t.ingredients.join(t.products.select("drug_code"), "drug_code", "left_semi"),
+                  f"{folder}/ingredients", "ingredient lines")
+    write_parquet(catalogue.orphan_ingredients(t.ingredients, t.products),
+                  f"{folder}/orphan_ingredients", "orphan ingredient lines")
     return spark.read.parquet(f"{folder}/products")
 
 
@@ -126,8 +127,7 @@ def combined_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """The enriched report table, written and read back."""
     t = Tables(spark, base_dir)
     folder = run_folder(spark, "combined")
-    combined.combined_dataset(t.reports, t.products, t.ingredients) \
-        .write.mode("overwrite").parquet(folder)
+    write_parquet(combined.combined_dataset(t.reports, t.products, t.ingredients), folder, "combined reports")
     return spark.read.parquet(folder)
 
 
@@ -226,9 +226,8 @@ def risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scoring = features.drug_features(facts, top, materialize)
     table = m.risk_scores(scoring, model, materialize)
     folder = run_folder(spark, "risk-scores")
-    table.write.mode("overwrite").parquet(folder)
-    out = spark.read.parquet(folder)
-    return out
+    write_parquet(table, folder, "drug scores")
+    return spark.read.parquet(folder)
 
 
 def model_save_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -310,7 +309,7 @@ def answer_explorer_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     answers = explorer.answer_explorer_requests(t.requests, _scores(spark, base_dir))
     folder = run_folder(spark, "explorer-answers")
-    answers.write.mode("overwrite").parquet(folder)
+    write_parquet(answers, folder, "explorer answers")
     return spark.read.parquet(folder)
 
 
@@ -414,8 +413,8 @@ def ingest_report_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lands the refresh: writes the landed report table and the page audit."""
     t = Tables(spark, base_dir)
     folder = run_folder(spark, "landed-reports")
-    pages.ingest_report_pages(t.pages).write.mode("overwrite").parquet(f"{folder}/reports")
-    pages.audit_report_pages(t.pages).write.mode("overwrite").parquet(f"{folder}/audit")
+    write_parquet(pages.ingest_report_pages(t.pages), f"{folder}/reports", "landed reports")
+    write_parquet(pages.audit_report_pages(t.pages), f"{folder}/audit", "page audit")
     return spark.read.parquet(f"{folder}/reports")
 
 
@@ -424,7 +423,7 @@ def merge_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     merged = pages.merge_report_refresh(pages.parsed_export(t.reports), pages.ingest_report_pages(t.pages))
     folder = run_folder(spark, "merged-reports")
-    merged.write.mode("overwrite").parquet(folder)
+    write_parquet(merged, folder, "merged reports")
     return spark.read.parquet(folder)
 
 
