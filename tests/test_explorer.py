@@ -93,3 +93,10 @@ def test_search_quality_outcomes(frames):
     assert got[""] == ("empty", None)
     assert got["qqq"] == ("no_match", 0)
     assert got["zol"] == ("match", 3)
+
+
+def test_literal_search_escapes_pattern_syntax(spark, frames):
+    scores, _ = frames
+    as_regex = explorer.filter_scores(spark, scores, search="zo.*5").count()
+    literal = explorer.filter_scores(spark, scores, search="zo.*5", regex=False).count()
+    assert (as_regex, literal) == (2, 0)
