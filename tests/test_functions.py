@@ -136,3 +136,42 @@ def test_literal_field_matches_python_on_random_dicts(spark):
     bad = [r.c for r in got
            if r.label != _python_field(r.c, "label") or r.reason != _python_field(r.c, "en_reason")]
     assert not bad, bad[:3]
+
+
+def _python_din(text):
+    """Exact rule in integer arithmetic: digits times ten to the exponent, if whole."""
+    import re as _re
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\f\v\u00a0")
+    m = _re.fullmatch(r"([+-]?)([0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE]([+-]?[0-9]+))?", t)
+    if not m:
+        return None
+    sign = -1 if m.group(1) == "-" else 1
+    int_part, _, frac = m.group(2).partition(".")
+    mantissa = int((int_part + frac) or "0")
+    scale = len(frac) - int(m.group(3) or 0)
+    if mantissa == 0:
+        return 0
+    if scale > 0:
+        if scale > 400 or mantissa % (10 ** scale):
+            return None
+        value = mantissa // (10 ** scale)
+    else:
+        if -scale > 40:
+            return None
+        value = mantissa * 10 ** (-scale)
+    value *= sign
+    return value if -(2 ** 63) <= value < 2 ** 63 else None
+
+
+def test_normalize_din_matches_python_on_random_texts(spark):
+    import random
+    rnd = random.Random(5)
+    parts = ["0", "1", "9", "12", "0100", ".", ".0", ".5", "e3", "E-2", "e+1", "+", "-", " ", " ",
+             "d", "NaN", "inf", "1012345", "00", "9223372036854775807", "9223372036854775808"]
+    texts = ["".join(rnd.choice(parts) for _ in range(rnd.randrange(1, 5))) for _ in range(3000)]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    bad = [(r.d, r.n) for r in df.select("d", normalize_din("d").alias("n")).collect()
+           if r.n != _python_din(r.d)]
+    assert not bad, bad[:5]
