@@ -175,3 +175,43 @@ def test_normalize_din_matches_python_on_random_texts(spark):
     bad = [(r.d, r.n) for r in df.select("d", normalize_din("d").alias("n")).collect()
            if r.n != _python_din(r.d)]
     assert not bad, bad[:5]
+
+
+def _python_instant_micros(text):
+    """The stated rule with Python's datetime: date, optional time and offset, UTC."""
+    import re as _re
+    if text is None:
+        return None
+    t = text.strip(" ")
+    m = _re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?"
+                      r"(Z|[+-]\d{2}:\d{2})?)?", t)
+    if not m:
+        return None
+    y, mo, d, hh, mm, ss, frac, off = m.groups()
+    try:
+        tz = dt.timezone.utc
+        if off and off != "Z":
+            hours, minutes = int(off[1:3]), int(off[4:6])
+            delta = dt.timedelta(hours=hours, minutes=minutes)
+            tz = dt.timezone(delta if off[0] == "+" else -delta)
+        value = dt.datetime(int(y), int(mo), int(d), int(hh or 0), int(mm or 0), int(ss or 0),
+                            int((frac or "0")[:6].ljust(6, "0")), tzinfo=tz)
+    except ValueError:
+        return None
+    return (value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def test_parse_instant_matches_python_on_random_texts(spark):
+    import random
+    rnd = random.Random(9)
+    dates = ["2024-01-01", "2024-02-29", "2023-02-29", "2024-02-30", "2023-13-01", "2023-00-10",
+             "2021-04-31", "1999-12-31", "2024-1-01"]
+    times = ["", "T10:00", " 10:00", "T23:59:59", "T24:00:00", "T12:60:00", "T12:00:60", "T00:00:00.5",
+             "T00:00:00.123456789", "T10", "T1:00"]
+    offsets = ["", "Z", "+05:30", "-04:00", "+14:00", "-00:00", "+5:00", "z"]
+    texts = [rnd.choice(dates) + rnd.choice(times) + rnd.choice(offsets) for _ in range(2000)]
+    texts += [" " + x + " " for x in texts[:50]] + ["2021", "10:00:00", "unknown", ""]
+    df = spark.createDataFrame([(x,) for x in texts], "t string")
+    got = df.select("t", F.unix_micros(parse_instant("t")).alias("u")).collect()
+    bad = [(r.t, r.u, _python_instant_micros(r.t)) for r in got if r.u != _python_instant_micros(r.t)]
+    assert not bad, bad[:5]
