@@ -235,7 +235,8 @@ def model_save_load(spark: SparkSession, base_dir: str) -> DataFrame:
     facts, top, _, model, _ = _trained(spark, base_dir)
     path = run_folder(spark, "risk-model")
     m.save_model(model, path, spark)
-    loaded = m.load_model(spark, path)
+    # A separate session (own SQL settings and temporary views) reads the stored model.
+    loaded = m.load_model(spark.newSession(), path)
     scoring = features.drug_features(facts, m.top_classes_frame(spark, loaded))
     return m.score_drugs(scoring, loaded).select("din", "risk_score")
 

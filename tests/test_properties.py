@@ -43,3 +43,14 @@ def test_future_reports_never_change_training_features(spark, small_dir):
     b = features.training_set(edited).select(*cols)
     ok, msg = same_rows(rows_of_spark(a), rows_of_spark(b))
     assert ok, msg
+
+
+def test_merging_the_same_refresh_again_changes_nothing(spark, small_dir):
+    from rxshortage.plans import pages
+    t = Tables(spark, small_dir)
+    refresh = pages.ingest_report_pages(t.pages)
+    once = pages.merge_report_refresh(pages.parsed_export(t.reports), refresh)
+    twice = pages.merge_report_refresh(once.drop("source"), refresh)
+    ok, msg = same_rows(rows_of_spark(once), rows_of_spark(twice))
+    assert ok, msg
+    assert once.count() == once.select("id").distinct().count()
