@@ -35,13 +35,20 @@ def materializer(spark: SparkSession):
     return materialize
 
 
-def _facts(t: Tables) -> DataFrame:
-    """Enriched current reports with their start date."""
-    return combined.with_start_date(combined.combined_dataset(t.reports, t.products, t.ingredients))
+# Report columns the feature and model jobs read; the long reason cells are not among them.
+FEATURE_INPUTS = ["en_drug_brand_name", "atc_description", "type", "actual_start_date",
+                  "anticipated_start_date", "resolved", "tier_3"]
+START_INPUTS = ["actual_start_date", "anticipated_start_date"]
+
+
+def _facts(t: Tables, columns: list[str] | None = FEATURE_INPUTS) -> DataFrame:
+    """Enriched current reports with their start date, carrying ``columns`` of the report."""
+    return combined.with_start_date(
+        combined.combined_dataset(t.reports, t.products, t.ingredients, columns))
 
 
 def _starts(t: Tables) -> DataFrame:
-    return reports.report_start_dates(reports.current_reports(t.reports))
+    return reports.report_start_dates(reports.current_reports(t.reports, START_INPUTS))
 
 
 # Report cleaning -------------------------------------------------------------------
@@ -140,7 +147,7 @@ def combined_dataset_null_key_parity(spark: SparkSession, base_dir: str) -> Data
 def unmatched_report_dins(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report DINs missing from the catalogue, with report and shortage counts."""
     t = Tables(spark, base_dir)
-    comb = combined.combined_dataset(t.reports, t.products, t.ingredients)
+    comb = combined.combined_dataset(t.reports, t.products, t.ingredients, ["type", "en_drug_brand_name"])
     return combined.unmatched_report_dins(comb, catalogue.drug_dimension(t.products, t.ingredients))
 
 
@@ -322,18 +329,18 @@ def search_request_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Analyses ---------------------------------------------------------------------------------
 
-def _combined(t: Tables) -> DataFrame:
-    return combined.combined_dataset(t.reports, t.products, t.ingredients)
+def _combined(t: Tables, columns: list[str] | None = None) -> DataFrame:
+    return combined.combined_dataset(t.reports, t.products, t.ingredients, columns)
 
 
 def repeat_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of drugs with a shortage report that had more than one."""
-    return insights.repeat_rate(_combined(Tables(spark, base_dir)))
+    return insights.repeat_rate(_combined(Tables(spark, base_dir), ["type"]))
 
 
 def reports_by_manufacturer_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shortage reports per manufacturer-count band of the primary ingredient."""
-    return insights.reports_by_manufacturer_band(spark, _combined(Tables(spark, base_dir)))
+    return insights.reports_by_manufacturer_band(spark, _combined(Tables(spark, base_dir), ["type"]))
 
 
 def seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -343,7 +350,7 @@ def seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def class_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class shares of shortage reports against shares of reported drugs."""
-    return insights.class_share(_combined(Tables(spark, base_dir)))
+    return insights.class_share(_combined(Tables(spark, base_dir), ["type", "atc_description"]))
 
 
 def reports_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -358,19 +365,20 @@ def monthly_report_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reason_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dated reports per year, type and shortage reason."""
-    return insights.reason_breakdown(_facts(Tables(spark, base_dir)))
+    return insights.reason_breakdown(_facts(Tables(spark, base_dir), FEATURE_INPUTS + ["shortage_reason"]))
 
 
 def company_report_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per reporting company: report counts by type, tier 3, drugs and share."""
-    return insights.company_report_counts(_combined(Tables(spark, base_dir)))
+    return insights.company_report_counts(
+        _combined(Tables(spark, base_dir), ["company_name", "type", "tier_3"]))
 
 
 def ingredient_shortage_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per primary ingredient: shortage reports, drugs and manufacturer count."""
     t = Tables(spark, base_dir)
     return insights.ingredient_shortage_exposure(
-        _combined(t), catalogue.manufacturer_counts(t.ingredients, t.products))
+        _combined(t, ["type"]), catalogue.manufacturer_counts(t.ingredients, t.products))
 
 
 def shortage_recurrence_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -380,7 +388,7 @@ def shortage_recurrence_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tier3_share_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per class, the share of flagged reports that are tier 3."""
-    return insights.tier3_share_by_class(_combined(Tables(spark, base_dir)))
+    return insights.tier3_share_by_class(_combined(Tables(spark, base_dir), ["atc_description", "tier_3"]))
 
 
 def label_rate_by_history_band(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -486,7 +494,7 @@ def approx_auc_binned(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_ingredients(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty primary ingredients with the most shortage reports."""
-    return approx.approx_top_ingredients(_combined(Tables(spark, base_dir)))
+    return approx.approx_top_ingredients(_combined(Tables(spark, base_dir), ["type"]))
 
 
 def approx_feature_medians(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,15 +33,23 @@ def enrich_reports(labelled: DataFrame, products: DataFrame, ingredients: DataFr
     keyed = labelled.withColumn("din", normalize_din("din"))
     dim = drug_dimension(products, ingredients).withColumnRenamed("class_name", "drug_class")
     out = keyed.join(dim.drop("drug_code"), "din", "left")
-    return out.select(*COMBINED_COLUMNS, *keep)
+    return out.select(*[c for c in COMBINED_COLUMNS if c in out.columns], *keep)
 
 
-def combined_dataset(reports: DataFrame, products: DataFrame, ingredients: DataFrame) -> DataFrame:
-    """Each current report with parsed cells and its catalogue class and ingredient."""
-    current = current_reports(reports)
-    labelled = (current
-                .withColumn("report_type", literal_field("type", "label"))
-                .withColumn("shortage_reason_label", literal_field("shortage_reason", "en_reason")))
+def combined_dataset(reports: DataFrame, products: DataFrame, ingredients: DataFrame,
+                     columns: list[str] | None = None) -> DataFrame:
+    """Each current report with parsed cells and its catalogue class and ingredient.
+
+    ``columns`` names the report columns a job needs (``type`` and
+    ``shortage_reason`` stand for their parsed labels); by default all of them.
+    """
+    current = current_reports(reports, None if columns is None else ["din", *columns])
+    labelled = current
+    if "type" in current.columns:
+        labelled = labelled.withColumn("report_type", literal_field("type", "label"))
+    if "shortage_reason" in current.columns:
+        labelled = labelled.withColumn("shortage_reason_label",
+                                       literal_field("shortage_reason", "en_reason"))
     return enrich_reports(labelled, products, ingredients)
 
 

@@ -10,16 +10,34 @@ from rxshortage.operators.latest import latest_per_key
 from rxshortage.schemas import REPORT_COLUMNS
 
 
-def current_reports(reports: DataFrame) -> DataFrame:
+# Order in which versions with the same instant are compared: small, widely used columns
+# first, the long reason text last. A job carries the shortest prefix holding the columns
+# it needs, so it reads only those and still keeps the version a full read would keep.
+TIE_ORDER = [
+    "actual_start_date", "anticipated_start_date", "din", "type", "tier_3", "resolved",
+    "atc_description", "en_drug_brand_name", "company_name", "atc_number", "status",
+    "actual_end_date", "avoided", "updated_date", "shortage_reason",
+]
+
+
+def current_reports(reports: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per report id: the version with the latest ``updated_date``.
 
     Rows sharing an id are versions of one report (a page copied twice, or an older
     revision). The version is ``updated_date`` read as an instant; a null or
-    unreadable date ranks lowest. Every later report job reads this result.
+    unreadable date ranks lowest; versions with the same instant are ranked by their
+    values in ``TIE_ORDER``. Every later report job reads this result. ``columns``
+    names the report columns a job uses; only the prefix of ``TIE_ORDER`` that
+    covers them is carried (and read), which never changes the version kept: the
+    ranking is decided at the first differing column, and versions that agree on
+    the whole prefix give the job the same values.
     """
-    others = [c for c in REPORT_COLUMNS if c != "id"]
-    out = latest_per_key(reports, "id", parse_instant("updated_date"), others)
-    return out.select(*REPORT_COLUMNS)
+    if columns is None:
+        carried = TIE_ORDER
+    else:
+        carried = TIE_ORDER[:max(TIE_ORDER.index(c) for c in columns if c != "id") + 1]
+    out = latest_per_key(reports, "id", parse_instant("updated_date"), carried)
+    return out.select("id", *[c for c in REPORT_COLUMNS if c in carried])
 
 
 def parse_report_literals(current: DataFrame) -> DataFrame:

@@ -50,15 +50,16 @@ REPORT_COLUMNS = ("id, din, en_drug_brand_name, company_name, atc_number, atc_de
                   "status, shortage_reason, anticipated_start_date, actual_start_date, actual_end_date, "
                   "resolved, avoided, tier_3, updated_date")
 
+# Versions with the same instant are ranked by these columns, in this order.
+TIE_ORDER = ["actual_start_date", "anticipated_start_date", "din", "type", "tier_3", "resolved",
+             "atc_description", "en_drug_brand_name", "company_name", "atc_number", "status",
+             "actual_end_date", "avoided", "updated_date", "shortage_reason"]
+
 CURRENT_CTE = f"""current AS (
   SELECT {REPORT_COLUMNS} FROM (
     SELECT *, row_number() OVER (
       PARTITION BY id ORDER BY {instant('updated_date')} DESC NULLS LAST,
-      din DESC NULLS LAST, en_drug_brand_name DESC NULLS LAST, company_name DESC NULLS LAST,
-      atc_number DESC NULLS LAST, atc_description DESC NULLS LAST, type DESC NULLS LAST,
-      status DESC NULLS LAST, shortage_reason DESC NULLS LAST, anticipated_start_date DESC NULLS LAST,
-      actual_start_date DESC NULLS LAST, actual_end_date DESC NULLS LAST, resolved DESC NULLS LAST,
-      avoided DESC NULLS LAST, tier_3 DESC NULLS LAST, updated_date DESC NULLS LAST) AS rn
+      {", ".join(c + " DESC NULLS LAST" for c in TIE_ORDER)}) AS rn
     FROM shortage_reports) WHERE rn = 1)"""
 
 PRIMARY_CTE = """primary_ing AS (

@@ -26,6 +26,7 @@ from rxshortage.plans import model as m
 from rxshortage.plans.combined import enrich_reports, with_start_date
 from rxshortage.operators.ranking import global_rank
 from rxshortage.plans.features import drug_features
+from rxshortage.plans.reports import TIE_ORDER
 from rxshortage.streaming.sinks import (is_dir, read_landed, read_stream, read_upserts,
                                         start_landing, start_upserts)
 
@@ -221,8 +222,7 @@ def stream_first_report_alerts(spark: SparkSession, reports_path: str, folder: s
     vts = parse_instant("updated_date")
     # The same ordering as the batch job's latest version: newest instant, then values.
     best = version.groupBy("id").agg(F.max(F.struct(
-        vts.isNotNull().alias("_has"), vts.alias("_ts"),
-        *[F.col(c) for c in schemas.REPORT_COLUMNS if c != "id"])).alias("b"))
+        vts.isNotNull().alias("_has"), vts.alias("_ts"), *[F.col(c) for c in TIE_ORDER])).alias("b"))
     queries = [
         start_landing(alerts, f"{folder}/alerts", f"{folder}/checkpoint-alerts"),
         start_landing(pairs, f"{folder}/pairs", f"{folder}/checkpoint-pairs"),
