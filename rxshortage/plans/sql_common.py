@@ -24,11 +24,24 @@ def instant(col: str) -> str:
 
 
 def din_key(col: str) -> str:
-    """SQL for a DIN text as its whole-number key (null when not a whole number)."""
-    t = f"regexp_replace({col}, '^[\\s ]+|[\\s ]+$', '', 'g')"
-    d = f"TRY_CAST({t} AS DECIMAL(38,9))"
+    """SQL for a DIN text as its whole-number key (null when not a whole number).
+
+    Wholeness is decided exactly from the digits and the exponent.
+    """
+    t = f"regexp_replace({col}, '^[\\s\u00a0]+|[\\s\u00a0]+$', '', 'g')"
+    parts = r"'^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$'"
+
+    def g(i: int) -> str:
+        return f"regexp_extract({t}, {parts}, {i})"
+    frac = f"regexp_replace({g(2)}, '0+$', '')"
+    exp = f"(CASE WHEN {g(3)} = '' THEN 0 ELSE TRY_CAST({g(3)} AS INTEGER) END)"
+    trailing = f"(length({g(1)}) - length(regexp_replace({g(1)}, '0+$', '')))"
+    zero = f"(regexp_replace({g(1)}, '0', '', 'g') = '' AND {frac} = '')"
+    whole = (f"({zero} OR (CASE WHEN {exp} >= 0 THEN length({frac}) <= {exp} "
+             f"ELSE {frac} = '' AND {trailing} >= -{exp} END))")
+    value = f"(CASE WHEN {zero} THEN 0 ELSE TRY_CAST(TRY_CAST({t} AS DECIMAL(38,9)) AS BIGINT) END)"
     return (f"(CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
-            f"AND {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT) END)")
+            f"AND {whole} THEN {value} END)")
 
 
 def literal_label(col: str, key: str) -> str:
