@@ -13,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxshortage.llm import (byte_bpe, exact_dedup, mixing, pivot_search, quality, simhash, token_counts, toxicity)
+from rxshortage.llm import (byte_bpe, exact_dedup, html_text, mixing, pivot_search, quality, repeated_passages,
+                            simhash, token_counts, toxicity)
 from rxshortage.llm.tables import read
 
 
@@ -65,6 +66,19 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return pivot_search.top_k(vectors, F.col("vec_id") % 20 == 0)
 
 
+def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of every document once passages of earlier documents are removed."""
+    found = repeated_passages.remove_repeats(read(spark, base_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read(spark, base_dir, "pages"))
+
+
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which document stays of each group of identical texts."""
     return exact_dedup.exact_duplicates(read(spark, base_dir, "documents"))
