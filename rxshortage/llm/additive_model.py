@@ -34,21 +34,24 @@ def _steps(g: np.ndarray, h: np.ndarray, depth: int = 2) -> np.ndarray:
 
 
 def _pair_steps(g: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, float]:
-    """Values per cell of a tree that cuts one feature and then each side by the other, and its gain."""
+    """Values per cell of the best tree that cuts one feature and then each side by the
+    other, and how much it explains."""
     best = None
     for turned in (False, True):
         a, b = (g.T, h.T) if turned else (g, h)
-        cut, gain = _split(a.sum(axis=1), b.sum(axis=1))
-        cut = cut or len(a)
-        sides, total = [], gain
-        for rows in (slice(0, cut), slice(cut, len(a))):
-            if a[rows].size:
-                total += max(0.0, _split(a[rows].sum(axis=0), b[rows].sum(axis=0))[1])
-                sides.append(np.tile(_steps(a[rows].sum(axis=0), b[rows].sum(axis=0), 1), (len(a[rows]), 1)))
-        table = np.concatenate(sides)
-        if best is None or total > best[1]:
-            best = (table.T if turned else table, total)
-    return best
+        fit_ = lambda u, v: u ** 2 / (v + _SHRINK)
+        above = np.cumsum(a, axis=0), np.cumsum(b, axis=0)  # rows up to each cut
+        below = above[0][-1] - above[0], above[1][-1] - above[1]
+        worth = 0
+        for u, v in (above, below):
+            left, weight = np.cumsum(u, axis=1), np.cumsum(v, axis=1)
+            worth = worth + (fit_(left, weight) + fit_(left[:, -1:] - left, weight[:, -1:] - weight)).max(axis=1)
+        cut = int(worth.argmax()) + 1
+        if best is None or worth[cut - 1] > best[1]:
+            sides = [np.tile(_steps(a[rows].sum(axis=0), b[rows].sum(axis=0), 1), (len(a[rows]), 1))
+                     for rows in (slice(0, cut), slice(cut, len(a)))]
+            best = (np.concatenate(sides), float(worth[cut - 1]), turned)
+    return (best[0].T if best[2] else best[0]), best[1]
 
 
 @dataclass

@@ -18,9 +18,9 @@ from rxshortage.llm.byte_bpe import grouped
 from rxshortage.llm.suffix_sort import PrefixHashes, sort_groups
 from rxshortage.llm.tables import materialize
 
-_GRAM = 12  # bytes of an anchor
+_GRAM = 10  # bytes of an anchor
 _LONGEST = 48  # stretches of one fragment
-_CODEC = pa.Codec("zstd", compression_level=3)
+_CODEC = pa.Codec("zstd", compression_level=5)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -56,8 +56,13 @@ def _fragments(text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def _gather(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    ends = np.cumsum(sizes)
-    return text[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
+    """The stretches of ``text`` end to end, some at a time to keep the index arrays small."""
+    parts = [text[:0]]
+    for at in range(0, len(starts), 20_000):
+        size = sizes[at:at + 20_000]
+        ends = np.cumsum(size)
+        parts.append(text[np.arange(ends[-1]) + np.repeat(starts[at:at + 20_000] - ends + size, size)])
+    return np.concatenate(parts)
 
 
 def _pack(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, anchors: np.ndarray, text: np.ndarray) -> tuple[bytes, int]:
