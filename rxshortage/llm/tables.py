@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxshortage.session import run_folder
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` under ``base_dir``."""
+    """The Parquet table ``name`` under ``base_dir``.
+
+    Python workers started later also look for this library where the driver found it.
+    """
+    home = str(Path(__file__).resolve().parents[2])
+    known = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if home not in known.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [home, known]))
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
