@@ -12,10 +12,11 @@ dictionary and the field holds a string, so malformed text, lists, missing keys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One token: a single- or double-quoted string with backslash escapes, a word, a run
+# One token: a single- or double-quoted string with backslash escapes, a whole-number
+# dictionary key with its colon, a word, a run
 # of other characters, or a stray quote. Possessive quantifiers keep long cells from
 # exhausting the regex stack.
-_TOKEN = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|\w++|[^'"\w]++|['"]"""
+_TOKEN = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|\d++\s*+:|\w++|[^'"\w]++|['"]"""
 
 # An escape preceded by an even run of backslashes, so ``\\x41`` stays literal.
 _UNESCAPED = r"(?<!\\)((?:\\\\)*)"
@@ -39,6 +40,7 @@ def _json_token(tok: Column) -> Column:
             .when(tok.startswith("'") & quoted, _json_string(inner, "'"))
             .when(tok.startswith('"') & quoted & ~inner.contains("\\"), tok)
             .when(tok.startswith('"') & quoted, _json_string(inner, '"'))
+            .when(tok.endswith(":") & tok.rlike(r"^\d"), F.concat(F.lit('"'), F.rtrim(F.substring(tok, F.lit(1), n - 1)), F.lit('":')))
             .when(tok == "None", F.lit("null"))
             .when(tok == "True", F.lit("true"))
             .when(tok == "False", F.lit("false"))
@@ -60,7 +62,10 @@ def literal_field(cell: Column | str, key: str) -> Column:
     Only the one field is parsed, as a variant, so its JSON type can be checked: a
     number, list, dictionary or null under the key gives null.
     """
-    field = F.from_json(literal_as_json(cell), f"`{key}` variant")[key]
+    # Read as the only element of a list, so that text after the dictionary is an error.
+    whole = F.concat(F.lit("["), literal_as_json(cell), F.lit("]"))
+    field = F.transform(F.array(F.from_json(whole, f"array<struct<`{key}`: variant>>")),
+                        lambda found: F.when(F.size(found) == 1, found[0][key]))[0]
     # Token rewriting runs outside generated code, where a repeated subexpression would
     # be evaluated twice; binding the field once through a lambda avoids that.
     return F.transform(F.array(field), lambda v: F.when(

@@ -287,11 +287,23 @@ def _scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk_scores(spark, base_dir)
 
 
+def _drugs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The drugs that get a score, with their names and classes, without fitting a model."""
+    materialize = materializer(spark)
+    facts = materialize(_facts(Tables(spark, base_dir)))
+    return features.drug_features(facts, features.top_classes(facts), materialize)
+
+
 def risk_explorer(spark: SparkSession, base_dir: str) -> DataFrame:
     """The explorer's full result table with no filter set, sorted by risk."""
     return explorer.risk_explorer(spark, _scores(spark, base_dir))
 
 
+def risk_explorer_filtered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The explorer's result table for brands with an 'a' before an 'o', at 50 percent risk or more."""
+    return explorer.risk_explorer(spark, _scores(spark, base_dir), search="a.*o", min_risk=50)
+
+
 def explorer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline figures of the explorer with no filter set."""
     return explorer.explorer_summary(explorer.filter_scores(spark, _scores(spark, base_dir)))
@@ -304,7 +316,7 @@ def explorer_top_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """'All' and every therapeutic class of the scored drugs."""
-    return explorer.distinct_classes(_scores(spark, base_dir))
+    return explorer.distinct_classes(_drugs(spark, base_dir))
 
 
 def class_risk_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -324,7 +336,7 @@ def answer_explorer_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def search_request_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """How logged search texts behave: invalid, empty, no match or match."""
     t = Tables(spark, base_dir)
-    return explorer.search_request_quality(t.requests, _scores(spark, base_dir))
+    return explorer.search_request_quality(t.requests, _drugs(spark, base_dir))
 
 
 # Analyses ---------------------------------------------------------------------------------

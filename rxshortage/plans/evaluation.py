@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxshortage.operators.roc import exact_auc, ratio_columns, threshold_metrics
@@ -21,11 +21,14 @@ BACKTEST_YEARS = (2019, 2020, 2021, 2022, 2023, 2024)
 Materialize = Callable[[DataFrame], DataFrame]
 
 
+def _held_out() -> Column:
+    """Whether a drug is held out, by a hash of its DIN alone."""
+    return F.substring(F.md5(F.col("din").cast("string")), 1, 2) < F.lit(HOLDOUT_PREFIX)
+
+
 def holdout_split(training: DataFrame) -> DataFrame:
     """Marks about a fifth of training drugs 'holdout' by a hash of the DIN alone."""
-    digest = F.md5(F.col("din").cast("string"))
-    split = F.when(F.substring(digest, 1, 2) < F.lit(HOLDOUT_PREFIX), F.lit("holdout")).otherwise(F.lit("train"))
-    return training.select("din", "label", split.alias("split"))
+    return training.select("din", "label", F.when(_held_out(), "holdout").otherwise("train").alias("split"))
 
 
 def fit_on(training: DataFrame, top: DataFrame, materialize: Materialize | None = None) -> m.RiskModel:
@@ -76,11 +79,7 @@ def _holdout_scored(facts: DataFrame, cutoff: dt.datetime, materialize: Material
     training = training_set(facts, cutoff, top, materialize)
     if materialize is not None:
         training = materialize(training)
-    split = holdout_split(training).select("din", "split")
-    with_split = training.join(split, "din")
-    train_rows = with_split.where(F.col("split") == "train").drop("split")
-    held = with_split.where(F.col("split") == "holdout").drop("split")
-    return training, train_rows, held, top
+    return training, training.where(~_held_out()), training.where(_held_out()), top
 
 
 def holdout_metrics(spark: SparkSession, held_scored: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Model inputs, scaling, class-balanced logistic regression, saving and scoring.
 
-Fitting uses MLlib's ``LogisticRegression`` followed by a few Newton steps to the
-exact minimiser. MLlib's objective is
+Fitting uses MLlib's ``LogisticRegression``, whose objective is
 ``(1 / sum(w)) * sum_i w_i * logloss_i + regParam / 2 * |coef|^2`` with an
 unpenalised intercept. Balanced weights sum to n, so ``regParam = 1 / n`` makes
 it the objective ``sum_i w_i * logloss_i + |coef|^2 / 2`` (inverse regularisation
@@ -14,13 +13,8 @@ inlined into one column expression: no vector assembly and no Python on the hot
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass, field
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,9 +23,6 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from rxshortage.operators.ranking import global_rank
 
-# Task code of this module travels with the job, so workers need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Numeric model inputs, in model order; class indicators follow them.
 NUMERIC_FEATURES = [
     "prior_shortage_count", "prior_discontinuation_count", "prior_tier3_count",
@@ -144,55 +135,12 @@ def fit_risk_model(matrix: DataFrame, stats: DataFrame, top: DataFrame | None =
                             regParam=1.0 / summary.w, elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial")
     fitted = lr.fit(data)
-    intercept, coefficients = newton_polish(matrix, float(fitted.intercept),
-                                            [float(c) for c in fitted.coefficients])
+    intercept, coefficients = float(fitted.intercept), [float(c) for c in fitted.coefficients]
     classes = [] if top is None else [r.atc_description for r in top.orderBy("rank").collect()]
     return RiskModel(features=names, means=means, scales=scales, coefficients=coefficients,
                      intercept=intercept, top_classes=classes, fitted=fitted)
 
 
-def _newton_partials(beta: np.ndarray):
-    """Per-partition gradient and Hessian sums of the weighted log-loss, in NumPy."""
-    def partials(batches):
-        d = len(beta)
-        grad, hess = np.zeros(d), np.zeros((d, d))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.hstack([np.ones((len(pdf), 1)), np.vstack(pdf["features"].to_numpy())])
-            p = 1.0 / (1.0 + np.exp(-(x @ beta)))
-            w = pdf["weight"].to_numpy(dtype=float)
-            grad += x.T @ (w * (p - pdf["label"].to_numpy(dtype=float)))
-            hess += x.T @ (x * (w * p * (1.0 - p))[:, None])
-        yield pd.DataFrame({"grad": [grad.tolist()], "hess": [hess.ravel().tolist()]})
-    return partials
-
-
-def newton_polish(matrix: DataFrame, intercept: float, coefficients: list[float],
-                  max_steps: int = 5, step_tol: float = 1e-12) -> tuple[float, list[float]]:
-    """Newton steps from the L-BFGS solution to the exact minimiser of the objective.
-
-    Each step is one pass over the rows: every partition sums its gradient and
-    Hessian of ``sum w * logloss`` in NumPy, and only those per-partition sums (one
-    small row per partition, like a tree aggregate) reach the driver, which adds the
-    penalty ``|coef|^2 / 2`` (intercept unpenalised) and solves the square system.
-    """
-    beta = np.array([intercept] + list(coefficients), dtype=float)
-    d = len(beta)
-    penalty = np.eye(d)
-    penalty[0, 0] = 0.0
-    rows = matrix.select("features", F.col("label").cast("double"), "weight")
-    for _ in range(max_steps):
-        parts = rows.mapInPandas(_newton_partials(beta), "grad array<double>, hess array<double>").collect()
-        grad = sum((np.array(r.grad) for r in parts), np.zeros(d)) + penalty @ beta
-        hess = sum((np.array(r.hess).reshape(d, d) for r in parts), np.zeros((d, d))) + penalty
-        step = np.linalg.solve(hess, grad)
-        beta = beta - step
-        if np.max(np.abs(step)) < step_tol:
-            break
-    return float(beta[0]), [float(b) for b in beta[1:]]
-
-
 def coefficient_table(spark: SparkSession, model: RiskModel) -> DataFrame:
     """(position, feature, coefficient), with the intercept at position -1."""
     rows = [(-1, "intercept", model.intercept)] + [

@@ -5,6 +5,7 @@ downloaded. This job keeps those rules so its output can be compared row for row
 with score files produced that way:
 
 * every export row counts, copies and older versions of a report included;
+* empty cells and words such as 'N/A' and 'NaN' are missing values in every text column;
 * drugs are grouped by the DIN text as exported, so '01012345' and '1012345.0'
   are separate drugs, and rows without a DIN are left out of the features;
 * the catalogue join uses the whole-number DIN, and reports whose DIN is not a
@@ -34,12 +35,24 @@ from rxshortage.plans.features import DEFAULT_CUTOFF, drug_features, top_classes
 _EXPORT_LAYOUT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
 
 
+# Cell texts the legacy reader took as missing.
+MISSING_WORDS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                 "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+
+def missing_as_null(df: DataFrame) -> DataFrame:
+    """``df`` with the words for a missing value turned into null in every text column."""
+    return df.select(*[F.when(~F.col(c).isin(MISSING_WORDS), F.col(c)).alias(c) if t == "string" else F.col(c)
+                       for c, t in df.dtypes])
+
+
 def _export_instant(col: str) -> F.Column:
     return F.when(F.col(col).rlike(_EXPORT_LAYOUT), F.col(col).try_cast("timestamp"))
 
 
 def parity_facts(reports: DataFrame, products: DataFrame, ingredients: DataFrame) -> DataFrame:
     """Every export row, enriched under the legacy join rule, keyed by DIN text."""
+    reports, products, ingredients = map(missing_as_null, (reports, products, ingredients))
     labelled = (reports
                 .withColumn("report_type", literal_field("type", "label"))
                 .withColumn("shortage_reason_label", literal_field("shortage_reason", "en_reason"))

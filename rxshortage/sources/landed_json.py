@@ -12,11 +12,12 @@ of files; large downloads should land as many files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from rxshortage import schemas
+from rxshortage.operators.ranking import global_rank
 
 PAGE_ENVELOPE = StructType([f for f in schemas.REPORT_PAGES.fields
                             if f.name not in ("page_file", "fetched_at", "request_offset")])
@@ -31,18 +32,18 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
                       *[f.name for f in PAGE_ENVELOPE.fields])
 
 
-def read_record_files(spark: SparkSession, folder: str, record: StructType) -> DataFrame:
+def read_record_files(spark: SparkSession, folder: str, record: StructType, materialize=None) -> DataFrame:
     """Top-level JSON arrays of records as rows, numbered in file order as ``src_seq``.
 
-    Files are ordered by path; within a file the array position gives the order.
-    ``src_seq`` = (rank of the file) * 2^32 + position, unique and increasing.
+    Files are ordered by path, records by their place in the array. The job fails and
+    names the file if one cannot be read as a whole, so no record is lost unnoticed.
+    ``materialize`` stores the sorted rows, so that numbering reads every file once.
     """
     fields = StructType([f for f in record.fields if f.name != "src_seq"])
     files = spark.read.option("wholetext", "true").text(folder).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value"))
-    parsed = files.select("path", F.posexplode(F.from_json("value", ArrayType(fields))).alias("pos", "r"))
-    # One row per file: the file list is as long as the download, not its records.
-    ranks = files.select("path").withColumn("file_rank", F.dense_rank().over(Window.orderBy("path")))
-    out = parsed.join(F.broadcast(ranks), "path")
-    seq = (F.col("file_rank").cast("bigint") * F.lit(1 << 32) + F.col("pos")).alias("src_seq")
-    return out.select(*[F.col(f"r.{f.name}").alias(f.name) for f in fields.fields], seq)
+        F.col("_metadata.file_path").alias("_path"), F.from_json("value", ArrayType(fields), {"mode": "PERMISSIVE"}).alias("_all"))
+    whole = F.when(F.col("_all").isNull(), F.raise_error(F.concat(F.lit("unreadable file of records: "), "_path"))
+                   ).otherwise(F.col("_all"))
+    parsed = files.select("_path", F.posexplode(whole).alias("_place", "_r"))
+    ranked = global_rank(parsed, [F.asc("_path"), F.asc("_place")], "src_seq", materialize)
+    return ranked.select(*[F.col(f"_r.{f.name}").alias(f.name) for f in fields.fields], "src_seq")

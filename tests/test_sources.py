@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark, same_rows
@@ -39,3 +40,13 @@ def test_record_files_keep_file_order(spark, small_dir, tmp_path):
     got = [r.drug_code for r in back.orderBy("src_seq").collect()]
     assert got == [r["drug_code"] for r in rows]
     assert back.select(F.count_distinct("src_seq")).first()[0] == len(rows)
+
+
+def test_unreadable_record_file_fails_and_is_named(spark, tmp_path):
+    good = [{"drug_code": i, "brand_name": f"B{i}"} for i in range(5)]
+    (tmp_path / "a.json").write_text(json.dumps(good))
+    assert read_record_files(spark, str(tmp_path), schemas.DRUG_PRODUCTS).count() == 5
+    # Cut off on purpose, as by a broken download.
+    (tmp_path / "b.json").write_text(json.dumps(good)[:-30])
+    with pytest.raises(Exception, match="b.json"):
+        read_record_files(spark, str(tmp_path), schemas.DRUG_PRODUCTS).collect()
