@@ -147,7 +147,7 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 50,
-                   bucket_bytes: int = 4_000_000) -> DataFrame:
+                   bucket_bytes: int = 1_500_000) -> DataFrame:
     """One row per document: id, ``n_bytes``, removed ``spans`` (bytes) and ``kept`` bytes.
 
     Every byte covered by a stretch of ``size`` bytes that also starts in a document with
@@ -164,7 +164,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         for batch in batches:
             texts = [t.encode() for t in batch.column(1).to_pylist()]
             ids = batch.column(0).to_numpy()
-            for part in grouped(map(len, texts), 8_000_000):
+            for part in grouped(map(len, texts), 4_000_000):
                 found = []
                 for i, t in zip(ids[part], texts[part]):
                     if len(t) >= size:
