@@ -113,7 +113,7 @@ def _padded(pages: list[list[tuple]]) -> tuple[np.ndarray, np.ndarray]:
     return x, real
 
 
-def fit_layouts(phrases: list[str], pages: int = 3000, seed: int = 0) -> dict[str, np.ndarray]:
+def fit_layouts(phrases: list[str], pages: int = 5000, seed: int = 0) -> dict[str, np.ndarray]:
     """Trains the labeller on ``pages`` made-up layouts filled with ``phrases``."""
     chance = random.Random(seed)
     made = [[(tuple(p), t, y) for p, t, y in layout(chance, phrases or ["text"])][:40] for _ in range(pages)]
@@ -145,8 +145,11 @@ def extract_text(pages: DataFrame, id_columns: tuple[str, ...] = ("page_id", "ur
     Repeated rows are read each; other columns of ``pages`` are ignored, whatever their names.
     """
     rows = pages.select(*[pages[c] for c in id_columns], pages[html_column].alias("_html"))
-    chosen = rows.orderBy(F.xxhash64(id_columns[0]), id_columns[0], F.xxhash64("_html")).limit(sample)
-    lent = [t for r in chosen.select("_html").collect() for _, t in blocks(r[0])]
+    # Ids are chosen first, so that only the sampled pages travel.
+    first = pages.select(pages[id_columns[0]].alias("_id"))
+    chosen = F.broadcast(first.orderBy(F.xxhash64("_id"), "_id").limit(sample).distinct())
+    lenders = rows.join(chosen, rows[id_columns[0]] == chosen["_id"]).select("_html").limit(sample).collect()
+    lent = [t for r in sorted(lenders, key=lambda r: r[0] or "") for _, t in blocks(r[0])]
     weights = fit_layouts(lent)
     schema = ", ".join(f"`{c}` {t}" for c, t in rows.dtypes[:-1])
 

@@ -75,7 +75,8 @@ def toxic_features(texts: list[list[str]], toxic: list[bool]) -> set[str]:
 
 def fit_tokens(texts: list[str], toxic: list[bool], seed: int = 0) -> ToxicityModel:
     """Learns from whole labelled texts. Without toxic words no token is ever toxic."""
-    split = [_WORD.findall(t.lower()) for t in texts]
+    one: dict[str, str] = {}  # every word is held once, however often it occurs
+    split = [[one.setdefault(w, w) for w in _WORD.findall(t.lower())] for t in texts]
     marks = toxic_features(split, toxic)
     bad = {w for own, label in zip(split, toxic) if label for w in set(own) if not marks.isdisjoint(_features(w))}
     chance, windows = np.random.default_rng(seed), []
@@ -103,7 +104,7 @@ def fit_tokens(texts: list[str], toxic: list[bool], seed: int = 0) -> ToxicityMo
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_column: str = "toxic", id_column: str = "doc_id",
-                 text_column: str = "text", sample: int = 12_000) -> ToxicityModel:
+                 text_column: str = "text", sample: int = 6_000) -> ToxicityModel:
     """Learns from at most ``sample`` labelled documents, chosen by a hash of their id.
 
     Rows of ``labels`` without a label or id are left out.
