@@ -2,9 +2,11 @@
 
 A passage is repeated if a stretch of ``size`` bytes also starts in a document with a
 smaller id. Equal stretches have the same anchor, the least hash among their short byte
-groups, so texts are cut into fragments that share an anchor and only fragments with the
-same anchor meet, in one of many buckets. There a suffix sort (``suffix_sort``) brings
-equal stretches together and the smallest document id of each class decides.
+groups, so texts are cut into fragments that share an anchor. Texts are dealt to parts by
+their id. Each part first announces its anchors alone; then only fragments whose anchor
+stands in several documents meet, in one of many buckets. There a suffix sort
+(``suffix_sort``) brings equal stretches together and the smallest document id of each
+class decides. All steps that need texts read one and the same shuffle of them.
 """
 
 from __future__ import annotations
@@ -14,11 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxshortage.llm.byte_bpe import grouped
 from rxshortage.llm.suffix_sort import PrefixHashes, sort_groups
-from rxshortage.llm.tables import materialize
 
-_GRAM = 10  # bytes of an anchor
 _LONGEST = 48  # stretches of one fragment
 _CODEC = pa.Codec("zstd", compression_level=5)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -26,11 +25,15 @@ _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 def _anchors(text: np.ndarray, size: int) -> np.ndarray:
-    """The least hash of the byte groups inside each stretch of ``size`` bytes."""
+    """The least hash of the byte groups inside each stretch of ``size`` bytes.
+
+    Groups take two fifths of a stretch: long enough to be rare unless text is repeated.
+    """
+    gram = max(1, 2 * size // 5)
     hashes, width = _BYTES[text], 1
     whole, done = None, 0
-    for bit in range(_GRAM.bit_length()):
-        if _GRAM >> bit & 1:
+    for bit in range(gram.bit_length()):
+        if gram >> bit & 1:
             tail = hashes if whole is None else hashes[done:]
             whole = tail if whole is None else whole[:len(tail)] * _MIX + tail[:len(whole)]
             done += width
@@ -38,7 +41,7 @@ def _anchors(text: np.ndarray, size: int) -> np.ndarray:
         width *= 2
     whole = (whole ^ whole >> np.uint64(32)) * _MIX
     whole ^= whole >> np.uint64(29)
-    reach, width = size - _GRAM + 1, 1
+    reach, width = size - gram + 1, 1
     least = whole
     while 2 * width <= reach:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
@@ -146,53 +149,108 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[new].tolist(), reach[np.append(new[1:] - 1, len(reach) - 1)].tolist()))
 
 
+def _in_several(values: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether each value also stands beside another document id."""
+    order = np.argsort(values, kind="stable")
+    edge = np.flatnonzero(np.concatenate([[True], np.diff(values[order]) != 0]))
+    ids, out = docs[order], np.empty(len(docs), dtype=bool)
+    spread = np.maximum.reduceat(ids, edge) > np.minimum.reduceat(ids, edge)
+    out[order] = np.repeat(spread, np.diff(np.append(edge, len(ids))))
+    return out
+
+
+def _cut_part(part: pa.Table, size: int) -> tuple[list[np.ndarray], list[tuple[np.ndarray, ...]]]:
+    """Texts of a part that can hold a repeat, and document, starts, counts and anchors of each."""
+    texts, found = [], []
+    for i, text in zip(part["id"].to_pylist(), part["text"].to_pylist()):
+        own = np.frombuffer(text.encode(), np.uint8)
+        if i is not None and len(own) >= size:
+            at, counts, anchors = _fragments(own, size)
+            texts.append(own)
+            found.append((np.full(len(at), i), at, counts, anchors))
+    return texts, found
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * len(schema), schema)],
+                                schema=schema)
+
+
+_ANNOUNCED = pa.schema([("bucket", pa.int32()), ("part", pa.int64()), ("anchors", pa.binary())])
+_PACKED = pa.schema([("bucket", pa.int32()), ("packed", pa.binary()), ("size", pa.int64()), ("done", pa.bool_())])
+
+
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 50,
-                   bucket_bytes: int = 1_500_000) -> DataFrame:
+                   part_bytes: int = 4_000_000, bucket_bytes: int = 3_000_000, anchor_bytes: int = 64_000_000) -> DataFrame:
     """One row per document: id, ``n_bytes``, removed ``spans`` (bytes) and ``kept`` bytes.
 
     Every byte covered by a stretch of ``size`` bytes that also starts in a document with
     a smaller id is removed; stretches are judged on the texts as given and never cross
-    documents. Null texts count as empty; texts shorter than ``size`` are kept whole. Rows
-    that repeat an id are judged together. Ids are whole numbers. Other columns of
-    ``docs`` are ignored, whatever their names; an empty table gives an empty result.
+    documents. Null texts count as empty; texts shorter than ``size`` are kept whole, and so
+    are rows without an id, which take no part. Rows that repeat an id are judged together.
+    Ids are whole numbers. Other columns of ``docs`` are ignored, whatever their names; an
+    empty table gives an empty result. ``part_bytes``, ``bucket_bytes`` and ``anchor_bytes``
+    say how much text stands behind one group of texts, fragments and announced anchors.
     """
     rows = docs.select(docs[id_column].cast("bigint").alias("id"), F.coalesce(docs[text_column], F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = int(total // bucket_bytes) + 1
-
-    def cut(batches):
-        for batch in batches:
-            texts = [t.encode() for t in batch.column(1).to_pylist()]
-            ids = batch.column(0).to_numpy()
-            for part in grouped(map(len, texts), 4_000_000):
-                found = []
-                for i, t in zip(ids[part], texts[part]):
-                    if len(t) >= size:
-                        own = np.frombuffer(t, np.uint8)
-                        at, counts, anchors = _fragments(own, size)
-                        found.append((np.full(len(at), i), at, counts, anchors, _gather(own, at, counts + size - 1)))
-                if not found:
-                    continue
-                docs_, at, counts, anchors, text = map(np.concatenate, zip(*found))
-                low = (anchors >> np.uint64(32)).astype(np.uint32)  # equal anchors stay equal; the sort tells others apart
-                met = _Meeting(docs_, at, counts, low, text, size)
-                # Copies within these rows are settled here: however often a passage occurs,
-                # a bucket gets it once from each group of rows.
-                done = met.rows[met.copied]
-                lengths = counts + size - 1
-                offsets = np.cumsum(lengths) - lengths
-                bucket = (anchors % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                order = order[~np.isin(order, done)]
-                edges = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-                out = [(int(bucket[own[0]]), *_pack(docs_[own], at[own], counts[own], low[own],
-                                                    _gather(text, offsets[own], lengths[own])), False)
-                       for own in np.split(order, edges[1:])]
-                if len(done):
-                    out.append((int(docs_[0]) % buckets, *_pack(docs_[done], at[done], counts[done], low[done], text[:0]), True))
-                kinds = {"bucket": pa.int32(), "packed": pa.binary(), "size": pa.int64(), "done": pa.bool_()}
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds.values())], names=list(kinds))
-    fragments = rows.mapInArrow(cut, "bucket int, packed binary, size bigint, done boolean")
+    parts, buckets, boards = (int(total // b) + 1 for b in (part_bytes, bucket_bytes, anchor_bytes))
+    part_of = lambda *values: F.pmod(F.xxhash64(*values), F.lit(parts)).alias("part")
+    # Rows without an id are dealt by their text.
+    rows = rows.select(part_of("id", F.when(F.col("id").isNull(), F.col("text"))), "id", "text")
+
+    def announce(part: pa.Table) -> pa.Table:
+        _, found = _cut_part(part, size)
+        if not found:
+            return _table([], _ANNOUNCED)
+        anchors = np.unique(np.concatenate([f[3] for f in found]))
+        board, name = anchors % np.uint64(boards), part["part"][0].as_py()
+        return _table([(b, name, np.unique((anchors[board == b] >> np.uint64(32)).astype(np.uint32)).tobytes())
+                       for b in np.unique(board).tolist()], _ANNOUNCED)
+
+    def meet(board: pa.Table) -> pa.Table:
+        lists = [np.frombuffer(a, np.uint32) for a in board["anchors"].to_pylist()]
+        several = _in_several(np.concatenate(lists), np.repeat(np.arange(len(lists)), list(map(len, lists))))
+        shared = np.split(several, np.cumsum(list(map(len, lists)))[:-1])
+        return board.set_column(2, "anchors", pa.array([a[s].tobytes() for a, s in zip(lists, shared)], pa.binary()))
+    kind = "bucket int, part bigint, anchors binary"
+    shared = rows.groupBy("part").applyInArrow(announce, kind).groupBy("bucket").applyInArrow(meet, kind)
+
+    def cut(part: pa.Table, shared: pa.Table) -> pa.Table:
+        texts, found = _cut_part(part, size)
+        if not found:
+            return _table([], _PACKED)
+        docs_, at, counts, anchors = map(np.concatenate, zip(*found))
+        low = (anchors >> np.uint64(32)).astype(np.uint32)  # equal anchors stay equal; the sort tells others apart
+        known = [np.frombuffer(a, np.uint32).astype(np.uint64) * np.uint64(boards) + np.uint64(b)
+                 for b, a in zip(shared["bucket"].to_pylist(), shared["anchors"].to_pylist())]
+        met = _in_several(anchors, docs_)
+        if known:
+            met |= np.isin(low * np.uint64(boards) + anchors % np.uint64(boards), np.concatenate(known))
+        if not met.any():
+            return _table([], _PACKED)
+        ends = np.cumsum([len(f[0]) for f in found])
+        text = np.concatenate([_gather(t, f[1][m], f[2][m] + size - 1) for t, f, m in zip(texts, found, np.split(met, ends[:-1]))
+                               if m.any()])
+        docs_, at, counts, anchors, low = (c[met] for c in (docs_, at, counts, anchors, low))
+        # Copies within these texts are settled here: however often a passage occurs, a
+        # bucket gets it once from each part.
+        own = _Meeting(docs_, at, counts, low, text, size)
+        done = own.rows[own.copied]
+        lengths = counts + size - 1
+        offsets = np.cumsum(lengths) - lengths
+        bucket = (anchors % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        order = order[~np.isin(order, done)]
+        edges = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+        out = [(int(bucket[own[0]]), *_pack(docs_[own], at[own], counts[own], low[own],
+                                            _gather(text, offsets[own], lengths[own])), False)
+               for own in np.split(order, edges[1:])]
+        if len(done):
+            out.append((int(docs_[0]) % buckets, *_pack(docs_[done], at[done], counts[done], low[done], text[:0]), True))
+        return _table(out, _PACKED)
+    fragments = rows.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
+        cut, "bucket int, packed binary, size bigint, done boolean")
 
     def compare(group: pa.Table) -> pa.Table:
         open_, settled = [], []
@@ -208,22 +266,23 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return pa.table({"id": own[edges], "starts": pa.ListArray.from_arrays(ends, pa.array(at)),
                          "ends": pa.ListArray.from_arrays(ends, pa.array(to))})
     spans = fragments.groupBy("bucket").applyInArrow(compare, "id bigint, starts array<bigint>, ends array<bigint>")
-    spans = materialize(spans, "spans").groupBy("id").agg(
-        F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
-
-    def remove(batches):
-        for batch in batches:
-            spans_, kept, lengths = [], [], []
-            for text, starts, ends in zip(*(batch.column(i) for i in (1, 2, 3))):
-                data, own = text.as_py().encode(), []
-                if starts.is_valid:
-                    own = merge_spans(starts.values.to_numpy(), ends.values.to_numpy())
-                edges = [0, *(e for span in own for e in span), len(data)]
-                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-                spans_.append([{"start": a, "end": b} for a, b in own])
-                lengths.append(len(data))
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths, pa.int64()), pa.array(spans_, kind),
-                                              pa.array(kept, pa.binary())], names=[id_column, "n_bytes", "spans", "kept"])
-    return rows.join(spans, "id", "left").select("id", "text", "starts", "ends").mapInArrow(
+    spans = spans.select(part_of("id"), "id", "starts", "ends")
+
+    def remove(part: pa.Table, spans: pa.Table) -> pa.Table:
+        known: dict[int, list] = {}
+        for i, starts, ends in zip(spans["id"].to_pylist(), spans["starts"], spans["ends"]):
+            known.setdefault(i, []).append((starts.values.to_numpy(), ends.values.to_numpy()))
+        spans_, kept, lengths = [], [], []
+        for i, text in zip(part["id"].to_pylist(), part["text"]):
+            data, own = text.as_py().encode(), []
+            if i in known:
+                own = merge_spans(*map(np.concatenate, zip(*known[i])))
+            edges = [0, *(e for span in own for e in span), len(data)]
+            kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            spans_.append([{"start": a, "end": b} for a, b in own])
+            lengths.append(len(data))
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        return pa.table({id_column: part["id"], "n_bytes": pa.array(lengths, pa.int64()), "spans": pa.array(spans_, kind),
+                         "kept": pa.array(kept, pa.binary())})
+    return rows.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(
         remove, f"`{id_column}` bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")
