@@ -273,6 +273,14 @@ def holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation.holdout_evaluation(spark, facts, features.DEFAULT_CUTOFF, materialize)
 
 
+def score_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out scores in ten bands against how often those drugs were reported again."""
+    materialize = materializer(spark)
+    facts = materialize(_facts(Tables(spark, base_dir)))
+    held = materialize(evaluation.holdout_scores(facts, features.DEFAULT_CUTOFF, materialize))
+    return evaluation.score_calibration(held)
+
+
 def rolling_cutoff_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out evaluation repeated at yearly cutoffs 2019 to 2024."""
     materialize = materializer(spark)

@@ -112,6 +112,20 @@ def holdout_scores(facts: DataFrame, cutoff: dt.datetime,
     return score_training(held, model)
 
 
+def score_calibration(scored: DataFrame) -> DataFrame:
+    """Ten score bands: drugs, their mean score, and the share really reported again.
+
+    Band b holds scores from b/10 up to (b+1)/10; a score of exactly 1 is in band 9. An
+    empty band has 0 drugs and no other figures.
+    """
+    band = sum((F.col("risk_score") >= F.lit(b / 10)).cast("int") for b in range(1, 10))
+    found = scored.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("drugs"), F.avg("risk_score").alias("mean_score"), F.avg("label").alias("observed_rate"))
+    bands = scored.sparkSession.range(10).select(F.col("id").cast("int").alias("band"))
+    return bands.join(found, "band", "left").select(
+        "band", F.coalesce("drugs", F.lit(0)).cast("bigint").alias("drugs"), "mean_score", "observed_rate")
+
+
 def rolling_cutoff_backtest(spark: SparkSession, facts: DataFrame,
                             years: Sequence[int] = BACKTEST_YEARS,
                             materialize: Materialize | None = None) -> DataFrame:

@@ -8,16 +8,9 @@ into several micro-batches.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (BooleanType, DateType, LongType, StringType, StructField,
-                               StructType, TimestampType)
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from rxshortage import schemas
 from rxshortage.functions import literal_field, normalize_din, parse_instant
@@ -30,9 +23,6 @@ from rxshortage.plans.reports import TIE_ORDER
 from rxshortage.streaming.sinks import (is_dir, read_landed, read_stream, read_upserts,
                                         start_landing, start_upserts)
 
-# Task code of this module travels with the job, so workers need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _BEST_SCHEMA = StructType([
     StructField("id", LongType()),
     StructField("b", StructType([
@@ -141,63 +131,18 @@ def stream_page_audit(spark: SparkSession, pages_path: str, folder: str,
     return _audit_from_partials(counters, read_landed(spark, f"{folder}/ids", _ID).count())
 
 
-_MONTH_STATE = StructType([
-    StructField("missing", BooleanType()), StructField("newest", LongType()),
-    StructField("tie", LongType()), StructField("month", DateType()),
-    StructField("report_type", StringType())])
-_MONTH_DELTA = StructType([
-    StructField("month", DateType()), StructField("report_type", StringType()),
-    StructField("delta", LongType())])
-
-
-def _month_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per report id: moves its count when a better version changes month or type."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    rank = list(zip(rows["missing"], rows["newest"].fillna(0), rows["tie"]))
-    best = min(range(len(rows)), key=lambda i: rank[i])
-    new = rows.iloc[best]
-    out = []
-    if state.exists:
-        missing, newest, tie, month, rtype = state.get
-        if (bool(new["missing"]), int(new["newest"] if not pd.isna(new["newest"]) else 0),
-                int(new["tie"])) >= (bool(missing), int(newest or 0), int(tie)):
-            return
-        if month is not None:
-            out.append((month, rtype, -1))
-    month = None if pd.isna(new["month"]) else new["month"]
-    rtype = None if pd.isna(new["report_type"]) else new["report_type"]
-    if month is not None:
-        out.append((month, rtype, 1))
-    state.update((bool(new["missing"]), None if pd.isna(new["newest"]) else int(new["newest"]),
-                  int(new["tie"]), month, rtype))
-    if out:
-        yield pd.DataFrame(out, columns=["month", "report_type", "delta"])
-
-
 def stream_monthly_counts(spark: SparkSession, pages_path: str, folder: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Report counts per start month and type, corrected as revisions and late records land.
 
-    Each report id keeps its current version in the state store; when a better
-    version arrives the id's count moves from its old (month, type) to its new one
-    as a -1 / +1 pair. Counts are the sums of those deltas.
+    The stream maintains the current version of every report id; counting those versions
+    puts each report in one month, however often and in whatever order it arrived.
     """
-    stream = read_stream(spark, pages_path, schemas.REPORT_PAGES, max_files_per_trigger)
-    records = _distinct_records(stream)
-    ts = parse_instant(F.col("r.updated_date"))
-    start = F.coalesce(parse_instant(F.col("r.actual_start_date")),
-                       parse_instant(F.col("r.anticipated_start_date")))
-    keyed = records.select(
-        F.col("r.id").alias("id"), ts.isNull().alias("missing"), (-F.unix_micros(ts)).alias("newest"),
-        F.xxhash64(F.col("r")).alias("tie"), F.trunc(F.to_date(start), "month").alias("month"),
-        F.col("r.type.label").alias("report_type"))
-    deltas = keyed.groupBy("id").applyInPandasWithState(
-        _month_deltas, _MONTH_DELTA, _MONTH_STATE, "append", GroupStateTimeout.NoTimeout)
-    start_landing(deltas, f"{folder}/deltas", f"{folder}/checkpoint").awaitTermination()
-    landed = read_landed(spark, f"{folder}/deltas", _MONTH_DELTA)
-    sums = landed.groupBy("month", "report_type").agg(F.sum("delta").alias("reports"))
-    return sums.where(F.col("reports") > 0).select("month", "report_type",
-                                                   F.col("reports").cast("bigint"))
+    landed = stream_report_pages(spark, pages_path, folder, max_files_per_trigger)
+    start = F.coalesce(parse_instant("actual_start_date"), parse_instant("anticipated_start_date"))
+    dated = landed.select(F.trunc(F.to_date(start), "month").alias("month"), "report_type")
+    return dated.where(F.col("month").isNotNull()).groupBy("month", "report_type").agg(
+        F.count(F.lit(1)).alias("reports"))
 
 
 _PAIR = StructType([StructField("din", LongType()), StructField("id", LongType())])
@@ -220,9 +165,11 @@ def stream_first_report_alerts(spark: SparkSession, reports_path: str, folder: s
     pairs = keyed.dropDuplicates(["din_key", "id"]).select(F.col("din_key").alias("din"), "id")
     version = source()
     vts = parse_instant("updated_date")
-    # The same ordering as the batch job's latest version: newest instant, then values.
+    # The same ordering as the batch job's latest version: newest instant, then values. State
+    # holds only the leading values, up to the last one an alert needs.
+    carried = TIE_ORDER[:TIE_ORDER.index("type") + 1]
     best = version.groupBy("id").agg(F.max(F.struct(
-        vts.isNotNull().alias("_has"), vts.alias("_ts"), *[F.col(c) for c in TIE_ORDER])).alias("b"))
+        vts.isNotNull().alias("_has"), vts.alias("_ts"), *[F.col(c) for c in carried])).alias("b"))
     queries = [
         start_landing(alerts, f"{folder}/alerts", f"{folder}/checkpoint-alerts"),
         start_landing(pairs, f"{folder}/pairs", f"{folder}/checkpoint-pairs"),

@@ -97,3 +97,13 @@ def test_backtest_and_holdout_use_the_same_rows(spark, small_dir):
     year = jobs.rolling_cutoff_backtest(spark, small_dir).where(F.col("cutoff") == F.lit(dt.datetime(2024, 1, 1))).first()
     assert r.holdout_rows == year.holdout_rows == r.tp + r.fp + r.tn + r.fn
     assert r.auc == pytest.approx(year.auc) and r.recall == pytest.approx(year.recall)
+
+
+def test_calibration_bands(spark):
+    rows = [(0.3, 1), (0.2999999999999999, 0), (1.0, 1), (0.95, 0), (0.0, 0)]
+    found = evaluation.score_calibration(spark.createDataFrame(rows, "risk_score double, label int")).collect()
+    drugs = {r.band: r.drugs for r in found}
+    assert drugs == {0: 1, 1: 0, 2: 1, 3: 1, 4: 0, 5: 0, 6: 0, 7: 0, 8: 0, 9: 2}
+    top = next(r for r in found if r.band == 9)
+    assert top.mean_score == pytest.approx(0.975) and top.observed_rate == 0.5
+    assert next(r for r in found if r.band == 5).mean_score is None
