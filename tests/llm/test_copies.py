@@ -84,3 +84,11 @@ def test_empty_tables(no_documents):
     assert exact_dedup.exact_duplicates(no_documents).count() == 0
     assert simhash.near_duplicates(no_documents).count() == 0
     assert repeated_passages.remove_repeats(no_documents).count() == 0
+
+
+def test_repeated_passages_keep_rows_without_id(spark):
+    passage = "a made-up passage that is long enough to count as repeated text"
+    rows = [(1, passage), (None, passage), (None, None), (2, passage + "!"), (2, None)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in found)
+    assert kept == [(0, ""), (0, passage), (1, passage), (2, ""), (2, "!")]
