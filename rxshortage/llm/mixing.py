@@ -6,21 +6,29 @@ equal blocks. A schedule of slots assigns blocks to the mix: slot ``i`` takes th
 targets. The slots of a source are ranked, and the slot of rank ``r`` takes block ``r``,
 going round again after the last one. Any stretch of the schedule then holds every source
 close to its share, and so does the whole.
+
+Blocks must be small against their source, or a small source misses its target. So sources
+too small for the blocks of the main schedule share schedules of their own with smaller
+blocks. All schedules run side by side from the start of the mix to its end.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxshortage.llm.tables import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _GOLDEN = 0.6180339887498949
-# Slots of a schedule: the share of a source is met to about one in a million of the mix.
+# Slots of the main schedule.
 _SLOTS = 1 << 20
+# Blocks that a source has at least, unless they are single words: its target is met to a few of them.
+_BLOCKS = 1024
+# How many times smaller the blocks of each further schedule are.
+_FINER = 8
 # Parts that running sums are taken in, so that no task holds a whole source.
 _PARTS = 1024
 
@@ -30,7 +38,8 @@ class Mix:
     """A mix of sources.
 
     ``documents``: id, size, source_size, target and taken words; ``pieces``: id, pass and the
-    stretch of words (``from``, ``to``) taken in it; ``schedule``: slot, source_rank, block, pass.
+    stretch of words (``from``, ``to``) taken in it; ``schedule``: words per block (``width``), slot
+    among those of that width, its place ``at`` in the mix (0 to 1), source_rank, block, pass.
     """
 
     documents: DataFrame
@@ -81,24 +90,36 @@ def _running_total(rows: DataFrame, group: str, order: list[str], value: str, na
             .join(bases, [group, "part"]).withColumn(name, F.col(name) + F.col("base")).drop("base"))
 
 
-def _schedule(targets: DataFrame, whole: float, block: int, most: float) -> DataFrame:
-    """``slot``, ``source_rank``, ``block`` and ``pass`` of every slot of the mix."""
-    ends = Window.orderBy("source_rank").rowsBetween(Window.unboundedPreceding, 0)
+def _width(size: Column, widest: int) -> Column:
+    """Words per block of a source: ``widest``, or less if that gives it too few blocks."""
+    widths = [widest]
+    while widths[-1] > 1:
+        widths.append(max(1, widths[-1] // _FINER))
+    return F.coalesce(*[F.when(size >= F.lit(w * _BLOCKS), F.lit(w)) for w in widths], F.lit(1)).cast("bigint")
+
+
+def _schedule(targets: DataFrame, most: float) -> DataFrame:
+    """``width``, ``slot``, ``at``, ``source_rank``, ``block`` and ``pass`` of every slot of the mix."""
+    ends = Window.partitionBy("width").orderBy("source_rank").rowsBetween(Window.unboundedPreceding, 0)
     shares = targets.where("target > 0").withColumn("high", F.sum("target").over(ends)).withColumn(
-        "low", F.col("high") - F.col("target"))
+        "low", F.col("high") - F.col("target")).withColumn("whole", F.sum("target").over(Window.partitionBy("width")))
     # Points meet the sources of their cell of the cumulative targets, one or two as a rule.
-    cell = lambda c: F.floor(F.col(c) / F.lit(whole) * _PARTS).cast("int")
-    shares = shares.select("source_rank", "source_size", "low", "high",
+    cell = lambda c: F.floor(F.col(c) / F.col("whole") * _PARTS).cast("int")
+    shares = shares.select("width", "source_rank", "source_size", "low", "high",
                            F.explode(F.sequence(cell("low"), cell("high"))).alias("cell"))
-    slots = targets.sparkSession.range(int(whole / block)).select(
-        F.col("id").alias("slot"), (F.col("id") * F.lit(_GOLDEN) % 1.0 * F.lit(whole)).alias("point"))
-    chosen = (slots.withColumn("cell", cell("point")).join(shares, "cell").where("point >= low and point < high")
-              .select("slot", "source_rank", "source_size", F.lit(1).alias("one"),
+    slots = targets.sparkSession.createDataFrame([], "slot long, width long, whole double, at double")
+    for width, whole in targets.where("target > 0").groupBy("width").agg(F.sum("target")).collect():
+        count = round(whole / width)
+        slots = slots.union(targets.sparkSession.range(count).select(
+            "id", F.lit(width).cast("bigint"), F.lit(whole), (F.col("id") + 0.5) / F.lit(count)))
+    slots = slots.withColumn("point", F.col("slot") * F.lit(_GOLDEN) % 1.0 * F.col("whole"))
+    chosen = (slots.withColumn("cell", cell("point")).join(shares, ["width", "cell"]).where("point >= low and point < high")
+              .select("width", "slot", "at", "source_rank", "source_size", F.lit(1).alias("one"),
                       F.shiftright("slot", 10).alias("part")))
-    blocks = F.ceil(F.col("source_size") / F.lit(block))
+    blocks = F.ceil(F.col("source_size") / F.col("width"))
     ranked = _running_total(chosen, "source_rank", ["slot"], "one", "rank").withColumn("blocks", blocks)
     return ranked.where(F.col("rank") < F.col("blocks") * F.lit(most)).select(
-        "slot", "source_rank", (F.col("rank") % F.col("blocks")).alias("block"),
+        "width", "slot", "at", "source_rank", (F.col("rank") % F.col("blocks")).alias("block"),
         F.floor(F.col("rank") / F.col("blocks")).alias("pass"))
 
 
@@ -119,22 +140,22 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         .groupBy("id").agg(F.min(F.struct("source", "size")).alias("d")).select("id", "d.source", "d.size"), "sizes")
     targets = materialize(source_targets(sized, share, list(weights), most), "targets")
     whole = float(targets.agg(F.sum("target")).first()[0] or 0.0)
-    block = max(1, -(-int(whole) // _SLOTS))
+    targets = targets.withColumn("width", _width(F.col("source_size"), max(1, -(-int(whole) // _SLOTS))))
 
     laid = (sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop("source")
             .withColumn("shuffled", F.xxhash64(F.lit(seed), "id"))
             .withColumn("part", F.shiftright("shuffled", 54)))
     laid = materialize(_running_total(laid, "source_rank", ["shuffled", "id"], "size", "start")
                        .drop("part", "shuffled", "source"), "line")
-    schedule = materialize(_schedule(targets, whole, block, most), "schedule")
+    schedule = materialize(_schedule(targets, most), "schedule")
 
-    first, last = F.col("start"), F.col("start") + F.col("size")
+    first, last, width = F.col("start"), F.col("start") + F.col("size"), F.col("width")
     on_blocks = laid.where("size > 0").select(
-        "id", "source_rank", "start", "size",
-        F.explode(F.sequence(F.floor(first / block), F.floor((last - 1) / block))).alias("block"))
-    taken = on_blocks.join(schedule, ["source_rank", "block"]).select(
-        "id", "pass", (F.greatest(first, F.col("block") * block) - first).alias("from"),
-        (F.least(last, (F.col("block") + 1) * block) - first).alias("to"))
+        "id", "source_rank", "start", "size", "width",
+        F.explode(F.sequence(F.floor(first / width), F.floor((last - 1) / width))).alias("block"))
+    taken = on_blocks.join(schedule.drop("width"), ["source_rank", "block"]).select(
+        "id", "pass", (F.greatest(first, F.col("block") * width) - first).alias("from"),
+        (F.least(last, (F.col("block") + 1) * width) - first).alias("to"))
     # The blocks of one pass are neighbours, so a document's words in it are one stretch.
     pieces = materialize(taken.groupBy("id", "pass").agg(F.min("from").alias("from"), F.max("to").alias("to")), "pieces")
     sums = pieces.groupBy("id").agg(F.sum(F.col("to") - F.col("from")).alias("taken"))

@@ -49,6 +49,20 @@ def test_sources_meet_their_targets(spark, small_dir, odd_documents, table):
     assert words == sum(r["taken"] for r in found)
 
 
+def test_small_sources_meet_their_targets_beside_a_large_one(spark, monkeypatch):
+    """Sources much smaller than a block of the main schedule; words are made up for the test."""
+    monkeypatch.setattr(mixing, "_SLOTS", 64)
+    lengths = {"large": [500] * 400, "middle": [100] * 100, "tiny": [30] * 10}
+    rows = [(f"{source} {i}", "word " * n, source) for source, sizes in lengths.items() for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    mix = mixing.mix_sources(docs)
+    taken = defaultdict(int)
+    for r in mix.documents.collect():
+        taken[r["doc_id"].split()[0]] += r["taken"]
+    for source, words in _targets({s: sum(n) for s, n in lengths.items()}).items():
+        assert abs(taken[source] - words) <= max(5, 0.01 * words)
+
+
 def test_empty_table(no_documents):
     mix = mixing.mix_sources(no_documents)
     assert mix.documents.count() == 0 and mixing.apply_mix(no_documents, mix).count() == 0
