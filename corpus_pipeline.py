@@ -8,13 +8,16 @@ shared checkpoint folder, so that a lost executor never sends a stage back to th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxshortage.llm import byte_bpe, exact_dedup, mixing, quality, simhash
 from rxshortage.llm.jobs import vocabulary
 from rxshortage.llm.tables import materialize, read
 
+# Columns that stages add to their rows while they work.
+_ROW, _ORDER = "_row_number", "_row_hash"
+
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose text the quality model, learned from ``labels``, accepts."""
@@ -22,21 +25,41 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     return quality.keep_good(docs, model)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number for every row, as ids may be missing or repeat.
+
+    Numbers differ between runs. ``_ORDER``, a hash of the whole row, does not: rows that
+    share it are alike, so that it does not matter which of them is taken.
+    """
+    return materialize(docs.withColumns({_ORDER: F.xxhash64(*docs.columns), _ROW: F.monotonically_increasing_id()}), "rows")
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame, first: Column) -> DataFrame:
+    """The row of every group (``_ROW``, ``group``) with the largest ``first``; null is the least."""
+    ranked = rows.select(_ROW, F.struct(first.alias("first"), _ORDER, _ROW).alias("rank")).join(groups, _ROW)
+    kept = ranked.groupBy("group").agg(F.max("rank").alias("rank")).select(F.col("rank")[_ROW].alias(_ROW))
+    return rows.join(kept, _ROW, "left_semi").drop(_ROW, _ORDER)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of every group of identical texts."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of every group of identical texts, that with the largest id."""
+    rows = _numbered(docs)
+    groups = exact_dedup.exact_duplicates(rows, id_column=_ROW).select(_ROW, F.col("keep_id").alias("group"))
+    return _one_of_each(rows, groups, F.col("doc_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates."""
-    kept = simhash.near_duplicates(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of every group of near-duplicates, that with the smallest id."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicates(rows, id_column=_ROW).select(_ROW, F.col("component_id").alias("group"))
+    return _one_of_each(rows, groups, F.bitwise_not("doc_id"))  # turns the order round
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them, up to two times each."""
-    return mixing.apply_mix(docs, mixing.mix_sources(docs))
+    """Rows as often as the mix of sources takes them, up to two times each."""
+    rows = _numbered(docs)
+    mix = mixing.mix_sources(rows, id_column=_ROW, order_column=_ORDER)
+    return mixing.apply_mix(rows, mix, id_column=_ROW).drop(_ROW, _ORDER)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -125,25 +125,27 @@ def _schedule(targets: DataFrame, most: float) -> DataFrame:
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source", share: float = 1.5, weights: tuple = (3, 1, 2),
-                most: float = 2.0, seed: int = 42) -> Mix:
+                most: float = 2.0, seed: int = 42, order_column: str | None = None) -> Mix:
     """Chooses which words of each document go into a mix of all sources.
 
     A document's size is its number of words (runs of characters other than ASCII white
     space); null and blank texts have size 0 and are never taken. Null is a source of its
     own. A document is taken at most ``most`` times. The result depends on ids, sources,
-    sizes and ``seed`` alone, so reruns agree. Rows that repeat an id count once. Other
-    columns of ``docs`` are ignored, whatever their names; an empty table gives an empty mix.
+    sizes and ``seed`` alone, so reruns agree; if ids change between runs, ``order_column``
+    names a column that does not, to shuffle documents by. Rows that repeat an id count
+    once. Other columns of ``docs`` are ignored, whatever their names; an empty table gives
+    an empty mix.
     """
     words = F.regexp_count(F.coalesce(docs[text_column], F.lit("")), F.lit(_WORD)).cast("bigint")
     sized = materialize(
-        docs.select(docs[id_column].alias("id"), docs[source_column].alias("source"), words.alias("size"))
-        .groupBy("id").agg(F.min(F.struct("source", "size")).alias("d")).select("id", "d.source", "d.size"), "sizes")
+        docs.select(docs[id_column].alias("id"), docs[source_column].alias("source"), words.alias("size"),
+                    F.xxhash64(F.lit(seed), docs[order_column or id_column]).alias("shuffled"))
+        .groupBy("id").agg(F.min(F.struct("source", "size", "shuffled")).alias("d")).select("id", "d.*"), "sizes")
     targets = materialize(source_targets(sized, share, list(weights), most), "targets")
     whole = float(targets.agg(F.sum("target")).first()[0] or 0.0)
     targets = targets.withColumn("width", _width(F.col("source_size"), max(1, -(-int(whole) // _SLOTS))))
 
     laid = (sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop("source")
-            .withColumn("shuffled", F.xxhash64(F.lit(seed), "id"))
             .withColumn("part", F.shiftright("shuffled", 54)))
     laid = materialize(_running_total(laid, "source_rank", ["shuffled", "id"], "size", "start")
                        .drop("part", "shuffled", "source"), "line")
@@ -169,7 +171,7 @@ def apply_mix(docs: DataFrame, mix: Mix, id_column: str = "doc_id", text_column:
     """The rows of ``docs`` once for every pass of the mix that takes them, columns unchanged.
 
     Where the mix takes only some words of a document, its text holds those words, joined
-    by single spaces.
+    by single spaces. Ids must be unique; rows without one are never taken.
     """
     pieces = mix.pieces.join(mix.documents.select(id_column, "size"), id_column).select(
         F.col(id_column).alias("_id"), F.col("from").alias("_from"), F.col("to").alias("_to"), F.col("size").alias("_size"))
