@@ -7,6 +7,10 @@ their id. Each part first announces its anchors alone; then only fragments whose
 stands in several documents meet, in one of many buckets. There a suffix sort
 (``suffix_sort``) brings equal stretches together and the smallest document id of each
 class decides. All steps that need texts read one and the same shuffle of them.
+
+A short line in very many documents, with other text around it each time, gives as many
+different fragments with one anchor. Fragments of such a common anchor are taken apart:
+their single stretches are dealt by a hash of their whole content.
 """
 
 from __future__ import annotations
@@ -118,6 +122,36 @@ def _above_least(docs: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return docs > np.minimum.reduceat(docs, np.flatnonzero(np.diff(classes, prepend=-1)))[classes] if len(docs) else docs > 0
 
 
+def _runs(covered: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of each run of neighbours in ``covered`` (rising, not empty) with one owner."""
+    new = np.concatenate([[True], (np.diff(covered) > 1) | (np.diff(owner[covered]) != 0)])
+    return covered[new], covered[np.append(np.flatnonzero(new)[1:] - 1, len(covered) - 1)]
+
+
+def split_fragments(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, text: np.ndarray,
+                    size: int) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """Fragments taken apart into single stretches, each of which stays with its smallest id.
+
+    Returns document, start, content hash and place in ``text`` of those that stay, and
+    document, start and number of stretches of every run that a smaller id covers.
+    """
+    owner = np.repeat(np.arange(len(docs)), counts)
+    inner = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    lengths = counts + size - 1
+    at, place, hashes = (np.cumsum(lengths) - lengths)[owner] + inner, starts[owner] + inner, PrefixHashes(text)
+    content = hashes.whole(at, size)
+    content = (content ^ content >> np.uint64(32)) * _MIX
+    content ^= content >> np.uint64(29)
+    order = np.argsort(content, kind="stable")
+    sorted_, classes = sort_groups(hashes, at[order], content[order], size)
+    order = order[sorted_]
+    later = np.zeros(len(at), dtype=bool)
+    later[order] = _above_least(docs[owner[order]], classes)
+    first, last = _runs(np.flatnonzero(later), owner) if later.any() else (order[:0], order[:0])
+    return ((docs[owner[~later]], place[~later], content[~later], at[~later]),
+            (docs[owner[first]], place[first], last - first + 1))
+
+
 def find_repeats(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, anchors: np.ndarray, text: np.ndarray,
                  size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, start and end of every covered run of stretches among fragments of a bucket."""
@@ -134,10 +168,9 @@ def find_repeats(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, ancho
     order = order[sorted_]
     covered = np.sort(order[_above_least(met.docs[owner[order]], classes)])
     if len(covered):
-        fragment, place = owner[covered], met.starts[owner[covered]] + inner[covered]
-        new = np.concatenate([[True], (np.diff(covered) > 1) | (fragment[1:] != fragment[:-1])])
-        last = np.append(np.flatnonzero(new)[1:] - 1, len(covered) - 1)
-        out.append((met.docs[fragment[new]], place[new], place[last] + size))
+        first, last = _runs(covered, owner)
+        place = met.starts[owner] + inner
+        out.append((met.docs[owner[first]], place[first], place[last] + size))
     return tuple(np.concatenate(c) for c in zip(*out))
 
 
@@ -159,6 +192,15 @@ def _in_several(values: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return out
 
 
+def _totals(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of ``counts`` over all places of each value."""
+    order = np.argsort(values, kind="stable")
+    edge = np.flatnonzero(np.concatenate([[True], np.diff(values[order]) != 0]))
+    out = np.empty(len(values), dtype=np.int64)
+    out[order] = np.repeat(np.add.reduceat(counts[order].astype(np.int64), edge), np.diff(np.append(edge, len(values))))
+    return out
+
+
 def _cut_part(part: pa.Table, size: int) -> tuple[list[np.ndarray], list[tuple[np.ndarray, ...]]]:
     """Texts of a part that can hold a repeat, and document, starts, counts and anchors of each."""
     texts, found = [], []
@@ -176,12 +218,13 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
                                 schema=schema)
 
 
-_ANNOUNCED = pa.schema([("bucket", pa.int32()), ("part", pa.int64()), ("anchors", pa.binary())])
+_ANNOUNCED = pa.schema([("bucket", pa.int32()), ("part", pa.int64()), ("anchors", pa.binary()), ("counts", pa.binary())])
 _PACKED = pa.schema([("bucket", pa.int32()), ("packed", pa.binary()), ("size", pa.int64()), ("done", pa.bool_())])
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 50,
-                   part_bytes: int = 4_000_000, bucket_bytes: int = 3_000_000, anchor_bytes: int = 64_000_000) -> DataFrame:
+                   part_bytes: int = 4_000_000, bucket_bytes: int = 3_000_000, anchor_bytes: int = 64_000_000,
+                   common: int = 10_000) -> DataFrame:
     """One row per document: id, ``n_bytes``, removed ``spans`` (bytes) and ``kept`` bytes.
 
     Every byte covered by a stretch of ``size`` bytes that also starts in a document with
@@ -190,7 +233,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     are rows without an id, which take no part. Rows that repeat an id are judged together.
     Ids are whole numbers. Other columns of ``docs`` are ignored, whatever their names; an
     empty table gives an empty result. ``part_bytes``, ``bucket_bytes`` and ``anchor_bytes``
-    say how much text stands behind one group of texts, fragments and announced anchors.
+    say how much text stands behind one group of texts, fragments and announced anchors;
+    fragments whose anchor has more than ``common`` of them are taken apart.
     """
     rows = docs.select(docs[id_column].cast("bigint").alias("id"), F.coalesce(docs[text_column], F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -203,18 +247,23 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         _, found = _cut_part(part, size)
         if not found:
             return _table([], _ANNOUNCED)
-        anchors = np.unique(np.concatenate([f[3] for f in found]))
-        board, name = anchors % np.uint64(boards), part["part"][0].as_py()
-        return _table([(b, name, np.unique((anchors[board == b] >> np.uint64(32)).astype(np.uint32)).tobytes())
-                       for b in np.unique(board).tolist()], _ANNOUNCED)
+        anchors = np.concatenate([f[3] for f in found])
+        board, name, out = anchors % np.uint64(boards), part["part"][0].as_py(), []
+        for b in np.unique(board).tolist():
+            own, counts = np.unique((anchors[board == b] >> np.uint64(32)).astype(np.uint32), return_counts=True)
+            out.append((b, name, own.tobytes(), np.minimum(counts, 65_535).astype(np.uint16).tobytes()))
+        return _table(out, _ANNOUNCED)
 
     def meet(board: pa.Table) -> pa.Table:
         lists = [np.frombuffer(a, np.uint32) for a in board["anchors"].to_pylist()]
-        several = _in_several(np.concatenate(lists), np.repeat(np.arange(len(lists)), list(map(len, lists))))
-        shared = np.split(several, np.cumsum(list(map(len, lists)))[:-1])
-        return board.set_column(2, "anchors", pa.array([a[s].tobytes() for a, s in zip(lists, shared)], pa.binary()))
-    kind = "bucket int, part bigint, anchors binary"
-    shared = rows.groupBy("part").applyInArrow(announce, kind).groupBy("bucket").applyInArrow(meet, kind)
+        anchors, ends = np.concatenate(lists), np.cumsum(list(map(len, lists)))[:-1]
+        several = _in_several(anchors, np.repeat(np.arange(len(lists)), list(map(len, lists))))
+        many = several & (_totals(anchors, np.concatenate([np.frombuffer(c, np.uint16) for c in board["counts"].to_pylist()])) > common)
+        pick = lambda chosen: pa.array([a[s].tobytes() for a, s in zip(lists, np.split(chosen, ends))], pa.binary())
+        return pa.table({"bucket": board["bucket"], "part": board["part"], "anchors": pick(several), "common": pick(many)})
+    kind = "bucket int, part bigint, anchors binary, "
+    shared = rows.groupBy("part").applyInArrow(announce, kind + "counts binary").groupBy("bucket").applyInArrow(
+        meet, kind + "common binary")
 
     def cut(part: pa.Table, shared: pa.Table) -> pa.Table:
         texts, found = _cut_part(part, size)
@@ -222,30 +271,42 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             return _table([], _PACKED)
         docs_, at, counts, anchors = map(np.concatenate, zip(*found))
         low = (anchors >> np.uint64(32)).astype(np.uint32)  # equal anchors stay equal; the sort tells others apart
-        known = [np.frombuffer(a, np.uint32).astype(np.uint64) * np.uint64(boards) + np.uint64(b)
-                 for b, a in zip(shared["bucket"].to_pylist(), shared["anchors"].to_pylist())]
-        met = _in_several(anchors, docs_)
-        if known:
-            met |= np.isin(low * np.uint64(boards) + anchors % np.uint64(boards), np.concatenate(known))
+        names = low * np.uint64(boards) + anchors % np.uint64(boards)
+        listed = lambda column: np.isin(names, np.concatenate([np.zeros(0, np.uint64), *(
+            np.frombuffer(a, np.uint32).astype(np.uint64) * np.uint64(boards) + np.uint64(b)
+            for b, a in zip(shared["bucket"].to_pylist(), shared[column].to_pylist()))]))
+        met, many = _in_several(anchors, docs_) | listed("anchors"), listed("common")
         if not met.any():
             return _table([], _PACKED)
         ends = np.cumsum([len(f[0]) for f in found])
         text = np.concatenate([_gather(t, f[1][m], f[2][m] + size - 1) for t, f, m in zip(texts, found, np.split(met, ends[:-1]))
                                if m.any()])
-        docs_, at, counts, anchors, low = (c[met] for c in (docs_, at, counts, anchors, low))
-        # Copies within these texts are settled here: however often a passage occurs, a
-        # bucket gets it once from each part.
+        docs_, at, counts, anchors, low, many = (c[met] for c in (docs_, at, counts, anchors, low, many))
+        # Copies of whole fragments within these texts are settled here, and so are those of
+        # single stretches under a common anchor: a bucket gets them once from each part.
         own = _Meeting(docs_, at, counts, low, text, size)
         done = own.rows[own.copied]
         lengths = counts + size - 1
         offsets = np.cumsum(lengths) - lengths
         bucket = (anchors % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        order = order[~np.isin(order, done)]
+        many[done] = False
+        order = order[~np.isin(order, done) & ~many[order]]
         edges = np.flatnonzero(np.diff(bucket[order], prepend=-1))
         out = [(int(bucket[own[0]]), *_pack(docs_[own], at[own], counts[own], low[own],
                                             _gather(text, offsets[own], lengths[own])), False)
                for own in np.split(order, edges[1:])]
+        if many.any():
+            parts_of = _gather(text, offsets[many], lengths[many])
+            (ids, places, content, spots), (later, begin, runs) = split_fragments(docs_[many], at[many], counts[many], parts_of, size)
+            bucket = (content % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                out.append((int(bucket[own[0]]), *_pack(
+                    ids[own], places[own], np.ones(len(own)), (content[own] >> np.uint64(32)).astype(np.uint32),
+                    _gather(parts_of, spots[own], np.full(len(own), size))), False))
+            if len(later):
+                out.append((int(later[0]) % buckets, *_pack(later, begin, runs, np.zeros(len(later), np.uint32), text[:0]), True))
         if len(done):
             out.append((int(docs_[0]) % buckets, *_pack(docs_[done], at[done], counts[done], low[done], text[:0]), True))
         return _table(out, _PACKED)

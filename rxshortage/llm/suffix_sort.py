@@ -47,6 +47,10 @@ class PrefixHashes:
         out[rest] = low
         return out
 
+    def whole(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """The hash of each stretch of ``size`` bytes, the same wherever it stands."""
+        return (self._sums[starts + size] - self._sums[starts]) * self._shift[starts]
+
     def start_keys(self, starts: np.ndarray) -> np.ndarray:
         """The first eight bytes of each stretch as one number."""
         key = np.zeros(len(starts), dtype=np.uint64)

@@ -65,7 +65,8 @@ def test_components_of_a_path_and_a_star(spark):
     assert found == {i: 0 for i in range(31)} | {i: 100 for i in range(100, 120)}
 
 
-def test_repeated_passages(documents):
+@pytest.mark.parametrize("sizes", [{}, {"part_bytes": 100_000, "common": 2}], ids=["usual", "common anchors"])
+def test_repeated_passages(documents, sizes):
     texts = sorted((r["doc_id"], (r["text"] or "").encode()) for r in documents.collect())
     first, expected = {}, {}
     for i, data in texts:
@@ -74,12 +75,25 @@ def test_repeated_passages(documents):
             if first.setdefault(data[s:s + 50], i) < i:
                 covered[s:s + 50] = True
         expected[i] = bytes(np.frombuffer(data, np.uint8)[~covered])
-    found = repeated_passages.remove_repeats(documents, bucket_bytes=50_000).collect()
+    found = repeated_passages.remove_repeats(documents, bucket_bytes=50_000, **sizes).collect()
     assert {r["doc_id"]: bytes(r["kept"]) for r in found} == expected
     for r in found:
         assert r["n_bytes"] - sum(s["end"] - s["start"] for s in r["spans"]) == len(r["kept"])
 
 
+def test_a_line_in_many_documents_does_not_gather_in_one_bucket():
+    """Single stretches around a common line differ, those within it stay with one document."""
+    line = b"a made-up line of sixty bytes that stands in every document."
+    texts = [hashlib.sha256(b"%d" % i).hexdigest()[:20].encode() + line for i in range(500)]
+    count = len(texts[0]) - 49
+    (docs, starts, content, _), covered = repeated_passages.split_fragments(
+        np.arange(500), np.zeros(500, dtype=np.int64), np.full(500, count), np.frombuffer(b"".join(texts), np.uint8), 50)
+    assert np.unique(content, return_counts=True)[1].max() < 20
+    assert docs[starts >= 20].tolist() == [0] * 11
+    ids, begin, runs = covered
+    assert set(ids[begin + runs == count].tolist()) == set(range(1, 500))
+
+
 def test_empty_tables(no_documents):
     assert exact_dedup.exact_duplicates(no_documents).count() == 0
     assert simhash.near_duplicates(no_documents).count() == 0
