@@ -23,8 +23,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def _run(x: np.ndarray, real: np.ndarray, w: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list]:
-    """States of one direction; ``x`` is (items, sequences, inputs). Also what learning needs."""
+def _run(x: np.ndarray, real: np.ndarray, w: np.ndarray, b: np.ndarray, learn: bool = True) -> tuple[np.ndarray, list]:
+    """States of one direction; ``x`` is (items, sequences, inputs). With ``learn`` also what learning needs."""
     size = len(b) // 4
     h = c = np.zeros((x.shape[1], size))
     states, kept = np.zeros((*x.shape[:2], size)), []
@@ -36,7 +36,8 @@ def _run(x: np.ndarray, real: np.ndarray, w: np.ndarray, b: np.ndarray) -> tuple
         there = real[t][:, None]
         cell = np.where(there, forget * c + write * new, c)
         shown = np.tanh(cell)
-        kept.append((h, c, forget, write, show, new, shown, there))
+        if learn:
+            kept.append((h, c, forget, write, show, new, shown, there))
         h, c = np.where(there, show * shown, h), cell
         states[t] = h
     return states, kept
@@ -62,7 +63,8 @@ def _learn(x: np.ndarray, w: np.ndarray, kept: list, slope: np.ndarray) -> tuple
 
 def label(x: np.ndarray, real: np.ndarray, weights: dict[str, np.ndarray]) -> np.ndarray:
     """Probability of label 1 for every item, (items, sequences)."""
-    ahead, back = _run(x, real, weights["wf"], weights["cf"])[0], _run(x[::-1], real[::-1], weights["wb"], weights["cb"])[0]
+    ahead = _run(x, real, weights["wf"], weights["cf"], learn=False)[0]
+    back = _run(x[::-1], real[::-1], weights["wb"], weights["cb"], learn=False)[0]
     return _sigmoid(np.concatenate([ahead, back[::-1]], axis=2) @ weights["out"] + weights["bias"])
 
 

@@ -28,6 +28,7 @@ _INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd
 _HIDDEN = set("head script style template noscript title textarea select svg".split())
 _SIZE = 48  # of the vectors of paths
 _WORDS = 8  # of the vectors of words
+_CELLS = 16_384  # blocks, padding included, that are labelled at a time, unless one page has more
 
 
 class _Blocks(HTMLParser):
@@ -126,9 +127,10 @@ def fit_layouts(phrases: list[str], pages: int = 5000, seed: int = 0) -> dict[st
 
 def main_text(pages: list[list[tuple]], weights: dict[str, np.ndarray]) -> list[str]:
     """The blocks labelled as main text of each page, joined by line breaks."""
-    order, out = sorted(range(len(pages)), key=lambda i: len(pages[i])), [""] * len(pages)
-    for at in range(0, len(order), 128):  # pages of similar length run side by side
-        part = order[at:at + 128]
+    order, out = sorted(range(len(pages)), key=lambda i: -len(pages[i])), [""] * len(pages)
+    while order:  # pages of similar length run side by side, a very long one alone
+        count = max(1, _CELLS // max(1, len(pages[order[0]])))
+        part, order = order[:count], order[count:]
         x, real = _padded([pages[i] for i in part])
         keep = label(x, real, weights) >= 0.5 if len(x) else real
         for j, i in enumerate(part):

@@ -1,9 +1,11 @@
 """Top-k search against brute force; main text of made-up pages."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from rxshortage.llm import html_text, pivot_search
+from rxshortage.llm import block_lstm, html_text, pivot_search
 
 
 def test_top_k(spark):
@@ -47,3 +49,16 @@ def test_main_text(spark, small_dir):
         inside = [t for path, t in html_text.blocks(row["html"]) if "article" in path]
         assert found[row["page_id"]]["text"] == "\n".join(inside)
     assert html_text.extract_text(pages.where(F.lit(False))).count() == 0
+
+
+def test_a_very_long_page_does_not_widen_the_others():
+    """Memory follows the blocks there are, not the longest page times the number of pages."""
+    weights = block_lstm.start_weights(html_text._SIZE + html_text._WORDS + 2, 20)
+    weights["bias"] += 50  # keeps every block
+    pages = [[(("p",), f"block {i}")] * n for i, n in enumerate([3, 4000, 0] + [5] * 125)]
+    tracemalloc.start()
+    found = html_text.main_text(pages, weights)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == ["\n".join(t for _, t in page) for page in pages]
+    assert peak < 50e6
