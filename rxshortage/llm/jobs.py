@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxshortage.llm import (byte_bpe, exact_dedup, html_text, mixing, pivot_search, quality, repeated_passages,
+from rxshortage.llm import (byte_bpe, exact_dedup, html_text, merkle, mixing, pivot_search, quality, repeated_passages,
                             simhash, token_counts, toxicity)
 from rxshortage.llm.tables import read
 
@@ -94,3 +94,22 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(read(spark, base_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proves every document against the root digest of the table.
+
+    Half of the documents are checked as a copy that lost its line breaks, so that the
+    result also shows which changes the manifest detects.
+    """
+    docs = read(spark, base_dir, "documents")
+    fields = [docs[c] for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    copied = F.crc32(docs["doc_id"].cast("string").cast("binary")) % 2 == 0
+    received = F.when(copied, F.translate(docs["text"], "\n", "")).otherwise(docs["text"])
+    leaves = docs.select("doc_id", "source", merkle.record_digest(*fields).alias("leaf"),
+                         merkle.record_digest(*fields[:-1], received).alias("received"))
+    proved = merkle.prove_rows(leaves)
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    folded = proved.withColumn("folded_root", merkle.fold(F.col("received"), F.col("proof")))
+    return folded.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
