@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxshortage.llm import (byte_bpe, exact_dedup, html_text, merkle, mixing, pivot_search, quality, repeated_passages,
+from rxshortage.llm import (byte_bpe, collocations, exact_dedup, html_text, merkle, mixing, pivot_search, quality, repeated_passages,
                             simhash, token_counts, toxicity)
 from rxshortage.llm.tables import read
 
@@ -113,3 +113,8 @@ def manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
     folded = proved.withColumn("folded_root", merkle.fold(F.col("received"), F.col("proof")))
     return folded.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
                          (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.find_collocations(read(spark, base_dir, "documents"))
