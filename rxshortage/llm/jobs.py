@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxshortage.llm import (byte_bpe, collocations, exact_dedup, html_text, merkle, mixing, pivot_search, quality, repeated_passages,
-                            simhash, token_counts, toxicity)
+                            simhash, token_counts, toxicity, word_windows)
 from rxshortage.llm.tables import read
 
 
@@ -118,3 +118,10 @@ def manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations.find_collocations(read(spark, base_dir, "documents"))
+
+
+def windows_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of every document once 13-word sequences of earlier documents are removed."""
+    found = word_windows.remove_repeats(read(spark, base_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
