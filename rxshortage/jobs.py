@@ -341,6 +341,12 @@ def answer_explorer_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def explorer_request_top_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fifteen highest-risk drugs that every logged explorer request showed."""
+    t = Tables(spark, base_dir)
+    return explorer.explorer_request_top_risk(t.requests, _scores(spark, base_dir))
+
+
 def search_request_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """How logged search texts behave: invalid, empty, no match or match."""
     t = Tables(spark, base_dir)

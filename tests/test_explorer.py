@@ -65,6 +65,21 @@ def test_answers_match_brute_force(frames):
         assert row.average_risk == pytest.approx(want[3]) if want[3] is not None else row.average_risk is None
 
 
+@pytest.mark.parametrize("k", [2, 15])
+def test_request_charts_match_brute_force(frames, k):
+    scores, requests = frames
+    want = []
+    for req in REQUESTS:
+        if _brute(req)[1]:
+            kept = [s for s in SCORES if (not req[1] or (s[1] is not None and re.search(req[1], s[1], re.IGNORECASE)))
+                    and (req[2] in (None, "All") or s[2] == req[2]) and _percent(s[3]) >= req[3]]
+            want += [(req[0], rank, s[0], s[1], _percent(s[3]))
+                     for rank, s in enumerate(sorted(kept, key=lambda s: (-s[3], s[0]))[:k], 1)]
+    got = explorer.explorer_request_top_risk(requests.unionByName(requests.where("false")), scores, k)
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[:2]) == want
+    assert explorer.explorer_request_top_risk(requests, scores.where("false")).isEmpty()
+
+
 def test_summary_boundaries(spark, frames):
     scores, _ = frames
     all_rows = explorer.explorer_summary(explorer.filter_scores(spark, scores)).first()

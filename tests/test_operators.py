@@ -1,13 +1,17 @@
 """Operators against brute force on made-up rows, including a very frequent key."""
 
+import functools
 import random
+import re
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rxshortage.operators.impute import fill_exact_median
 from rxshortage.operators.latest import latest_per_key
 from rxshortage.operators.ranking import global_rank, previous_in_group
+from rxshortage.operators.search import match_brands, scan_brands
 from rxshortage.sources.csv_files import read_csv, write_csv
 
 
@@ -61,23 +65,34 @@ def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
     assert sorted(read_csv(spark, str(tmp_path / "swapped"), df.schema).collect()) == sorted(df.collect())
 
 
-def test_regex_grid_tests_every_pair_once(spark):
-    import re
+# Made-up brand names and searches, a few of them invalid patterns.
+BRANDS = [f"BRAND{i} {'ZO' if i % 3 else 'mo'}{i % 7}" for i in range(300)] + [
+    None, "", "Q", "İSTANKA", "\u212AELVIN 5", "\u017Ftraße", "Épinex mg", "a|b (c) [d]", "x\nyz"]
+SEARCHES = ["zo1", "^BRAND1", "mo[0-3]$", "(", "[ab", "5 ", "d2", "*x", "", "q", "a.c", "ista", "istan", "KEL", "ST", "strasse",
+            "épi", "É", r"\d+ zo", "zo|mo1", "zo|[ab]x", "(?:ra)+nd2", "(br|an)9?", "z?o5", "(?x) z o 5", "(?-i:ZO)3", "zo(?!1)",
+            "(?<=nd)7", "b{0,1}rand5", r"\|b", r"\(c\)", "x.yz", "(?s)x.yz", "nd1|", "(zo)(?(1)4|5)", "brand29[0-9] zo"]
 
-    from rxshortage.operators.search import match_brands
-    # Made-up brand names and searches, a few of them invalid patterns.
-    brands = [f"BRAND{i} {'ZO' if i % 3 else 'mo'}{i % 7}" for i in range(300)] + [None]
-    texts = ["zo1", "^BRAND1", "mo[0-3]$", "(", "[ab", "5 ", "d2", "*x", ""]
-    got = match_brands(spark.createDataFrame([(t,) for t in texts], "pattern string"),
-                       spark.createDataFrame([(b,) for b in brands], "brand string"),
-                       brand_buckets=7, pattern_buckets=3).collect()
+
+@pytest.mark.parametrize("search", [match_brands, functools.partial(scan_brands, brand_buckets=7, pattern_buckets=3)],
+                         ids=["index", "every pair"])
+def test_brand_search_finds_what_re_finds(spark, search):
+    got = search(spark.createDataFrame([(t,) for t in SEARCHES * 2], "pattern string"),
+                 spark.createDataFrame([(b,) for b in BRANDS * 2], "brand string")).collect()
     want = set()
-    for t in texts:
+    for t in SEARCHES:
         try:
             rx = re.compile(t, re.IGNORECASE) if t else None
         except re.error:
             continue
-        for b in set(brands):
-            if rx is not None and b is not None and rx.search(b):
-                want.add((t, b))
+        want |= {(t, b) for b in BRANDS if rx is not None and b is not None and rx.search(b)}
     assert sorted((r.pattern, r.brand) for r in got) == sorted(want)
+
+
+def test_searches_with_plain_text_skip_other_brands(spark, monkeypatch):
+    """Only patterns that may match without any plain text meet every brand."""
+    scanned = []
+    monkeypatch.setattr("rxshortage.operators.search.scan_brands",
+                        lambda patterns, brands: scanned.extend(patterns.collect()) or scan_brands(patterns, brands))
+    match_brands(spark.createDataFrame([(t,) for t in ["^ZO", "ri|mo", "a.c", "vex.*20", "[ab]{3}", "("]], "pattern string"),
+                 spark.createDataFrame([("ZOVEX 20",)], "brand string"))
+    assert {r.pattern for r in scanned} == {"a.c", "[ab]{3}", "("}
