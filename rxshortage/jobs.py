@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxshortage import schemas
 from rxshortage.plans import (approx, catalogue, combined, evaluation, explorer, features, files,
-                              insights, pages, parity, reports)
+                              insights, landing, pages, parity, reports)
 from rxshortage.plans import model as m
 from rxshortage.sources import csv_files
 from rxshortage.sources.writes import write_parquet
 from rxshortage.streaming import refresh
-from rxshortage.session import checkpoint_root, run_folder
+from rxshortage.session import checkpoint_root, configure, run_folder
 from rxshortage.sources.tables import Tables
 
 
@@ -468,6 +468,21 @@ def report_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.report_changes(pages.parsed_export(t.reports), pages.ingest_report_pages(t.pages))
 
 
+def combined_from_landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The enriched report table from raw JSON downloads, by way of CSV exchange files.
+
+    ``base_dir`` holds the folders ``report_pages`` (one page per file), ``drug_products`` and
+    ``active_ingredients`` (an array of numbered records per file). Files that are cut off or
+    otherwise broken add no row and are listed in a table next to the result.
+    """
+    configure(spark)
+    folder = run_folder(spark, "landed-files")
+    landing.set_aside_unreadable(spark, base_dir, f"{folder}/unreadable")
+    landing.files_to_csv(spark, base_dir, f"{folder}/csv")
+    write_parquet(landing.combined_from_csv(spark, f"{folder}/csv"), f"{folder}/combined", "combined reports")
+    return spark.read.parquet(f"{folder}/combined")
+
+
 # Files and counts ------------------------------------------------------------------------------
 
 def reports_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:

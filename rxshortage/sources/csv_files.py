@@ -8,6 +8,8 @@ does not matter.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,6 +28,10 @@ _WRITE = {**_COMMON, "emptyValue": '""', "quoteAll": "false", "ignoreLeadingWhit
 _READ = {**_COMMON, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
          "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST", "enforceSchema": "false"}
 
+# Texts that spreadsheets and data-frame tools write for a missing value.
+MISSING_WORDS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+                 "NULL", "NaN", "None", "n/a", "nan", "null"]
+
 
 def write_csv(df: DataFrame, path: str, sort_by: list | None = None,
               drop: list | None = None) -> None:
@@ -44,15 +50,18 @@ def write_csv(df: DataFrame, path: str, sort_by: list | None = None,
     out.write.mode("overwrite").options(**_WRITE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, missing: Sequence[str] = ()) -> DataFrame:
     """Reads a headed CSV folder, binding columns by header name to ``schema``.
 
     Every column is read as text under its header name, then cast by name, so a
-    file with its columns in another order gives the same rows.
+    file with its columns in another order gives the same rows. A cell whose whole text is
+    one of ``missing`` (for example ``MISSING_WORDS``) is null, whatever its column.
     """
     header = spark.read.options(**_READ).csv(path).columns
     as_text = StructType([StructField(name, StringType(), True) for name in header])
     raw = spark.read.options(**_READ).schema(as_text).csv(path)
+    if missing:
+        raw = raw.select(*[F.when(~F.col(c).isin(*missing), F.col(c)).alias(c) for c in header])
     return raw.select(*[F.col(f.name) if isinstance(f.dataType, StringType)
                         else F.col(f.name).try_cast(f.dataType).alias(f.name)
                         for f in schema.fields])
