@@ -1,6 +1,7 @@
 """One entry point per job: ``job(spark, base_dir)`` reads the input tables under
 ``base_dir`` (``shortage_reports``, ``report_pages``, ``drug_products``,
-``active_ingredients``, ``explorer_requests`` as Parquet) and returns the result.
+``active_ingredients``, ``explorer_requests``, ``catalogue_history``, ``report_filings`` as
+Parquet) and returns the result.
 
 Jobs that write (the combined table, the model, CSV exchange files, streams) do so
 under a fresh folder below the session's ``spark.checkpoint.dir``.
@@ -11,10 +12,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxshortage import schemas
+from rxshortage.functions import literal_field, normalize_din
 from rxshortage.plans import (approx, catalogue, combined, evaluation, explorer, features, files,
-                              insights, landing, pages, parity, reports)
+                              insights, landing, pages, parity, record_time, reports, supply)
 from rxshortage.plans import model as m
 from rxshortage.sources import csv_files
 from rxshortage.sources.writes import write_parquet
@@ -187,6 +190,38 @@ def drug_history_at_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.drug_history_at_cutoff(_facts(Tables(spark, base_dir)))
 
 
+# What was on record ---------------------------------------------------------------------
+
+def catalogue_at_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalogue per DIN as it stood at the cutoff, at the export and at the refresh."""
+    return record_time.catalogue_at_dates(Tables(spark, base_dir).history)
+
+
+def point_in_time_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training features from what was on record before the cutoff, and nothing later."""
+    t, materialize = Tables(spark, base_dir), materializer(spark)
+    current = reports.current_reports(t.reports, FEATURE_INPUTS + ["actual_end_date"])
+    facts = combined.with_start_date(current.withColumns(
+        {"din": normalize_din("din"), "report_type": literal_field("type", "label"), "manufacturer_count": F.lit(None)}))
+    known = materialize(record_time.facts_on_record(facts, t.filings, t.history))
+    return features.training_set(known, materialize=materialize)
+
+
+def point_in_time_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out metrics with features as downloaded and with features as known at the cutoff."""
+    sets = {"as_downloaded": training_set(spark, base_dir), "as_known": point_in_time_training_set(spark, base_dir)}
+    materialize = materializer(spark)
+    return evaluation.compare_training_sets(spark, {n: materialize(s) for n, s in sets.items()}, materialize)
+
+
+def din_history_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per DIN, class and manufacturer count before and after the refresh."""
+    t = Tables(spark, base_dir)
+    export = pages.parsed_export(t.reports)
+    return record_time.din_history_changes(
+        export, pages.merge_report_refresh(export, pages.ingest_report_pages(t.pages)), t.history)
+
+
 # Model -------------------------------------------------------------------------------
 
 def _training(spark: SparkSession, base_dir: str):
@@ -432,6 +467,32 @@ def label_rate_by_class_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.label_rate_by_class_bucket(training_set(spark, base_dir))
 
 
+def _spans_input(t: Tables) -> DataFrame:
+    return reports.current_reports(t.reports, START_INPUTS + ["din", "type", "actual_end_date", "updated_date"])
+
+
+def open_shortages_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shortages open and drugs short at the start of every month."""
+    return supply.open_shortages_by_month(materializer(spark)(_spans_input(Tables(spark, base_dir))))
+
+
+def shortage_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The unbroken periods in which each drug was short."""
+    return supply.shortage_periods(materializer(spark)(_spans_input(Tables(spark, base_dir))))
+
+
+def shortage_alternatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every drug now short, available drugs with the same ingredients and their companies."""
+    t = Tables(spark, base_dir)
+    return supply.shortage_alternatives(_combined(t, ["type", "status"]), t.products, t.ingredients)
+
+
+def shortage_notice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per year, how many days before its start a shortage is filed."""
+    t = Tables(spark, base_dir)
+    return supply.shortage_notice(_spans_input(t), t.filings)
+
+
 # Landed pages --------------------------------------------------------------------------------
 
 def flatten_report_pages(spark: SparkSession, base_dir: str) -> DataFrame:

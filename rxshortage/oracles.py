@@ -2,14 +2,14 @@
 
 Each query runs in DuckDB over the input tables registered as views under their
 own names (``shortage_reports``, ``report_pages``, ``drug_products``,
-``active_ingredients``, ``explorer_requests``). The SQL itself lives next to each
+``active_ingredients``, ``explorer_requests``, ``catalogue_history``, ``report_filings``). The SQL itself lives next to each
 job's code; this module only gathers it by job name.
 """
 
 from __future__ import annotations
 
 from rxshortage.plans import (approx, catalogue, combined, evaluation, features, files, insights,
-                              model, pages, reports)
+                              model, pages, record_time, reports, supply)
 from rxshortage.streaming import refresh
 
 ORACLE_SQL: dict[str, str] = {
@@ -56,6 +56,13 @@ ORACLE_SQL: dict[str, str] = {
     "holdout_split": evaluation.HOLDOUT_SPLIT_SQL,
     "feature_scaling_stats": model.FEATURE_SCALING_STATS_SQL,
     "approx_top_ingredients": approx.APPROX_TOP_INGREDIENTS_SQL,
+    "catalogue_at_dates": record_time.CATALOGUE_AT_DATES_SQL,
+    "point_in_time_training_set": record_time.POINT_IN_TIME_TRAINING_SET_SQL,
+    "din_history_changes": record_time.DIN_HISTORY_CHANGES_SQL,
+    "open_shortages_by_month": supply.OPEN_SHORTAGES_BY_MONTH_SQL,
+    "shortage_alternatives": supply.SHORTAGE_ALTERNATIVES_SQL,
+    "shortage_periods": supply.SHORTAGE_PERIODS_SQL,
+    "shortage_notice": supply.SHORTAGE_NOTICE_SQL,
     "stream_report_pages": pages.INGEST_REPORT_PAGES_SQL,
     "stream_page_audit": pages.AUDIT_REPORT_PAGES_SQL,
     "stream_monthly_counts": refresh.STREAM_MONTHLY_COUNTS_SQL,

@@ -104,6 +104,35 @@ def holdout_evaluation(spark: SparkSession, facts: DataFrame, cutoff: dt.datetim
     return holdout_metrics(spark, score_training(held, model))
 
 
+def compare_training_sets(spark: SparkSession, sets: dict[str, DataFrame],
+                          materialize: Materialize | None = None) -> DataFrame:
+    """Held-out metrics of a model per training set, over the drugs that all sets share.
+
+    The same drugs are fitted on and held out each time, so only feature values make a
+    difference. Where the drugs fitted on have a single label, the metrics are null.
+    """
+    results = None
+    unlisted = spark.createDataFrame([], "rank int, atc_description string")  # models used here and not saved need no class list
+    for name, training in sets.items():
+        for other in sets.values():
+            training = training.join(other.select("din"), "din", "left_semi") if other is not sets[name] else training
+        if materialize is not None:
+            training = materialize(training)
+        fitted, held = training.where(~_held_out()), training.where(_held_out())
+        rows, labels = fitted.agg(F.count(F.lit(1)), F.count_distinct("label")).first()
+        if labels == 2:
+            model = fit_on(fitted, unlisted, materialize)
+            metrics = holdout_metrics(spark, score_training(held, model))
+        else:
+            empty = [F.lit(None).cast("double").alias(c) for c in ("auc", "recall", "precision", "accuracy")]
+            metrics = held.agg(F.count(F.lit(1)).alias("holdout_rows"), F.count_if(F.col("label") == 1).alias("positives")
+                               ).select("*", *empty)
+        row = metrics.select(F.lit(name).alias("features"), F.lit(rows).cast("bigint").alias("training_rows"),
+                             "holdout_rows", "positives", "auc", "recall", "precision", "accuracy")
+        results = row if results is None else results.unionByName(row)
+    return results
+
+
 def holdout_scores(facts: DataFrame, cutoff: dt.datetime,
                    materialize: Materialize | None = None) -> DataFrame:
     """Held-out drugs with label and score under a model fitted on the rest."""

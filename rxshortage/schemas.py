@@ -56,10 +56,19 @@ EXPLORER_REQUESTS = StructType(_fields(
     "request_id long, requested_at timestamp, session_id string, search_text string, "
     "therapeutic_class string, min_risk_pct long"))
 
+CATALOGUE_HISTORY = StructType(_fields(
+    "state_id long, drug_code long, recorded_at timestamp, drug_identification_number string, "
+    "company_name string, class_name string, on_market boolean")
+    + [StructField("ingredient_names", ArrayType(StringType()), True)])
+
+REPORT_FILINGS = StructType(_fields("report_id long, filed_at timestamp, tier_3_at timestamp"))
+
 TABLES = {
     "shortage_reports": SHORTAGE_REPORTS,
     "report_pages": REPORT_PAGES,
     "drug_products": DRUG_PRODUCTS,
     "active_ingredients": ACTIVE_INGREDIENTS,
     "explorer_requests": EXPLORER_REQUESTS,
+    "catalogue_history": CATALOGUE_HISTORY,
+    "report_filings": REPORT_FILINGS,
 }

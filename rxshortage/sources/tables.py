@@ -54,3 +54,11 @@ class Tables:
     @property
     def requests(self) -> DataFrame:
         return self._get("explorer_requests")
+
+    @property
+    def history(self) -> DataFrame:
+        return self._get("catalogue_history")
+
+    @property
+    def filings(self) -> DataFrame:
+        return self._get("report_filings")

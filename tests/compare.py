@@ -8,7 +8,7 @@ import math
 import duckdb
 
 INPUT_TABLES = ["shortage_reports", "report_pages", "drug_products", "active_ingredients",
-                "explorer_requests"]
+                "explorer_requests", "catalogue_history", "report_filings"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

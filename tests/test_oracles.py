@@ -9,7 +9,9 @@ from rxshortage.oracles import ORACLE_SQL
 # Jobs also checked on the folder of nulls, repeated rows and repeated keys.
 ODD_ROW_JOBS = ["current_reports", "parse_report_literals", "normalize_dins", "report_start_dates",
                 "drug_dimension", "combined_dataset", "drug_features", "training_set",
-                "ingest_report_pages", "merge_report_refresh", "quarantine_bad_reports"]
+                "ingest_report_pages", "merge_report_refresh", "quarantine_bad_reports",
+                "catalogue_at_dates", "point_in_time_training_set", "din_history_changes",
+                "open_shortages_by_month", "shortage_periods", "shortage_alternatives", "shortage_notice"]
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
