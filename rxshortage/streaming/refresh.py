@@ -8,6 +8,8 @@ into several micro-batches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
@@ -20,6 +22,7 @@ from rxshortage.plans.combined import enrich_reports, with_start_date
 from rxshortage.operators.ranking import global_rank
 from rxshortage.plans.features import drug_features
 from rxshortage.plans.reports import TIE_ORDER
+from rxshortage.streaming.month_counts import add_steps, month_steps, month_table
 from rxshortage.streaming.sinks import (is_dir, read_landed, read_stream, read_upserts,
                                         start_landing, start_upserts)
 
@@ -62,9 +65,6 @@ def stream_report_pages(spark: SparkSession, pages_path: str, folder: str,
     return landed_reports(spark, f"{folder}/upserts")
 
 
-_ID = StructType([StructField("id", LongType())])
-
-
 def _page_partials(pages: DataFrame) -> DataFrame:
     """Decomposable audit counters of a set of pages (sums, maxima, minima)."""
     size = F.coalesce(F.array_size("data"), F.lit(0))
@@ -77,14 +77,21 @@ def _page_partials(pages: DataFrame) -> DataFrame:
         F.count_if(missing).alias("pages_missing_counters"))
 
 
-def _audit_from_partials(partials: DataFrame, distinct_ids: int) -> DataFrame:
+_AUDIT_PART = ("pages long, records long, total long, total_pages long, remaining long, empty_pages long, "
+               "pages_missing_counters long, ids long")
+
+
+def _audit_so_far(spark: SparkSession, parts: str) -> DataFrame:
+    """The audit from the counters of all batches so far, a row or two for each."""
+    partials = spark.read.schema(_AUDIT_PART).parquet(parts) if is_dir(spark, parts) else spark.createDataFrame([], _AUDIT_PART)
     one = partials.agg(
+        F.coalesce(F.sum("ids"), F.lit(0)).cast("bigint").alias("ids"),
         F.sum("pages").alias("pages"), F.sum("records").alias("records"),
         F.coalesce(F.max("total"), F.lit(0)).alias("declared_total"),
         F.coalesce(F.max("total_pages"), F.lit(1)).alias("declared_pages"),
         F.coalesce(F.min("remaining"), F.lit(0)).alias("min_remaining"),
         F.sum("empty_pages").alias("empty_pages"), F.sum("pages_missing_counters").alias("missing"))
-    ids = F.lit(distinct_ids).cast("bigint")
+    ids = F.col("ids")
     return one.select(
         F.coalesce(F.col("pages"), F.lit(0)).cast("bigint").alias("pages"),
         F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"), ids.alias("distinct_ids"),
@@ -101,48 +108,42 @@ def stream_page_audit(spark: SparkSession, pages_path: str, folder: str,
 
     Pages are de-duplicated by ``page_file`` in the state store. Each micro-batch
     adds one row of decomposable counters (written per batch id, so replays
-    overwrite it); record ids are de-duplicated by a second stream into a file sink.
-    After every batch the audit is rebuilt from the counter rows and the ids landed
-    so far and written to ``<folder>/audit``; the returned audit is rebuilt once all
-    input has been read.
+    overwrite it); a second stream de-duplicates record ids and adds the number of new
+    ones. After every batch the audit is added up from these few rows and written to
+    ``<folder>/audit``.
     """
     def fresh_pages() -> DataFrame:
         stream = read_stream(spark, pages_path, schemas.REPORT_PAGES, max_files_per_trigger)
         return stream.dropDuplicates(["page_file"])
 
-    ids = fresh_pages().select(F.explode("data.id").alias("id")).dropDuplicates(["id"])
-    partials = f"{folder}/partials"
+    parts = f"{folder}/parts"
 
-    def write_partials(batch: DataFrame, batch_id: int) -> None:
-        _page_partials(batch).write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}")
-        distinct_ids = read_landed(spark, f"{folder}/ids", _ID).count()
-        _audit_from_partials(spark.read.parquet(partials), distinct_ids) \
-            .write.mode("overwrite").parquet(f"{folder}/audit")
+    def write_counters(batch: DataFrame, batch_id: int) -> None:
+        _page_partials(batch).write.mode("overwrite").parquet(f"{parts}/part=pages-{batch_id}")
+        _audit_so_far(spark, parts).write.mode("overwrite").parquet(f"{folder}/audit")
 
-    queries = [
-        start_landing(ids, f"{folder}/ids", f"{folder}/checkpoint-ids"),
-        fresh_pages().writeStream.foreachBatch(write_partials)
-        .option("checkpointLocation", f"{folder}/checkpoint-pages").trigger(availableNow=True).start(),
-    ]
-    for q in queries:
-        q.awaitTermination()
-    counters = (spark.read.parquet(partials) if is_dir(spark, partials)
-                else _page_partials(spark.createDataFrame([], schemas.REPORT_PAGES)))
-    return _audit_from_partials(counters, read_landed(spark, f"{folder}/ids", _ID).count())
+    def write_new_ids(batch: DataFrame, batch_id: int) -> None:
+        batch.agg(F.count("id").alias("ids")).write.mode("overwrite").parquet(f"{parts}/part=ids-{batch_id}")
+
+    ids = fresh_pages().select(F.explode("data.id").alias("id")).dropDuplicates(["id"])
+    for rows, write, name in ((ids, write_new_ids, "ids"), (fresh_pages(), write_counters, "pages")):
+        (rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoint-{name}")
+         .trigger(availableNow=True).start().awaitTermination())
+    return _audit_so_far(spark, parts)
 
 
 def stream_monthly_counts(spark: SparkSession, pages_path: str, folder: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Report counts per start month and type, corrected as revisions and late records land.
 
-    The stream maintains the current version of every report id; counting those versions
-    puts each report in one month, however often and in whatever order it arrived.
+    The month table is current after every batch (``month_counts.month_table``), and a batch
+    costs what its own records cost: see ``month_counts``.
     """
-    landed = stream_report_pages(spark, pages_path, folder, max_files_per_trigger)
-    start = F.coalesce(parse_instant("actual_start_date"), parse_instant("anticipated_start_date"))
-    dated = landed.select(F.trunc(F.to_date(start), "month").alias("month"), "report_type")
-    return dated.where(F.col("month").isNotNull()).groupBy("month", "report_type").agg(
-        F.count(F.lit(1)).alias("reports"))
+    stream = read_stream(spark, pages_path, schemas.REPORT_PAGES, max_files_per_trigger)
+    query = (month_steps(stream).writeStream.foreachBatch(add_steps(f"{folder}/months"))
+             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return month_table(spark, f"{folder}/months")
 
 
 _PAIR = StructType([StructField("din", LongType()), StructField("id", LongType())])
@@ -205,9 +206,14 @@ def stream_rescore_drugs(spark: SparkSession, pages_path: str, reports: DataFram
     """
     model = m.load_model(spark, model_path)
     top = m.top_classes_frame(spark, model)
-    export = page_plans.parsed_export(reports)
     upserts = f"{folder}/upserts"
 
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/tables/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+    export = store(page_plans.parsed_export(reports))  # parsed once, read by every rescore
+
     current = {"scored": False}
 
     def rescore(batch_id: int | None) -> None:
@@ -219,7 +225,7 @@ def stream_rescore_drugs(spark: SparkSession, pages_path: str, reports: DataFram
                                                products, ingredients))
         scored = m.score_drugs(drug_features(facts, top), model)
         ranked = global_rank(scored.select("din", "risk_score"),
-                               [F.desc("risk_score"), F.asc("din")], "rank")
+                             [F.desc("risk_score"), F.asc("din")], "rank", store)
         ranked.write.mode("overwrite").parquet(f"{folder}/scores")
         current["scored"] = True
 
