@@ -16,7 +16,7 @@ def start_weights(inputs: int, hidden: int, seed: int = 0) -> dict[str, np.ndarr
     for side in "fb":
         weights["w" + side] = draw.normal(0, (inputs + hidden) ** -0.5, (inputs + hidden, 4 * hidden))
         weights["c" + side] = np.concatenate([np.ones(hidden), np.zeros(3 * hidden)])
-    return weights
+    return {k: v.astype(np.float32) for k, v in weights.items()}
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -26,8 +26,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def _run(x: np.ndarray, real: np.ndarray, w: np.ndarray, b: np.ndarray, learn: bool = True) -> tuple[np.ndarray, list]:
     """States of one direction; ``x`` is (items, sequences, inputs). With ``learn`` also what learning needs."""
     size = len(b) // 4
-    h = c = np.zeros((x.shape[1], size))
-    states, kept = np.zeros((*x.shape[:2], size)), []
+    h = c = np.zeros((x.shape[1], size), x.dtype)
+    states, kept = np.zeros((*x.shape[:2], size), x.dtype), []
     read = x @ w[:x.shape[2]] + b
     for t in range(len(x)):
         gates = read[t] + h @ w[x.shape[2]:]
@@ -46,7 +46,7 @@ def _run(x: np.ndarray, real: np.ndarray, w: np.ndarray, b: np.ndarray, learn: b
 def _learn(x: np.ndarray, w: np.ndarray, kept: list, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Gradients of one direction's weights from those of its states."""
     size, dw = slope.shape[2], np.zeros_like(w)
-    db, dh, dc = np.zeros(w.shape[1]), np.zeros(slope.shape[1:]), np.zeros(slope.shape[1:])
+    db, dh, dc = np.zeros(w.shape[1], w.dtype), np.zeros(slope.shape[1:], w.dtype), np.zeros(slope.shape[1:], w.dtype)
     for t in range(len(x) - 1, -1, -1):
         h, c, forget, write, show, new, shown, there = kept[t]
         up = dh + slope[t]
@@ -74,15 +74,18 @@ def train(x: np.ndarray, real: np.ndarray, truth: np.ndarray, hidden: int = 20,
     weights, draw = start_weights(x.shape[2], hidden, seed), np.random.default_rng(seed)
     mean = {k: np.zeros_like(v) for k, v in weights.items()}
     square = {k: np.zeros_like(v) for k, v in weights.items()}
-    step = 0
+    lengths, step = real.sum(axis=0), 0
     for _ in range(epochs):
         order = draw.permutation(x.shape[1])
-        for part in np.array_split(order, max(1, len(order) // batch)):
-            xs, there = x[:, part], real[:, part]
+        order = order[np.argsort(lengths[order] // 4, kind="stable")]  # those of similar length run side by side
+        parts = np.array_split(order, max(1, len(order) // batch))
+        for part in (parts[i] for i in draw.permutation(len(parts))):
+            end = lengths[part].max()
+            xs, there = x[:end, part], real[:end, part]
             ahead, kept_f = _run(xs, there, weights["wf"], weights["cf"])
             back, kept_b = _run(xs[::-1], there[::-1], weights["wb"], weights["cb"])
             both = np.concatenate([ahead, back[::-1]], axis=2)
-            error = np.where(there, _sigmoid(both @ weights["out"] + weights["bias"]) - truth[:, part], 0) / len(part)
+            error = np.where(there, _sigmoid(both @ weights["out"] + weights["bias"]) - truth[:end, part], 0) / np.float32(len(part))
             slope = error[..., None] * weights["out"]
             gradient = {"out": np.tensordot(error, both, 2), "bias": error.sum(keepdims=True)[0]}
             gradient["wf"], gradient["cf"] = _learn(xs, weights["wf"], kept_f, slope[..., :hidden])

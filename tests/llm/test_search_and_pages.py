@@ -1,8 +1,12 @@
 """Top-k search against brute force; main text of made-up pages."""
 
+import html
+import re
+import time
 import tracemalloc
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rxshortage.llm import block_lstm, html_text, pivot_search
@@ -38,26 +42,64 @@ PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p{margin:0}</styl
 <footer>&copy; 2024</footer></body></html>"""
 
 
-def test_main_text(spark, small_dir):
-    pages = spark.read.parquet(f"{small_dir}/pages.parquet").select("page_id", "url", "html")
-    own = spark.createDataFrame([(-1, "a", PAGE), (-2, None, None), (-3, "c", ""), (-4, "d", "<p")], pages.schema)
+STORY = ["The river rose in the night and the village woke to the sound of water against the doors.",
+         "By noon the bridge was gone, and nobody could reach the other side.", "Help came late."]
+# Made-up pages with their main text as a reader would pick it.
+WRITTEN = [
+    (PAGE, ["A & B", "First bold words.", "Second <part>.", "One point"]),
+    ("<html><body><div><h1>The flood</h1>" + "".join(f"<p>{p}</p>" for p in STORY) + "</div></body></html>", ["The flood", *STORY]),
+    ("".join(f"<p>{p}" for p in STORY), STORY),
+    (f"<body><nav><a>Home</a></nav><article><h2>Flood</h2><p>{STORY[0]}</p><p>Buy now and save 30 %!</p><p>{STORY[2]}</p></article>",
+     ["Flood", STORY[0], STORY[2]]),
+    (f"<article><p>{STORY[1]}</p></article><div id='respond'>Great article, thank you!</div><footer>Contact us</footer>", [STORY[1]]),
+    (f"<ul class=menu><li><a>Home</a><li><a>News</a></ul><p>{STORY[0]}</p><p>{STORY[1]}</p><p>We use cookies to improve this site.</p>",
+     STORY[:2]),
+    (None, []), ("", []), ("<p", []), ("<nav><a>Home</a></nav>", []),
+]
+
+
+def _article(page: str) -> str:
+    """What stands in the article element, read without the operator's parser."""
+    inner = re.sub(r"<!--.*?-->", "", re.search(r"<article[^>]*>(.*?)(</article>|<footer|$)", page, re.DOTALL)[1], flags=re.DOTALL)
+    parts = re.split(r"</?(?:p|h\d|ul|ol|li|div|blockquote|table|tr|td|pre|section)\b[^>]*>", re.sub(r"<br\s*/?>", " ", inner))
+    texts = [" ".join(html.unescape(re.sub(r"<[^>]+>", "", part)).split()) for part in parts]
+    return "\n".join(t for t in texts if t)
+
+
+def test_main_text(spark, data_root):
+    pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").select("page_id", "url", "html")
+    own = spark.createDataFrame([(-i, None, page) for i, (page, _) in enumerate(WRITTEN, 1)], pages.schema)
     found = {r["page_id"]: r for r in html_text.extract_text(pages.union(own).withColumn("text", F.lit(1))).collect()}
-    assert found[-1]["text"] == "A & B\nFirst bold words.\nSecond <part>.\nOne point"
-    assert found[-1]["n_chars"] == len(found[-1]["text"])
-    assert found[-2]["text"] == found[-3]["text"] == "" and found[-2]["url"] is None
-    for row in pages.collect():  # these pages keep their text in <article>
-        inside = [t for path, t in html_text.blocks(row["html"]) if "article" in path]
-        assert found[row["page_id"]]["text"] == "\n".join(inside)
+    for i, (_, text) in enumerate(WRITTEN, 1):
+        assert (found[-i]["text"], found[-i]["n_chars"]) == ("\n".join(text), len("\n".join(text)))
+    for row in pages.collect():
+        assert found[row["page_id"]]["text"] == _article(row["html"])
     assert html_text.extract_text(pages.where(F.lit(False))).count() == 0
 
 
+@pytest.mark.parametrize("page", ["<div>" * 100_000 + "a", "<p>" + "<b>x" * 100_000, "<ul>" + "<li>x" * 50_000,
+                                  "".join(f"<div class=c{i}>t" for i in range(30_000))], ids=["blocks", "inline", "items", "classes"])
+def test_deep_and_long_pages_take_linear_time(page):
+    start = time.process_time()
+    assert html_text.blocks(page)
+    assert time.process_time() - start < 30
+
+
+def test_every_word_of_a_block_counts():
+    words = html_text.WordVectors(["the river rose in the night"])
+    plain = html_text._codes("the river rose in the night " * 20)
+    assert not words.mean(plain).any() and words.mean(np.append(plain, html_text._codes("cookies"))).any()
+
+
 def test_a_very_long_page_does_not_widen_the_others():
     """Memory follows the blocks there are, not the longest page times the number of pages."""
-    weights = block_lstm.start_weights(html_text._SIZE + html_text._WORDS + 2, 20)
+    weights = block_lstm.start_weights(html_text.INPUTS, 20)
     weights["bias"] += 50  # keeps every block
-    pages = [[(("p",), f"block {i}")] * n for i, n in enumerate([3, 4000, 0] + [5] * 125)]
+    path = np.zeros(html_text._SIZE)
+    pages = [[(path, f"block {i}")] * n for i, n in enumerate([3, 4000, 0] + [5] * 125)]
+    words = html_text.WordVectors([])
     tracemalloc.start()
-    found = html_text.main_text(pages, weights)
+    found = html_text.main_text(pages, words, weights)
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert found == ["\n".join(t for _, t in page) for page in pages]
