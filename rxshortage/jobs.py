@@ -272,6 +272,21 @@ def risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def refresh_risk_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trains and scores anew on the refreshed reports and shows how each drug's risk moved."""
+    t, materialize = Tables(spark, base_dir), materializer(spark)
+    merged = pages.merge_report_refresh(pages.parsed_export(t.reports), pages.ingest_report_pages(t.pages))
+    facts = materialize(combined.with_start_date(
+        combined.enrich_reports(merged.drop("updated_date", "source"), t.products, t.ingredients)))
+    top = materialize(features.top_classes(facts))
+    training = materialize(features.training_set(facts, top=top, materialize=materialize))
+    model = evaluation.fit_on(training, top, materialize)
+    refreshed = m.risk_scores(features.drug_features(facts, top, materialize), model, materialize)
+    folder = run_folder(spark, "refreshed-scores")
+    write_parquet(refreshed, folder, "refreshed drug scores")
+    return explorer.risk_changes(risk_scores(spark, base_dir), spark.read.parquet(folder))
+
+
 def model_save_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Saves the trained model, reloads it and scores all drugs without refitting."""
     facts, top, _, model, _ = _trained(spark, base_dir)

@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from rxshortage import jobs
 from rxshortage.plans import explorer
 
 # Made-up scored drugs: brands with case, accents and repeats; a null brand and class.
@@ -80,6 +81,23 @@ def test_request_charts_match_brute_force(frames, k):
     assert explorer.explorer_request_top_risk(requests, scores.where("false")).isEmpty()
 
 
+def test_risk_changes_between_two_runs(spark):
+    kind = "din long, brand_name string, risk_score double"
+    old = spark.createDataFrame([(1, "A", 0.7), (2, "B", 0.9), (3, "C", 0.1), (4, "D", 0.2)], kind)
+    new = spark.createDataFrame([(1, "A2", 0.7006), (2, None, 0.95), (3, "C", 0.7004), (5, "E", 0.8)], kind)
+    assert sorted(map(tuple, explorer.risk_changes(old, new).collect())) == [
+        (1, "A2", 0.7, 0.7006, True), (2, None, 0.9, 0.95, False), (3, "C", 0.1, 0.7004, False),
+        (4, "D", 0.2, None, False), (5, "E", None, 0.8, True)]
+
+
+def test_a_refresh_without_reports_changes_no_score(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(jobs.Tables, "pages", property(lambda t: t._get("report_pages").where("false")))
+    found = jobs.refresh_risk_changes(spark, small_dir)
+    assert found.count() > 50
+    # The fit adds rows up in any order, so the last digits may differ.
+    assert found.where("new_risk_score is null or abs(old_risk_score - new_risk_score) > 1e-6 or newly_high_risk").isEmpty()
+
+
 def test_summary_boundaries(spark, frames):
     scores, _ = frames
     all_rows = explorer.explorer_summary(explorer.filter_scores(spark, scores)).first()
