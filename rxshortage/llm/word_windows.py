@@ -25,7 +25,7 @@ _GROUP = 3  # words of a group that can be a minimiser
 _COMMON = 100_000  # most common groups that rank last
 _LAST = np.uint64(1 << 63)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_CODEC = pa.Codec("zstd", compression_level=6)
+_CODEC = pa.Codec("zstd", compression_level=3)
 # A word that no UTF-8 text contains stands between two documents.
 _END = b"\xff"
 
@@ -44,9 +44,10 @@ class _Words:
     def __init__(self, texts: list[bytes]):
         self.tokens = (b" " + _END + b" ").join(texts).split()
         coded = pa.array(self.tokens, pa.binary()).dictionary_encode()
-        self.ends = np.array([w == _END for w in coded.dictionary.to_pylist()], bool)[coded.indices.to_numpy()]
-        hashes = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
-        self.groups = _rolling(hashes[coded.indices.to_numpy()], _GROUP) >> np.uint64(1)
+        distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        self.ends = codes == (distinct.index(_END) if _END in distinct else -1)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
+        self.groups = _rolling(hashes[codes], _GROUP) >> np.uint64(1)
 
     def whole(self, size: int) -> np.ndarray:
         """Whether the ``size`` words from each one on stand in one text."""
@@ -86,14 +87,18 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
 
 
 def _pack(rows: np.ndarray, texts: list[bytes]) -> tuple[int, int, bytes]:
-    """Columns of whole numbers and a text for each, as one compressed value."""
-    data = rows.astype(np.int64).tobytes() + b" ".join(texts)
+    """Id, mark, place and number of windows of runs, and a text for each, as one compressed value.
+
+    Runs stand in the order of their ids, so only the steps between these are kept.
+    """
+    data = np.diff(rows[0], prepend=0).tobytes() + rows[1:].astype(np.int32).tobytes() + b" ".join(texts)
     return rows.shape[1], len(data), _CODEC.compress(data, asbytes=True)
 
 
 def _unpack(count: int, size: int, packed: bytes) -> tuple[np.ndarray, bytes]:
     data = _CODEC.decompress(packed, size, asbytes=True)
-    return np.frombuffer(data, np.int64, 4 * count).reshape(4, count), data[32 * count:]
+    rest = np.frombuffer(data, np.int32, 3 * count, 8 * count).reshape(3, count)
+    return np.vstack([np.cumsum(np.frombuffer(data, np.int64, count)), rest]), data[20 * count:]
 
 
 def _cut(chunk: pa.Table, size: int, buckets: int, common: np.ndarray) -> list[tuple[int, bool, int, int, bytes]]:
