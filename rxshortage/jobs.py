@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from rxshortage import schemas
 from rxshortage.functions import literal_field, normalize_din
-from rxshortage.plans import (approx, catalogue, combined, evaluation, explorer, features, files,
-                              insights, landing, pages, parity, record_time, reports, supply)
+from rxshortage.plans import (approx, catalogue, combined, early_warning, evaluation, explorer, features, files,
+                              insights, landing, pages, parity, record_time, recovery, reports, supply)
 from rxshortage.plans import model as m
 from rxshortage.sources import csv_files
 from rxshortage.sources.writes import write_parquet
@@ -131,6 +131,13 @@ def duplicate_product_dins(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalogue.duplicate_product_dins(Tables(spark, base_dir).products)
 
 
+def recover_missing_dins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reports without a readable DIN and the catalogue DIN their company and brand point to."""
+    t = Tables(spark, base_dir)
+    current = reports.current_reports(t.reports, ["din", "en_drug_brand_name", "company_name"])
+    return recovery.recover_missing_dins(current, t.products)
+
+
 # Enriched reports ------------------------------------------------------------------------
 
 def combined_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -197,13 +204,17 @@ def catalogue_at_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return record_time.catalogue_at_dates(Tables(spark, base_dir).history)
 
 
+def _plain_facts(t: Tables) -> DataFrame:
+    """Current reports with DIN, type and start date, before anything is added from a catalogue."""
+    current = reports.current_reports(t.reports, FEATURE_INPUTS + ["actual_end_date"])
+    return combined.with_start_date(current.withColumns(
+        {"din": normalize_din("din"), "report_type": literal_field("type", "label"), "manufacturer_count": F.lit(None)}))
+
+
 def point_in_time_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training features from what was on record before the cutoff, and nothing later."""
     t, materialize = Tables(spark, base_dir), materializer(spark)
-    current = reports.current_reports(t.reports, FEATURE_INPUTS + ["actual_end_date"])
-    facts = combined.with_start_date(current.withColumns(
-        {"din": normalize_din("din"), "report_type": literal_field("type", "label"), "manufacturer_count": F.lit(None)}))
-    known = materialize(record_time.facts_on_record(facts, t.filings, t.history))
+    known = materialize(record_time.facts_on_record(_plain_facts(t), t.filings, t.history))
     return features.training_set(known, materialize=materialize)
 
 
@@ -214,6 +225,15 @@ def point_in_time_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation.compare_training_sets(spark, {n: materialize(s) for n, s in sets.items()}, materialize)
 
 
+def warning_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every shortage of 2024 and 2025, how long before it the model had rated the drug high risk."""
+    t, materialize = Tables(spark, base_dir), materializer(spark)
+    facts = materialize(_plain_facts(t).drop("type", "actual_start_date", "anticipated_start_date"))
+    model, top = early_warning.fit_at(facts, t.filings, t.history, early_warning.FIT_DATE, early_warning.MONTHS[0], materialize)
+    monthly = early_warning.monthly_features(facts, t.filings, t.history, top, early_warning.MONTHS, materialize)
+    return early_warning.warning_lead_time(facts, m.score_drugs(monthly, model))
+
+
 def din_history_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per DIN, class and manufacturer count before and after the refresh."""
     t = Tables(spark, base_dir)
@@ -331,6 +351,11 @@ def score_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation.score_calibration(held)
 
 
+def tune_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cross-validated and held-out area for each regularisation strength, and the one to choose."""
+    return evaluation.tune_risk_model(spark, training_set(spark, base_dir), materializer(spark))
+
+
 def rolling_cutoff_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out evaluation repeated at yearly cutoffs 2019 to 2024."""
     materialize = materializer(spark)
@@ -496,6 +521,13 @@ def shortage_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     return supply.shortage_periods(materializer(spark)(_spans_input(Tables(spark, base_dir))))
 
 
+def shortage_duration_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per class, the estimated share of shortages that last longer than a number of days."""
+    current = reports.current_reports(Tables(spark, base_dir).reports, START_INPUTS + [
+        "din", "type", "atc_description", "actual_end_date", "updated_date"])
+    return supply.shortage_duration_curve(materializer(spark)(current))
+
+
 def shortage_alternatives(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every drug now short, available drugs with the same ingredients and their companies."""
     t = Tables(spark, base_dir)

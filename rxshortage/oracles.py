@@ -9,7 +9,7 @@ job's code; this module only gathers it by job name.
 from __future__ import annotations
 
 from rxshortage.plans import (approx, catalogue, combined, evaluation, features, files, insights,
-                              model, pages, record_time, reports, supply)
+                              model, pages, record_time, recovery, reports, supply)
 from rxshortage.streaming import refresh
 
 ORACLE_SQL: dict[str, str] = {
@@ -63,6 +63,8 @@ ORACLE_SQL: dict[str, str] = {
     "shortage_alternatives": supply.SHORTAGE_ALTERNATIVES_SQL,
     "shortage_periods": supply.SHORTAGE_PERIODS_SQL,
     "shortage_notice": supply.SHORTAGE_NOTICE_SQL,
+    "shortage_duration_curve": supply.SHORTAGE_DURATION_CURVE_SQL,
+    "recover_missing_dins": recovery.RECOVER_MISSING_DINS_SQL,
     "stream_report_pages": pages.INGEST_REPORT_PAGES_SQL,
     "stream_page_audit": pages.AUDIT_REPORT_PAGES_SQL,
     "stream_monthly_counts": refresh.STREAM_MONTHLY_COUNTS_SQL,

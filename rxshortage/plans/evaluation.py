@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ HOLDOUT_PREFIX = "33"
 DEFAULT_THRESHOLDS = (0.3, 0.5, 0.7)
 # Yearly cutoffs of the backtest: 1 January 00:00 UTC of each year.
 BACKTEST_YEARS = (2019, 2020, 2021, 2022, 2023, 2024)
+# Inverse regularisation strengths to choose from, and what a simpler model may lose in area.
+STRENGTHS = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
+AUC_TOLERANCE = 0.001
 
 Materialize = Callable[[DataFrame], DataFrame]
 
@@ -31,8 +36,8 @@ def holdout_split(training: DataFrame) -> DataFrame:
     return training.select("din", "label", F.when(_held_out(), "holdout").otherwise("train").alias("split"))
 
 
-def fit_on(training: DataFrame, top: DataFrame, materialize: Materialize | None = None) -> m.RiskModel:
-    """Vocabulary, scaling, balanced weights and the fit, all from ``training``."""
+def _model_inputs(training: DataFrame, materialize: Materialize | None) -> tuple[DataFrame, DataFrame]:
+    """The feature matrix of ``training`` and the scaling statistics behind it."""
     vocab = m.vocabulary(training)
     stats = m.feature_scaling_stats(training, vocab)
     if materialize is not None:
@@ -40,7 +45,12 @@ def fit_on(training: DataFrame, top: DataFrame, materialize: Materialize | None
     matrix = m.feature_matrix(training, stats)
     if materialize is not None:
         matrix = materialize(matrix)
-    return m.fit_risk_model(matrix, stats, top)
+    return matrix, stats
+
+
+def fit_on(training: DataFrame, top: DataFrame, materialize: Materialize | None = None) -> m.RiskModel:
+    """Vocabulary, scaling, balanced weights and the fit, all from ``training``."""
+    return m.fit_risk_model(*_model_inputs(training, materialize), top)
 
 
 def score_training(training: DataFrame, model: m.RiskModel) -> DataFrame:
@@ -182,6 +192,36 @@ def rolling_cutoff_backtest(spark: SparkSession, facts: DataFrame,
                                           "holdout_rows bigint, auc double, recall double, precision double")
 
 
+def tune_risk_model(spark: SparkSession, training: DataFrame, materialize: Materialize,
+                    strengths: Sequence[float] = STRENGTHS, folds: int = 5, parallelism: int = 4) -> DataFrame:
+    """Mean cross-validated and held-out area per regularisation strength, and the one to choose.
+
+    Folds come from a hash of the DIN and leave the held-out drugs aside. The strongest
+    regularisation within ``AUC_TOLERANCE`` of the best mean is chosen; held-out areas have
+    no say. An area is null where the rows fitted on or scored lack a label. Every fit is
+    a distributed job of its own; ``parallelism`` of them run side by side.
+    """
+    fold = F.conv(F.substring(F.md5(F.col("din").cast("string")), -2, 2), 16, 10).cast("int") % folds
+    parts = materialize(training.withColumn("fold", F.when(~_held_out(), fold)))
+    splits = [(parts.where(F.col("fold") != i), parts.where(F.col("fold") == i)) for i in range(folds)]
+    splits.append((parts.where(F.col("fold").isNotNull()), parts.where(F.col("fold").isNull())))
+
+    def areas(split: tuple[DataFrame, DataFrame]) -> list[float | None]:
+        fitted, scored = split
+        if any(rows.agg(F.count_distinct("label")).first()[0] < 2 for rows in split):
+            return [None] * len(strengths)
+        matrix, stats = _model_inputs(fitted, materialize)
+        return [exact_auc(score_training(scored, m.fit_risk_model(matrix, stats, c=c)))[2] for c in strengths]
+    with ThreadPool(parallelism) as pool:
+        *validated, held = pool.map(inheritable_thread_target(spark)(areas), splits, chunksize=1)
+    known = [[a for a in of_strength if a is not None] for of_strength in zip(*validated)]
+    means = [sum(a) / len(a) if a else None for a in known]
+    best = max((a for a in means if a is not None), default=None)
+    chosen = min((c for c, a in zip(strengths, means) if a is not None and a >= best - AUC_TOLERANCE), default=None)
+    return spark.createDataFrame([(c, a, c == chosen, h) for c, a, h in zip(strengths, means, held)],
+                                 "c double, mean_auc double, chosen boolean, holdout_auc double")
+
+
 def _holdout_split_sql() -> str:
     from rxshortage.plans.features import TRAINING_SET_SQL
     return f"""SELECT din, label, CASE WHEN substr(md5(CAST(din AS VARCHAR)), 1, 2) < '{HOLDOUT_PREFIX}'

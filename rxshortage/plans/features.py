@@ -60,7 +60,7 @@ def latest_report_date(starts: DataFrame) -> DataFrame:
     return starts.agg(F.max("start_date").alias("reference_date"))
 
 
-def _bucket(grouped: DataFrame, top: DataFrame) -> DataFrame:
+def with_class_bucket(grouped: DataFrame, top: DataFrame) -> DataFrame:
     """Turns ``_first_class`` into ``class_bucket``: a top class, else OTHER (null too).
 
     ``top`` holds at most k rows, so broadcasting it is bounded by construction.
@@ -110,7 +110,7 @@ def raw_drug_features(facts: DataFrame, top: DataFrame, materialize=None) -> Dat
     latest = grouped.agg(F.max("most_recent_date").alias("_now")).withColumn("_one", F.lit(1))
     with_now = grouped.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one")
     drugs = with_now.where(F.col("din").isNotNull())
-    return _bucket(_with_days(drugs, F.col("_now")), top).select(*FEATURE_COLUMNS)
+    return with_class_bucket(_with_days(drugs, F.col("_now")), top).select(*FEATURE_COLUMNS)
 
 
 def drug_features(facts: DataFrame, top: DataFrame, materialize=None) -> DataFrame:
@@ -134,7 +134,7 @@ def training_set(facts: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF,
         *_feature_aggregates(history),
         F.count_if(history).alias("_history_reports"),
         F.max(F.col("start_date") >= c).alias("_future"))
-    kept = _bucket(_with_days(grouped.where(F.col("_history_reports") > 0), c), top)
+    kept = with_class_bucket(_with_days(grouped.where(F.col("_history_reports") > 0), c), top)
     label = F.coalesce(F.col("_future"), F.lit(False)).cast("int").alias("label")
     rows = kept.select(*FEATURE_COLUMNS, label)
     if materialize is not None:

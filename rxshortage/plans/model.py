@@ -118,9 +118,11 @@ def feature_matrix(training: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def fit_risk_model(matrix: DataFrame, stats: DataFrame, top: DataFrame | None = None,
-                   max_iter: int = 1000, tol: float = 1e-10) -> RiskModel:
+                   max_iter: int = 1000, tol: float = 1e-10, c: float = 1.0) -> RiskModel:
     """Fits the weighted L2 logistic regression on a feature matrix.
 
+    ``c`` is the inverse strength of the regularisation: it multiplies the weighted losses.
+
     The matrix should be materialised (checkpointed) by the caller: L-BFGS passes
     over it once per iteration.
     """
@@ -132,7 +134,7 @@ def fit_risk_model(matrix: DataFrame, stats: DataFrame, top: DataFrame | None =
     data = matrix.select(array_to_vector("features").alias("features"),
                          F.col("label").cast("double").alias("label"), "weight")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            regParam=1.0 / summary.w, elasticNetParam=0.0, standardization=False,
+                            regParam=1.0 / (c * summary.w), elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial")
     fitted = lr.fit(data)
     intercept, coefficients = float(fitted.intercept), [float(c) for c in fitted.coefficients]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxshortage.functions import elapsed_days, literal_field, normalize_din, parse_instant
+from rxshortage.operators.latest import first_non_null
 from rxshortage.plans import sql_common as _sql
 from rxshortage.plans.catalogue import kept_products
 
@@ -95,6 +96,27 @@ def shortage_periods(current: DataFrame) -> DataFrame:
                           F.when(F.col("end") < never, F.col("end")).alias("period_end"), "reports")
 
 
+def shortage_duration_curve(current: DataFrame) -> DataFrame:
+    """Per class, the estimated share of shortage periods that last longer than a number of days.
+
+    This is the Kaplan-Meier estimate: a period still running counts among those at risk up
+    to its present length. Periods are counted per class and length first, so the running
+    sums of a class pass over its distinct lengths only. A drug has the first class text
+    that any of its reports states.
+    """
+    classes = (current.select("id", normalize_din("din").alias("din"), "atc_description").where(F.col("din").isNotNull())
+               .groupBy("din").agg(first_non_null("atc_description", "id").alias("atc_description")))
+    periods = shortage_periods(current).join(latest_update(current)).join(classes, "din")
+    over = F.coalesce(F.col("period_end") <= F.col("reach"), F.lit(False))
+    days = elapsed_days(F.when(over, F.col("period_end")).otherwise(F.col("reach")), "period_start")
+    lengths = periods.groupBy("atc_description", days.alias("days")).agg(
+        F.count(F.lit(1)).alias("periods"), F.count_if(over).alias("ended"))
+    by_class = Window.partitionBy("atc_description")
+    at_risk = lengths.withColumn("at_risk", F.sum("periods").over(by_class.orderBy(F.desc("days")))).where(F.col("ended") > 0)
+    lasting = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_class.orderBy("days"))
+    return at_risk.select("atc_description", "days", "at_risk", "ended", lasting.alias("still_short_share"))
+
+
 def shortage_alternatives(combined: DataFrame, products: DataFrame, ingredients: DataFrame) -> DataFrame:
     """For every drug now short, the drugs with the same ingredients that are not.
 
@@ -174,3 +196,19 @@ firsts AS (
     SELECT 1 FROM taken e WHERE e.din = t.din AND e.starts < t.starts AND e.ends >= t.starts))
 SELECT t.din, f.starts AS period_start, nullif(max(t.ends), TIMESTAMP '9999-12-31') AS period_end, count(*) AS reports
 FROM taken t ASOF JOIN firsts f ON f.din = t.din AND f.starts <= t.starts GROUP BY t.din, f.starts"""
+
+SHORTAGE_DURATION_CURVE_SQL = f"""WITH {_sql.CURRENT_CTE}, periods AS ({SHORTAGE_PERIODS_SQL}),
+classes AS (
+  SELECT {_sql.din_key('din')} AS din, arg_min(atc_description, id) FILTER (WHERE atc_description IS NOT NULL) AS class
+  FROM current GROUP BY 1),
+reach AS (SELECT max({_sql.instant('updated_date')}) AS e FROM current),
+lengths AS (
+  SELECT class, coalesce(period_end <= e, false) AS over,
+         CAST(floor((epoch_us(least(period_end, e)) - epoch_us(period_start)) / 86400000000.0) AS BIGINT) AS days
+  FROM periods JOIN classes USING (din), reach),
+steps AS (
+  SELECT class, days, count(*) FILTER (WHERE over) AS ended,
+         (SELECT count(*) FROM lengths o WHERE o.class IS NOT DISTINCT FROM l.class AND o.days >= l.days) AS at_risk
+  FROM lengths l GROUP BY class, days)
+SELECT class, days, at_risk, ended, product(1 - ended / at_risk) OVER (PARTITION BY class ORDER BY days) AS still_short_share
+FROM steps WHERE ended > 0"""

@@ -11,7 +11,8 @@ ODD_ROW_JOBS = ["current_reports", "parse_report_literals", "normalize_dins", "r
                 "drug_dimension", "combined_dataset", "drug_features", "training_set",
                 "ingest_report_pages", "merge_report_refresh", "quarantine_bad_reports",
                 "catalogue_at_dates", "point_in_time_training_set", "din_history_changes",
-                "open_shortages_by_month", "shortage_periods", "shortage_alternatives", "shortage_notice"]
+                "open_shortages_by_month", "shortage_periods", "shortage_alternatives", "shortage_notice",
+                "shortage_duration_curve", "recover_missing_dins"]
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))

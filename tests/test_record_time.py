@@ -96,6 +96,18 @@ def test_shortage_periods_join_what_touches(spark):
                      (6, "2024-01-01", "2024-05-01", 3)}
 
 
+def test_duration_curve_counts_running_periods_at_risk(spark):
+    # Made-up periods of 10, 20 and 20 days and two still running after 15 and 136 days; another class never ends.
+    rows = [(1, "1", "2024-01-01", "2024-01-11"), (2, "2", "2024-01-01", "2024-01-21"), (3, "3", "2024-02-01", "2024-02-21"),
+            (4, "4", "2024-05-31", None), (5, "5", "2024-01-31", "2024-07-01"), (6, "6", "2024-01-01", None)]
+    classes = F.when(F.col("id") == 6, "NEVER ENDS").when(F.col("id") != 2, "A")
+    reports = _reports(spark, rows + [(7, "2", None, None)]).withColumn("atc_description", F.when(F.col("id") == 7, "A").otherwise(classes))
+    found = supply.shortage_duration_curve(reports).orderBy("days").collect()
+    assert [tuple(r)[:4] for r in found] == [("A", 10, 5, 1), ("A", 20, 3, 2)]
+    assert [r["still_short_share"] for r in found] == pytest.approx([4 / 5, 4 / 5 / 3])
+    assert supply.shortage_duration_curve(reports.where("false")).isEmpty()
+
+
 def test_alternatives_have_the_same_ingredients(spark):
     product = "drug_code long, drug_identification_number string, company_name string, class_name string, src_seq long"
     products = spark.createDataFrame([
