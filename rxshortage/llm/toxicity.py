@@ -73,10 +73,14 @@ def toxic_features(texts: list[list[str]], toxic: list[bool]) -> set[str]:
     return {f for f, n in bad.items() if n >= 9 * good[f] and surprise(n, good[f]) > np.log(total) + 3}
 
 
-def fit_tokens(texts: list[str], toxic: list[bool], seed: int = 0) -> ToxicityModel:
-    """Learns from whole labelled texts. Without toxic words no token is ever toxic."""
+def fit_tokens(texts: list[str], toxic: list[bool], seed: int = 0, examples: int = 4) -> ToxicityModel:
+    """Learns from whole labelled texts. Without toxic words no token is ever toxic.
+
+    At most ``examples`` toxic words of a document, drawn at random from all it has, become
+    training examples with the tokens around them, and one word from anywhere in it.
+    """
     one: dict[str, str] = {}  # every word is held once, however often it occurs
-    split = [[one.setdefault(w, w) for w in _WORD.findall(t.lower())] for t in texts]
+    split = [[one.setdefault(w, w) for w in map(str.lower, _WORD.findall(t))] for t in texts]
     marks = toxic_features(split, toxic)
     bad = {w for own, label in zip(split, toxic) if label for w in set(own) if not marks.isdisjoint(_features(w))}
     chance, windows = np.random.default_rng(seed), []
@@ -84,7 +88,7 @@ def fit_tokens(texts: list[str], toxic: list[bool], seed: int = 0) -> ToxicityMo
         marked = [w in bad for w in words]
         if not words or label and not any(marked):
             continue  # the label gives no hint which token it means
-        centres = np.flatnonzero(marked)[:4].tolist() + chance.integers(0, len(words), 1).tolist()
+        centres = chance.permutation(np.flatnonzero(marked))[:examples].tolist() + chance.integers(0, len(words), 1).tolist()
         for c in centres:
             at = range(c - _SIDE, c + _SIDE + 1)
             windows.append([(words[i], label and marked[i]) if 0 <= i < len(words) else ("", False) for i in at])
@@ -104,15 +108,17 @@ def fit_tokens(texts: list[str], toxic: list[bool], seed: int = 0) -> ToxicityMo
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_column: str = "toxic", id_column: str = "doc_id",
-                 text_column: str = "text", sample: int = 6_000) -> ToxicityModel:
+                 text_column: str = "text", sample: int = 6_000, longest: int = 100_000) -> ToxicityModel:
     """Learns from at most ``sample`` labelled documents, chosen by a hash of their id.
 
-    Rows of ``labels`` without a label or id are left out.
+    Rows of ``labels`` without a label or id are left out. So are texts of more than
+    ``longest`` characters, which bounds what the driver holds; they are scored like others.
     """
     chosen = (labels.select(labels[id_column].alias("id"), labels[label_column].cast("boolean").alias("label"))
               .dropna().orderBy(F.xxhash64("id"), "id").limit(sample))
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
-    rows = texts.join(F.broadcast(chosen), "id").collect()  # at most ``sample`` documents
+    short = texts.where(F.col("text").isNull() | (F.length("text") <= longest))
+    rows = short.join(F.broadcast(chosen), "id").collect()  # at most ``sample`` documents
     rows = sorted(rows, key=lambda r: (r["id"], r["label"], r["text"] or ""))
     return fit_tokens([r["text"] or "" for r in rows], [r["label"] for r in rows])
 
@@ -133,11 +139,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for part in grouped(map(len, texts)):
-                words = [_WORD.findall(t.lower()) for t in texts[part]]
+                words = [_WORD.findall(t) for t in texts[part]]
                 if len(known) > 500_000:
                     known.clear()
                 for w in {w for own in words for w in own}.difference(known):
-                    known[w] = model.potential(w)
+                    known[w] = model.potential(w.lower())
                 lengths = np.array([len(own) for own in words], dtype=np.int64)
                 u = np.fromiter((known[w] for own in words for w in own), dtype=float, count=int(lengths.sum()))
                 p = marginals(u, lengths, model.transitions, model.start)
@@ -158,8 +164,6 @@ def _spans(text: str, toxic: np.ndarray) -> list[dict]:
         return []
     places, out = [m.span() for m in _WORD.finditer(text)], []
     for i in np.flatnonzero(toxic).tolist():
-        if i >= len(places):
-            break
         if out and i and toxic[i - 1]:
             out[-1]["end"] = places[i][1]
         else:

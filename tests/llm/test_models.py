@@ -56,9 +56,11 @@ def test_toxic_spans(spark, odd_documents):
     toxic = [i % 5 == 0 for i in range(300)]
     texts = [t.replace(" ", " Grumbelkopf, ", 2) if bad else t for t, bad in zip(texts, toxic)]
     model = toxicity.fit_tokens(texts, toxic)
-    rows = spark.createDataFrame([(1, "A garden, you GRUMBELKOPF! Music."), (2, "garden music"), (3, None)], "doc_id long, text string")
+    rows = spark.createDataFrame([(1, "A garden, you GRUMBELKOPF! Music."), (2, "garden music"), (3, None),
+                                   (4, "İİ garden İ, GRUMBELKOPF")], "doc_id long, text string")
     found = {r["doc_id"]: r for r in toxicity.score_toxicity(rows, model).collect()}
     assert [tuple(s) for s in found[1]["spans"]] == [(14, 25)] and found[1]["score"] > 0.5
+    assert [tuple(s) for s in found[4]["spans"]] == [(13, 24)]  # lower case makes the letters before it longer
     assert found[2]["score"] < 0.3 and found[3]["score"] == 0 and found[2]["spans"] == found[3]["spans"] == []
     assert toxicity.score_toxicity(odd_documents, model).where("score >= 0.3").count() == 0
 
