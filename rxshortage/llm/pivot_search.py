@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,12 +31,14 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, query_table: np.nda
     ``query_table`` and ``table`` hold the distances to the pivots, one column each.
     """
     norms = (vectors.astype(float) ** 2).sum(axis=1)
+    table = np.ascontiguousarray(table.T)  # one row per pivot
     found_q, found_c, found_s = [], [], []
-    gap = np.empty(len(ids))
+    gap, apart = np.empty(len(ids)), np.empty(len(ids))
     for i, q in enumerate(queries):
         gap[:] = 0
-        for p in range(table.shape[1]):
-            np.maximum(gap, np.abs(table[:, p] - query_table[i, p]), out=gap)
+        for distances, own in zip(table, query_table[i]):
+            np.abs(np.subtract(distances, own, out=apart), out=apart)
+            np.maximum(gap, apart, out=gap)
         # Whole-number products: half a unit covers the rounding of the bound.
         bound = ((q.astype(float) ** 2).sum() + norms - gap ** 2) / 2 + 0.5
         bound[ids == query_ids[i]] = -np.inf
@@ -59,24 +62,23 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, query_table: np.nda
 
 def top_k(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "vec_id",
           vector_column: str = "embedding", scale: float = 64.0, pivots: int = 16, block: int = 8192,
-          query_block: int = 1024) -> DataFrame:
+          query_block: int = 8192) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of every query's ``k`` best other rows.
 
     Vectors are scaled to whole numbers first; the score is their inner product, ties go
     to the smaller id. Rows that meet the condition ``queries`` are the queries, all rows
-    are candidates. Vectors that are null, hold a null or non-finite component, or differ
-    in length from the longest take no part; neither do null ids. Of rows that repeat an id
-    the largest vector counts. Queries meet candidates in blocks, so memory is bounded by
-    the block sizes; an empty table gives an empty result.
+    are candidates. Vectors that are null or hold a null or non-finite component take no
+    part; neither do null ids. A query is compared with the vectors of its own length. Of
+    rows that repeat an id the largest vector counts. Queries meet candidates in blocks, so
+    memory is bounded by the block sizes; an empty table gives an empty result.
     """
     rows = vectors.select(vectors[id_column].cast("bigint").alias("id"), queries.alias("asks"),
                           scaled(vectors[vector_column], scale).alias("v")).where("id is not null and v is not null")
     rows = materialize(rows.groupBy("id").agg(F.max("asks").alias("asks"), F.max("v").alias("v")), "vectors")
-    size, count, asked = rows.agg(F.max(F.size("v")), F.count(F.lit(1)), F.count_if("asks")).first()
-    rows = rows.where(F.size("v") == (size or 0))
+    count, asked = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     # Pivots: a fixed number of rows, chosen by a hash of their id.
     chosen = rows.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()
-    centres = np.array([r["v"] for r in chosen], dtype=float).reshape(len(chosen), size or 0)
+    centres = [np.array(r["v"], dtype=float) for r in chosen]
     blocks, query_blocks = -(-max(1, count) // block), -(-max(1, asked) // query_block)
     spread = F.xxhash64(F.lit(1), "id")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -86,16 +88,21 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "ve
                                        F.pmod(spread, F.lit(query_blocks)).cast("int").alias("y"))
 
     def compare(group: pa.Table) -> pa.Table:
-        ids = group["id"].to_numpy()
-        flat = group["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1).astype(float)
-        asks = group["asks"].to_numpy()
-        table = np.sqrt(np.maximum(0, (flat ** 2).sum(axis=1)[:, None] + (centres ** 2).sum(axis=1)
-                                   - 2 * flat @ centres.T))
-        if asks.all() or not asks.any():
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
-                             "score": pa.array([], pa.int64())})
-        q, c, s = search_block(flat[asks], ids[asks], table[asks], flat[~asks], ids[~asks], table[~asks], k)
-        return pa.table({"query_id": ids[asks][q], "vec_id": ids[~asks][c], "score": s})
+        lists = group["v"].combine_chunks()
+        lengths, every_id, every_asks = pc.list_value_length(lists).to_numpy(), group["id"].to_numpy(), group["asks"].to_numpy()
+        found = [(np.zeros(0, dtype=np.int64),) * 3]
+        for length in np.unique(lengths):
+            own = lengths == length
+            ids, asks = every_id[own], every_asks[own]
+            if asks.all() or not asks.any():
+                continue
+            flat = lists.filter(pa.array(own)).flatten().to_numpy().reshape(len(ids), length).astype(float)
+            near = [c for c in centres if len(c) == length]
+            near = np.array(near, dtype=float).reshape(len(near), length)
+            table = np.sqrt(np.maximum(0, (flat ** 2).sum(axis=1)[:, None] + (near ** 2).sum(axis=1) - 2 * flat @ near.T))
+            q, c, s = search_block(flat[asks], ids[asks], table[asks], flat[~asks], ids[~asks], table[~asks], k)
+            found.append((ids[asks][q], ids[~asks][c], s))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
     found = candidates.union(asking).groupBy("x", "y").applyInArrow(compare, "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

@@ -33,6 +33,13 @@ def test_top_k(spark):
     assert pivot_search.top_k(table.where(F.lit(False)), F.lit(True)).count() == 0
 
 
+def test_top_k_compares_vectors_of_one_length(spark):
+    rows = [(0, [1.0, 1.0]), (1, [2.0, 0.0]), (2, [1.0, 2.0]), (20, [3.0]), (21, [1.0]), (22, [4.0]), (40, []), (41, []), (60, [1.0] * 3)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = pivot_search.top_k(table, F.col("vec_id") % 20 == 0, scale=1.0, pivots=2)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 3), (0, 2, 1, 2), (20, 1, 22, 12), (20, 2, 21, 3), (40, 1, 41, 0)]
+
+
 # A made-up page: one article among the usual page parts.
 PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p{margin:0}</style><script>var t="</p>";</script></head>
 <body><header><div class="logo">My site</div></header><nav><ul><li><a href="/">Home</a></li><li><a>News</a></li></ul></nav>
