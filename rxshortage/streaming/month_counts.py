@@ -1,67 +1,39 @@
 """Reports per start month and type, corrected as new versions of reports arrive.
 
 State holds one short entry per report: the instant of its latest version, its month and its
-type. A version that moves a report takes it out of its old month and adds it to its new one,
-so each batch only adds a few steps to the month table and nothing is counted again.
+type, kept by a grouped minimum inside Spark. Each batch lands the entries that it changed, and
+the month table counts every report once, in the month and type of its latest entry. A version
+that moves a report thereby takes it out of its old month.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rxshortage.functions import parse_instant
 from rxshortage.streaming.sinks import is_dir
 
-# Task code of this module travels with the job, so workers need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_STEPS = "month string, report_type string, step int"
-_VERSION = "version long, month string, report_type string"
-
+_ENTRIES = "id long, latest struct<age: long, month: string, report_type: string>"
 
-def _move_report(_, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Steps that take a report from the month and type it was counted in to its new ones."""
-    def rank(v: tuple) -> tuple:  # the latest version first; tied ones in a fixed order
-        return -v[0], v[1] or "", v[2] is not None, v[2] or ""
-    old = tuple(state.get) if state.exists else None
-    found = [(int(v), m, t) for rows in versions
-             for v, m, t in rows[["version", "month", "report_type"]].astype(object).where(rows.notna(), None).itertuples(index=False)]
-    best = min([*found, old] if old else found, key=rank)
-    state.update(best)
-    if old is None or best[1:] != old[1:]:
-        steps = [(*v[1:], step) for v, step in ((old, -1), (best, 1)) if v is not None and v[1] is not None]
-        yield pd.DataFrame(steps, columns=["month", "report_type", "step"])
 
+def latest_entries(pages: DataFrame) -> DataFrame:
+    """A stream of landed pages as one entry per report; pages that come again change none.
 
-def month_steps(pages: DataFrame) -> DataFrame:
-    """A stream of landed pages as steps of the month table; pages that come again add none."""
+    The smallest ``latest`` is the newest version; tied ones are ordered by month and type.
+    """
     record = pages.select(F.explode("data").alias("r"))
     start = F.coalesce(parse_instant("r.actual_start_date"), parse_instant("r.anticipated_start_date"))
-    never = F.lit(-(1 << 62))  # a report without a readable update is older than any other
-    versions = record.select("r.id", F.coalesce(F.unix_micros(parse_instant("r.updated_date")), never).alias("version"),
-                             F.date_format(F.trunc(F.to_date(start), "month"), "yyyy-MM-dd").alias("month"),
-                             F.col("r.type.label").alias("report_type"))
-    return versions.groupBy("id").applyInPandasWithState(_move_report, _STEPS, _VERSION, "append", GroupStateTimeout.NoTimeout)
-
-
-def add_steps(path: str):
-    """A batch writer that adds up each batch's steps; a batch that comes again overwrites its own."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("month", "report_type").agg(F.sum("step").alias("reports")).write.mode("overwrite").parquet(
-            f"{path}/batch_id={batch_id}")
-    return write
+    never = F.lit(1 << 62)  # a report without a readable update is older than any other
+    entry = F.struct(F.coalesce(-F.unix_micros(parse_instant("r.updated_date")), never).alias("age"),
+                     F.date_format(F.trunc(F.to_date(start), "month"), "yyyy-MM-dd").alias("month"),
+                     F.col("r.type.label").alias("report_type"))
+    return record.select("r.id", entry.alias("latest")).groupBy("id").agg(F.min("latest").alias("latest"))
 
 
 def month_table(spark: SparkSession, path: str) -> DataFrame:
-    """The reports per month and type after the latest batch."""
-    steps = (spark.read.parquet(path) if is_dir(spark, path)
-             else spark.createDataFrame([], "month string, report_type string, reports bigint"))
-    counts = steps.groupBy(F.to_date("month").alias("month"), "report_type").agg(F.sum("reports").alias("reports"))
-    return counts.where(F.col("reports") > 0)
+    """The reports per month and type after the latest batch landed under ``path``."""
+    landed = spark.read.schema(_ENTRIES).parquet(path) if is_dir(spark, path) else spark.createDataFrame([], _ENTRIES)
+    current = landed.groupBy("id").agg(F.min("latest").alias("latest")).where(F.col("latest.month").isNotNull())
+    return current.groupBy(F.to_date("latest.month").alias("month"), F.col("latest.report_type").alias("report_type")).agg(
+        F.count(F.lit(1)).alias("reports"))

@@ -22,9 +22,8 @@ from rxshortage.plans.combined import enrich_reports, with_start_date
 from rxshortage.operators.ranking import global_rank
 from rxshortage.plans.features import drug_features
 from rxshortage.plans.reports import TIE_ORDER
-from rxshortage.streaming.month_counts import add_steps, month_steps, month_table
-from rxshortage.streaming.sinks import (is_dir, read_landed, read_stream, read_upserts,
-                                        start_landing, start_upserts)
+from rxshortage.streaming.month_counts import latest_entries, month_table
+from rxshortage.streaming.sinks import is_dir, read_stream, read_upserts, start_landing, start_upserts
 
 _BEST_SCHEMA = StructType([
     StructField("id", LongType()),
@@ -140,13 +139,8 @@ def stream_monthly_counts(spark: SparkSession, pages_path: str, folder: str,
     costs what its own records cost: see ``month_counts``.
     """
     stream = read_stream(spark, pages_path, schemas.REPORT_PAGES, max_files_per_trigger)
-    query = (month_steps(stream).writeStream.foreachBatch(add_steps(f"{folder}/months"))
-             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return month_table(spark, f"{folder}/months")
-
-
-_PAIR = StructType([StructField("din", LongType()), StructField("id", LongType())])
+    start_upserts(latest_entries(stream), f"{folder}/entries", f"{folder}/checkpoint").awaitTermination()
+    return month_table(spark, f"{folder}/entries")
 
 
 def stream_first_report_alerts(spark: SparkSession, reports_path: str, folder: str,

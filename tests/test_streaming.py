@@ -52,6 +52,14 @@ def test_monthly_counts_stream_equals_batch(spark, data_root, pages_table, tmp_p
     assert ok, msg
 
 
+def test_monthly_counts_stream_starts_no_python_per_report(spark, data_root):
+    from rxshortage import schemas
+    from rxshortage.streaming import month_counts, sinks
+    stream = sinks.read_stream(spark, f"{data_root}/sf0.001/report_pages.parquet", schemas.REPORT_PAGES)
+    plan = month_counts.latest_entries(stream)._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_page_audit_stream_ignores_repeated_page_files(spark, data_root, pages_table, tmp_path):
     source, folder = str(tmp_path / "src"), str(tmp_path / "out")
     _split(pages_table, source, 5)
