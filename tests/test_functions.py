@@ -34,6 +34,9 @@ CELLS = [
     "{'a': {'label': 'inner'}, 'label': 'outer'}",
     "{'a': [1, 2, {'label': 'no'}]}",
     "{'label': 3}",
+    "{'label': 'a', 'label': 'b'}",
+    "{'label': ''}",
+    "{'label': \"\", 'en_reason': \"it's\"}",
     "{'label': None}",
     "{'label': 'trailing',}",
     "['shortage']",
@@ -55,6 +58,16 @@ def test_literal_field_matches_python(spark):
         assert row.reason == _python_field(row.c, "en_reason"), row.c
 
 
+def test_flat_cells_are_read_by_one_expression():
+    import re as _re
+    from rxshortage.functions.literals import _plain_dictionary
+    pattern = _re.compile(_plain_dictionary("label").replace(r"\z", r"\Z"))
+    assert pattern.match(CELLS[0])[1] == "'shortage'"
+    assert pattern.match("{'id': None, 'label': None}")[1] == "None"
+    awkward = ["{'label': 'a', 'label': 'b'}", "{'label': 'it\\'s'}", "{'label': 'a'} x", "{'x': {'label': 'a'}}", "{'label': 01}"]
+    assert not any(pattern.match(c) for c in awkward)
+
+
 def test_normalize_din(spark):
     cases = {"01012345": 1012345, "1012345.0": 1012345, "1012345": 1012345, " 1012345 ": 1012345,
              " 1012345 ": 1012345, "1e3": 1000, "1.5": None, "12d": None, "NaN": None,
