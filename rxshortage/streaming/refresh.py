@@ -217,7 +217,7 @@ def stream_rescore_drugs(spark: SparkSession, pages_path: str, reports: DataFram
         merged = page_plans.merge_report_refresh(export, landed_reports(spark, upserts))
         facts = with_start_date(enrich_reports(merged.drop("updated_date", "source"),
                                                products, ingredients))
-        scored = m.score_drugs(drug_features(facts, top), model)
+        scored = m.score_drugs(drug_features(facts, top, store), model)
         ranked = global_rank(scored.select("din", "risk_score"),
                              [F.desc("risk_score"), F.asc("din")], "rank", store)
         ranked.write.mode("overwrite").parquet(f"{folder}/scores")
