@@ -147,42 +147,39 @@ def stream_first_report_alerts(spark: SparkSession, reports_path: str, folder: s
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """One alert per drug when its first report arrives, from the report export stream.
 
-    Three restart-safe streams share the source: alerts (the first row of each new
-    DIN, landed once), distinct (DIN, id) pairs, and the current version of each
-    report id. The final alert of a DIN names its smallest report id, with that
-    report's current type and start date.
+    Two restart-safe streams share the source: alerts (the first row of each new DIN,
+    landed once), and per report id its current version with every DIN it was filed
+    under. The final alert of a DIN names its smallest report id, with that report's
+    current type and start date.
     """
     def source() -> DataFrame:
         return read_stream(spark, reports_path, schemas.SHORTAGE_REPORTS, max_files_per_trigger)
 
-    keyed = source().withColumn("din_key", normalize_din("din")).where(F.col("din_key").isNotNull())
-    alerts = keyed.dropDuplicates(["din_key"]).select(F.col("din_key").alias("din"), "id")
-    pairs = keyed.dropDuplicates(["din_key", "id"]).select(F.col("din_key").alias("din"), "id")
-    version = source()
+    alerts = (source().select(normalize_din("din").alias("din"), "id").where(F.col("din").isNotNull())
+              .dropDuplicates(["din"]))
     vts = parse_instant("updated_date")
     # The same ordering as the batch job's latest version: newest instant, then values. State
     # holds only the leading values, up to the last one an alert needs.
     carried = TIE_ORDER[:TIE_ORDER.index("type") + 1]
-    best = version.groupBy("id").agg(F.max(F.struct(
-        vts.isNotNull().alias("_has"), vts.alias("_ts"), *[F.col(c) for c in carried])).alias("b"))
+    versions = source().select("id", normalize_din("din").alias("din_key"), F.struct(
+        vts.isNotNull().alias("_has"), vts.alias("_ts"), *[F.col(c) for c in carried]).alias("b"))
+    best = versions.groupBy("id").agg(F.max("b").alias("b"), F.collect_set("din_key").alias("dins"))
     queries = [
         start_landing(alerts, f"{folder}/alerts", f"{folder}/checkpoint-alerts"),
-        start_landing(pairs, f"{folder}/pairs", f"{folder}/checkpoint-pairs"),
         start_upserts(best, f"{folder}/versions", f"{folder}/checkpoint-versions"),
     ]
     for q in queries:
         q.awaitTermination()
-    landed_pairs = read_landed(spark, f"{folder}/pairs", _PAIR)
-    per_din = landed_pairs.groupBy("din").agg(F.min("id").alias("first_id"),
-                                              F.count(F.lit(1)).alias("reports"))
-    versions = spark.read.parquet(f"{folder}/versions")
-    current = versions.groupBy("id").agg(F.max_by("b", "batch_id").alias("b")).select(
-        F.col("id").alias("first_id"),
-        literal_field(F.col("b.type"), "label").alias("first_type"),
-        F.coalesce(parse_instant(F.col("b.actual_start_date")),
-                   parse_instant(F.col("b.anticipated_start_date"))).alias("first_start"))
-    return per_din.join(current, "first_id", "left").select(
-        "din", "first_id", "first_type", "first_start", F.col("reports").cast("bigint"))
+    current = spark.read.parquet(f"{folder}/versions").groupBy("id").agg(
+        F.max_by(F.struct("b", "dins"), "batch_id").alias("v"))
+    # Texts are parsed last, for the one report that each alert names.
+    filed = current.select(F.explode("v.dins").alias("din"), F.struct(
+        "id", "v.b.type", "v.b.actual_start_date", "v.b.anticipated_start_date").alias("report"))
+    return filed.groupBy("din").agg(F.min("report").alias("first"), F.count(F.lit(1)).alias("reports")).select(
+        "din", F.col("first.id").alias("first_id"), literal_field(F.col("first.type"), "label").alias("first_type"),
+        F.coalesce(parse_instant("first.actual_start_date"),
+                   parse_instant("first.anticipated_start_date")).alias("first_start"),
+        F.col("reports").cast("bigint"))
 
 
 def stream_rescore_drugs(spark: SparkSession, pages_path: str, reports: DataFrame,

@@ -77,10 +77,3 @@ def start_landing(rows: DataFrame, path: str, checkpoint: str,
         writer = writer.partitionBy(*partition_by)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
-
-
-def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Rows committed to a file sink (an empty table before the first commit)."""
-    if not is_dir(spark, f"{path}/_spark_metadata"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)

@@ -84,6 +84,14 @@ def test_first_report_alerts_restart(spark, data_root, tmp_path):
     assert alerts.count() == alerts.select("din").distinct().count()
 
 
+def test_first_report_alerts_parse_one_report_per_drug(spark, data_root, tmp_path):
+    out = refresh.stream_first_report_alerts(spark, f"{data_root}/sf0.001/shortage_reports.parquet", str(tmp_path))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    # The cells are read above the last grouping, the one per drug, and nowhere below it.
+    top, *below = plan.split("Aggregate [")
+    assert "regexp_extract" in top and not any("regexp_extract" in part for part in below)
+
+
 def test_rescore_stream_equals_batch_scores_over_merged_reports(spark, data_root, tmp_path):
     from pyspark.sql import functions as F
 
