@@ -28,18 +28,22 @@ _WRITE = {**_COMMON, "emptyValue": '""', "quoteAll": "false", "ignoreLeadingWhit
 _READ = {**_COMMON, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
          "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST", "enforceSchema": "false"}
 
+# Cells may hold line breaks, so a file is read by one task as a whole; this bounds its size.
+ROWS_PER_FILE = 50_000
+
 # Texts that spreadsheets and data-frame tools write for a missing value.
 MISSING_WORDS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
                  "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 
 def write_csv(df: DataFrame, path: str, sort_by: list | None = None,
-              drop: list | None = None) -> None:
+              drop: list | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Writes a headed CSV folder; ``sort_by`` keeps rows in that order across files.
 
     ``drop`` names columns used only for sorting and left out of the file.
     Doubles are written as their shortest exact text (17 significant digits at
-    most), so a value read back is the same double.
+    most), so a value read back is the same double. No file holds more than
+    ``rows_per_file`` rows.
     """
     out = df.select(*[F.col(f.name).cast("string").alias(f.name) if f.dataType.typeName() == "double"
                       else F.col(f.name) for f in df.schema.fields])
@@ -47,7 +51,7 @@ def write_csv(df: DataFrame, path: str, sort_by: list | None = None,
         out = out.orderBy(*sort_by)
     if drop:
         out = out.drop(*drop)
-    out.write.mode("overwrite").options(**_WRITE).csv(path)
+    out.write.mode("overwrite").options(**_WRITE, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, missing: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from compare import rows_of_spark, same_rows
 from rxshortage import jobs, schemas
 from rxshortage.plans import landing, pages
+from rxshortage.sources import csv_files
 from rxshortage.sources.landed_json import read_page_files, read_record_files
 from rxshortage.sources.tables import read_table
 
@@ -86,3 +87,11 @@ def test_combined_reports_from_files(spark, tmp_path):
 def test_only_broken_files_give_an_empty_table(spark, tmp_path):
     _land(tmp_path, {f"{name}/a.json": "[{" for name in ("report_pages", "drug_products", "active_ingredients")})
     assert jobs.combined_from_landed_files(spark, str(tmp_path)).isEmpty()
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path):
+    rows = spark.range(0, 95, 1, 1).selectExpr("id", "concat('line ', id, '\n\"second\"') AS text")
+    csv_files.write_csv(rows, str(tmp_path / "csv"), rows_per_file=10)
+    assert len(list((tmp_path / "csv").glob("part-*.csv"))) == 10
+    back = csv_files.read_csv(spark, str(tmp_path / "csv"), rows.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
