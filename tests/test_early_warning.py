@@ -27,6 +27,15 @@ def test_monthly_features_equal_those_of_a_training_set(spark, small_dir):
         assert sorted(found, key=repr) == sorted(expected, key=repr) and len(found) > 50
 
 
+def test_a_task_never_sorts_the_catalogue_of_all_months(spark, small_dir, monkeypatch):
+    t, asked, at_dates = Tables(spark, small_dir), [], record_time.catalogue_at_dates
+    monkeypatch.setattr(record_time, "catalogue_at_dates", lambda history, dates: asked.extend([list(dates)]) or at_dates(history, dates))
+    top = spark.createDataFrame([(1, "A")], "rank int, atc_description string")
+    early_warning.monthly_features(jobs._plain_facts(t), t.filings, t.history, top, early_warning.MONTHS, lambda rows: rows)
+    assert sum(asked, []) == list(early_warning.MONTHS)
+    assert max(map(len, asked)) <= early_warning.MONTHS_AT_A_TIME < len(early_warning.MONTHS)
+
+
 def test_warning_lasts_as_long_as_scores_stay_high(spark):
     months = [dt.datetime(2024, i, 1, tzinfo=UTC) for i in range(1, 6)]
     scores = spark.createDataFrame(
