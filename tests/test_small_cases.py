@@ -107,3 +107,14 @@ def test_calibration_bands(spark):
     top = next(r for r in found if r.band == 9)
     assert top.mean_score == pytest.approx(0.975) and top.observed_rate == 0.5
     assert next(r for r in found if r.band == 5).mean_score is None
+
+
+def test_repeated_ids_are_marked_without_moving_other_rows(spark):
+    from rxshortage.plans import reports
+    rows = spark.range(-3000, 3000).selectExpr("id", "'x' AS text")
+    rows = rows.unionByName(rows.where("id % 7 = 0"))
+    marked = reports.mark_repeated(rows, reports.repeated_ids(rows))
+    found = marked.collect()
+    assert len(found) == rows.count() and all(r["_repeated"] == (r["id"] % 7 == 0) for r in found)
+    alone = marked._jdf.queryExecution().optimizedPlan().children().head().toString()  # the rows whose bit is unset
+    assert "getbit" in alone and "(id#" not in alone.split("Join ")[1].splitlines()[0].replace("xxhash64(id#", "")
