@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rxshortage.llm import (byte_bpe, collocations, exact_dedup, html_text, merkle, mixing, pivot_search, quality, repeated_passages,
                             simhash, token_counts, toxicity, word_windows)
-from rxshortage.llm.tables import read
+from rxshortage.llm.tables import read, spread
 
 
 def vocabulary() -> bytes:
@@ -31,7 +31,8 @@ def _fold(id_column: str, folds: int) -> Column:
 def encode_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encodes every document, decodes the tokens, and returns both as SHA-256 digests."""
     definition = vocabulary()
-    encoded = byte_bpe.encode_documents(read(spark, base_dir, "documents"), definition)
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    encoded = byte_bpe.encode_documents(spread(docs, "doc_id"), definition)
     decoded = byte_bpe.decode_documents(encoded, definition)
     return decoded.select("doc_id", "n_tokens", F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxshortage.session import run_folder
 
@@ -22,6 +23,15 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` in parts of even size, for costly work on each row.
+
+    A task reads at least one row group of a file, and a row group may hold a million
+    documents; without this, a table of few row groups keeps only as many cores busy.
+    """
+    return df.hint("rebalance", F.col(key))
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` below the shared checkpoint folder and reads it back.
 

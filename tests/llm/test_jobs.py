@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rxshortage.llm import jobs
@@ -45,6 +46,14 @@ def test_encode_round_trip(spark, odd_dir, encoded):
         (i, len(own), sha256(",".join(map(str, own))), sha256(decoded[i])) for i, own in ids.items()}
 
 
+def test_one_row_group_is_encoded_by_many_tasks(spark, tmp_path):
+    digits = F.concat(*[F.sha2(F.concat("id", F.lit(f" {i}")), 256) for i in range(8)])  # made-up text
+    rows = spark.range(0, 16_000, 1, 1).select(F.col("id").alias("doc_id"), digits.alias("text"))
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.encode_round_trip(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(found) > 1 and sum(r["count"] for r in found) == 16_000
+
+
 def test_token_totals(spark, odd_dir, texts, encoded):
     assert {tuple(r) for r in jobs.token_totals(spark, odd_dir).collect()} == {
         (i, len(texts[i].encode()), len(own), len(own) > 512) for i, own in encoded[0].items()}
