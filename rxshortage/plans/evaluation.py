@@ -198,8 +198,8 @@ def tune_risk_model(spark: SparkSession, training: DataFrame, materialize: Mater
 
     Folds come from a hash of the DIN and leave the held-out drugs aside. The strongest
     regularisation within ``AUC_TOLERANCE`` of the best mean is chosen; held-out areas have
-    no say. An area is null where the rows fitted on or scored lack a label. Every fit is
-    a distributed job of its own; ``parallelism`` of them run side by side.
+    no say. An area is null where the rows fitted on or scored lack a label. The fits of
+    all strengths share their passes over a fold; ``parallelism`` folds run side by side.
     """
     fold = F.conv(F.substring(F.md5(F.col("din").cast("string")), -2, 2), 16, 10).cast("int") % folds
     parts = materialize(training.withColumn("fold", F.when(~_held_out(), fold)))
@@ -210,8 +210,9 @@ def tune_risk_model(spark: SparkSession, training: DataFrame, materialize: Mater
         fitted, scored = split
         if any(rows.agg(F.count_distinct("label")).first()[0] < 2 for rows in split):
             return [None] * len(strengths)
-        matrix, stats = _model_inputs(fitted, materialize)
-        return [exact_auc(score_training(scored, m.fit_risk_model(matrix, stats, c=c)))[2] for c in strengths]
+        models = m.fit_strengths(*_model_inputs(fitted, materialize), strengths)
+        scores = materialize(scored.select("label", *[m.risk_score(model).alias(f"score_{i}") for i, model in enumerate(models)]))
+        return [exact_auc(scores, f"score_{i}")[2] for i in range(len(models))]
     with ThreadPool(parallelism) as pool:
         *validated, held = pool.map(inheritable_thread_target(spark)(areas), splits, chunksize=1)
     known = [[a for a in of_strength if a is not None] for of_strength in zip(*validated)]

@@ -13,6 +13,7 @@ inlined into one column expression: no vector assembly and no Python on the hot
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from rxshortage.operators import logistic
 from rxshortage.operators.ranking import global_rank
 
 # Numeric model inputs, in model order; class indicators follow them.
@@ -143,6 +145,13 @@ def fit_risk_model(matrix: DataFrame, stats: DataFrame, top: DataFrame | None =
                      intercept=intercept, top_classes=classes, fitted=fitted)
 
 
+def fit_strengths(matrix: DataFrame, stats: DataFrame, strengths: Sequence[float]) -> list[RiskModel]:
+    """The model of :func:`fit_risk_model` for each inverse regularisation strength, fitted together."""
+    names, means, scales = _collect_stats(stats)
+    return [RiskModel(names, means, scales, [float(w) for w in found[1:]], float(found[0]))
+            for found in logistic.fit_strengths(matrix, strengths)]
+
+
 def coefficient_table(spark: SparkSession, model: RiskModel) -> DataFrame:
     """(position, feature, coefficient), with the intercept at position -1."""
     rows = [(-1, "intercept", model.intercept)] + [

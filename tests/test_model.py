@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxshortage import jobs
+from rxshortage.operators import logistic
 from rxshortage.plans import evaluation, features
 from rxshortage.plans import model as m
 from rxshortage.sources.tables import Tables
@@ -48,6 +49,23 @@ def test_fit_matches_newton_solution(trained):
     assert np.max(np.abs(beta - ours)) < 1e-3
 
 
+def test_strengths_share_their_passes(spark, trained):
+    _, _, _, matrix, _ = trained
+    strengths = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
+    sc = spark.sparkContext
+    sc.setJobGroup("strengths", "fits of all strengths")
+    try:
+        found = logistic.fit_strengths(matrix, strengths)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    rows = matrix.collect()
+    x, y, w = (np.array([r[c] for r in rows], dtype=float) for c in ("features", "label", "weight"))
+    for c, ours in zip(strengths, found):
+        assert ours == pytest.approx(_newton(x, y, c * w), abs=1e-6)
+    # One fit after the other takes hundreds of jobs.
+    assert 0 < len(sc.statusTracker().getJobIdsForGroup("strengths")) < 60
+
+
 def test_balanced_weights_sum_to_rows(trained):
     _, _, _, matrix, _ = trained
     agg = matrix.groupBy("label").agg(F.sum("weight").alias("w"), F.count("*").alias("n")).collect()
