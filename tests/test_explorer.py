@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from rxshortage import jobs
-from rxshortage.plans import explorer
+from rxshortage.plans import explorer, reports
 
 # Made-up scored drugs: brands with case, accents and repeats; a null brand and class.
 SCORES = [
@@ -98,6 +98,13 @@ def test_a_refresh_without_reports_changes_no_score(spark, small_dir, monkeypatc
     assert found.where("new_risk_score is null or abs(old_risk_score - new_risk_score) > 1e-6 or newly_high_risk").isEmpty()
 
 
+def test_both_runs_share_the_parsed_export(spark, small_dir, monkeypatch):
+    reads, latest = [], reports.latest_per_key
+    monkeypatch.setattr(reports, "latest_per_key", lambda *given: reads.append(given) or latest(*given))
+    jobs.refresh_risk_changes(spark, small_dir)
+    assert len(reads) == 1
+
+
 def test_summary_boundaries(spark, frames):
     scores, _ = frames
     all_rows = explorer.explorer_summary(explorer.filter_scores(spark, scores)).first()

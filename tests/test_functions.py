@@ -2,6 +2,7 @@
 
 import ast
 import datetime as dt
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -178,6 +179,12 @@ def _python_din(text):
     return value if -(2 ** 63) <= value < 2 ** 63 else None
 
 
+def test_normalize_din_is_short_enough_to_be_compiled(spark, capsys):
+    spark.range(1).select(normalize_din(F.col("id").cast("string"))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods
+
+
 def test_normalize_din_matches_python_on_random_texts(spark):
     import random
     rnd = random.Random(5)
