@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -119,11 +120,13 @@ def compare_training_sets(spark: SparkSession, sets: dict[str, DataFrame],
     """Held-out metrics of a model per training set, over the drugs that all sets share.
 
     The same drugs are fitted on and held out each time, so only feature values make a
-    difference. Where the drugs fitted on have a single label, the metrics are null.
+    difference. Where the drugs fitted on have a single label, the metrics are null. The
+    sets are evaluated side by side, as the passes of one fit leave most cores idle.
     """
-    results = None
     unlisted = spark.createDataFrame([], "rank int, atc_description string")  # models used here and not saved need no class list
-    for name, training in sets.items():
+
+    def evaluated(name: str) -> DataFrame:
+        training = sets[name]
         for other in sets.values():
             training = training.join(other.select("din"), "din", "left_semi") if other is not sets[name] else training
         if materialize is not None:
@@ -137,10 +140,10 @@ def compare_training_sets(spark: SparkSession, sets: dict[str, DataFrame],
             empty = [F.lit(None).cast("double").alias(c) for c in ("auc", "recall", "precision", "accuracy")]
             metrics = held.agg(F.count(F.lit(1)).alias("holdout_rows"), F.count_if(F.col("label") == 1).alias("positives")
                                ).select("*", *empty)
-        row = metrics.select(F.lit(name).alias("features"), F.lit(rows).cast("bigint").alias("training_rows"),
-                             "holdout_rows", "positives", "auc", "recall", "precision", "accuracy")
-        results = row if results is None else results.unionByName(row)
-    return results
+        return metrics.select(F.lit(name).alias("features"), F.lit(rows).cast("bigint").alias("training_rows"),
+                              "holdout_rows", "positives", "auc", "recall", "precision", "accuracy")
+    with ThreadPool(len(sets)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(spark)(evaluated), sets, chunksize=1))
 
 
 def holdout_scores(facts: DataFrame, cutoff: dt.datetime,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from rxshortage import jobs, schemas
-from rxshortage.plans import evaluation, record_time, supply
+from rxshortage.plans import evaluation, record_time, reports, supply
 from rxshortage.sources.tables import Tables
 
 UTC = dt.timezone.utc
@@ -130,3 +130,13 @@ def test_evaluation_compares_the_same_drugs(spark, small_dir):
     training = jobs.training_set(spark, small_dir)
     alone = evaluation.compare_training_sets(spark, {"one label": training.withColumn("label", F.lit(1))}).first()
     assert alone["auc"] is None and alone["positives"] == alone["holdout_rows"]
+
+
+def test_both_training_sets_share_the_parsed_reports(spark, small_dir, monkeypatch):
+    reads, latest = [], reports.latest_per_key
+    monkeypatch.setattr(reports, "latest_per_key", lambda *given: reads.append(given) or latest(*given))
+    monkeypatch.setattr(evaluation, "compare_training_sets", lambda spark, sets, materialize: sets)
+    sets = jobs.point_in_time_evaluation(spark, small_dir)
+    assert len(reads) == 1
+    for name, alone in {"as_downloaded": jobs.training_set, "as_known": jobs.point_in_time_training_set}.items():
+        assert sorted(map(tuple, sets[name].collect())) == sorted(map(tuple, alone(spark, small_dir).collect()))
